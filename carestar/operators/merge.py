@@ -39,14 +39,16 @@ def upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
     """Type 1 upsert of ``source`` into ``target`` on ``keys``.
 
     A key in both takes every ``update_cols`` value from the source, NULLs
-    included; a key only in the target keeps its row; a key only in the
-    source is inserted. No row is deleted. Both inputs must be unique on the
+    included, and keeps its other columns; a key only in the target keeps its
+    row; a key only in the source is inserted with the source's values for
+    every column it has. No row is deleted. Both inputs must be unique on the
     key. Upserting the same source again returns the same rows.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    carried = [c for c in target.columns if c not in keys and c in source.columns]
     t = target.select(*keys, *[F.col(c).alias(f"_t_{c}") for c in target.columns if c not in keys],
                       F.lit(True).alias("_in_t"))
-    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in update_cols], F.lit(True).alias("_in_s"))
+    s = source.select(*keys, *[F.col(c).alias(f"_s_{c}") for c in carried], F.lit(True).alias("_in_s"))
     j = t.join(s, keys, "full")
     out = []
     for c in target.columns:
@@ -54,6 +56,8 @@ def upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str],
             out.append(F.col(c))
         elif c in update_cols:
             out.append(F.when(F.col("_in_s"), F.col(f"_s_{c}")).otherwise(F.col(f"_t_{c}")).alias(c))
+        elif c in carried:
+            out.append(F.when(F.col("_in_t"), F.col(f"_t_{c}")).otherwise(F.col(f"_s_{c}")).alias(c))
         else:
             out.append(F.col(f"_t_{c}").alias(c))
     return j.select(*out)
