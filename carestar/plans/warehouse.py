@@ -132,10 +132,15 @@ def build_dim_patient(src: dict[str, DataFrame], as_of: dt.date = REGISTRY_AS_OF
     return _with_version_keys(v, "patient_id", "patient_key", PATIENT_DIM_COLS)
 
 
+def replay_patient_versions(registry: DataFrame, feed: DataFrame) -> DataFrame:
+    """Patient versions (without surrogate keys) from a registry snapshot and change-feed rows."""
+    return replay_history(registry, feed, "patient_id", PATIENT_COLS, PATIENT_TRACKED, REGISTRY_AS_OF,
+                          derive=_patient_derive)
+
+
 def build_patient_history(src: dict[str, DataFrame]) -> DataFrame:
     """Patient versions replayed from the registry (as of 2020-01-01) and its change feed."""
-    v = replay_history(src["patients"], src["patient_updates"], "patient_id", PATIENT_COLS,
-                       PATIENT_TRACKED, REGISTRY_AS_OF, derive=_patient_derive)
+    v = replay_patient_versions(src["patients"], src["patient_updates"])
     return _with_version_keys(v, "patient_id", "patient_key", PATIENT_DIM_COLS)
 
 
