@@ -54,3 +54,22 @@ def assign_keys(rows: DataFrame, existing: DataFrame | None, natural_key: Sequen
     fresh = new.join(old.select(*nk), nk, "left_anti")
     top = old.select(F.coalesce(F.max(key_col), F.lit(0))).scalar()
     return old.unionByName(number_rows(fresh, nk, top, key_col, buckets))
+
+
+def rank_by(df: DataFrame, col: str, out: str = "_rank", buckets: int = 256,
+            relative_error: float = 0.001) -> DataFrame:
+    """Exact 1-based rank of each row by a numeric ``col`` (unique values), without a global sort.
+
+    Approximate quantiles give ``buckets`` value ranges (a fixed-size list on
+    the driver); rows are numbered inside their range and offset by the sizes
+    of the ranges below, exactly as a distributed sort would.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    splits = sorted(set(df.approxQuantile(col, probs, relative_error)))
+    bound = F.array(*[F.lit(s) for s in splits]) if splits else F.array().cast("array<double>")
+    b = df.withColumn("_rb", F.size(F.filter(bound, lambda s: s <= F.col(col).cast("double"))))
+    within = b.withColumn("_r", F.row_number().over(Window.partitionBy("_rb").orderBy(col)))
+    sizes = b.groupBy("_rb").agg(F.count("*").alias("_n"))
+    offsets = sizes.select("_rb", (F.sum("_n").over(Window.orderBy("_rb")) - F.col("_n")).alias("_off"))
+    return (within.join(F.broadcast(offsets), "_rb")
+            .withColumn(out, (F.col("_off") + F.col("_r")).cast("bigint")).drop("_rb", "_r", "_off"))
