@@ -34,8 +34,9 @@ def date_key(c) -> Column:
 
 
 def key_to_date(c) -> Column:
-    """Inverse of :func:`date_key`."""
-    return F.to_date(col_(c).cast("string"), "yyyyMMdd")
+    """Inverse of :func:`date_key`, by integer arithmetic rather than string parsing."""
+    k = col_(c)
+    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int"))
 
 
 def year_month(c) -> Column:

@@ -10,7 +10,7 @@ skew handling can split a hot (patient, day) key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import epoch_micros
@@ -51,15 +51,24 @@ def has_return_by_date(index: DataFrame, visits: DataFrame, key: str, end_date_c
                        start_date_col: str, days: int = 30) -> DataFrame:
     """``index`` rows whose key has a visit dated in (end date, end date + ``days``].
 
-    Works on calendar dates: the distinct visit days per key are spread over
-    the ``days`` end dates they would serve and semi-joined to the index, so
-    the cost is bounded by ``days`` times the distinct (key, day) count.
+    Works on calendar dates. Visit days and index end days are each reduced to
+    distinct (key, day) rows and stacked; a range frame over the following
+    ``days`` days counts visit days after each end day. The window per key
+    holds at most two rows per calendar day, however many visits the key has.
     """
     vdays = (visits.where(F.col(key).isNotNull() & F.col(start_date_col).isNotNull())
-             .select(key, F.col(start_date_col).alias("_vd")).distinct())
-    served = (vdays.select(key, F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"), "_vd")
-              .select(key, F.date_sub("_vd", F.col("_k")).alias("_served")).distinct())
-    return index.join(served, (index[key] == served[key]) & (index[end_date_col] == served["_served"]),
+             .select(key, F.col(start_date_col).alias("_day")).distinct()
+             .withColumn("_visit", F.lit(1)))
+    edays = (index.where(F.col(key).isNotNull() & F.col(end_date_col).isNotNull())
+             .select(key, F.col(end_date_col).alias("_day")).distinct()
+             .withColumn("_visit", F.lit(0)))
+    w = (Window.partitionBy(key).orderBy(F.datediff("_day", F.lit("1970-01-01")))
+         .rangeBetween(1, days))
+    served = (vdays.unionByName(edays)
+              .withColumn("_ahead", F.sum("_visit").over(w))
+              .where((F.col("_visit") == 0) & (F.col("_ahead") > 0))
+              .select(F.col(key).alias("_sk"), F.col("_day").alias("_served")))
+    return index.join(served, (index[key] == served["_sk"]) & (index[end_date_col] == served["_served"]),
                       "left_semi")
 
 

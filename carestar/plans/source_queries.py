@@ -33,9 +33,10 @@ def coded_rows(src: dict[str, DataFrame], junction: str, code_table: str, id_col
     """Distinct (encounter_id, code) of a junction table, for encounters that exist.
 
     The code tables are small and fixed, so they are broadcast; rows with a
-    NULL or unknown id drop out of the inner join.
+    NULL or unknown id drop out of the inner join. Repeated rows need no
+    separate pass: the final distinct on (encounter, code) absorbs them.
     """
-    rows = encounter_children(src, junction).select("encounter_id", id_col)
+    rows = src[junction].select("encounter_id", id_col)
     codes = distinct_rows(src[code_table], code_table).select(id_col, code_col)
     known = encounters(src).select("encounter_id")
     return (rows.join(F.broadcast(codes), id_col).select("encounter_id", code_col)

@@ -59,6 +59,11 @@ PRIMARY_KEYS: dict[str, list[str]] = {
     "billing": ["billing_id"],
 }
 
+# Tables whose extracts carry exactly one row per primary key (code tables and
+# the provider roster); the others may repeat a row verbatim and are
+# deduplicated on their key before use.
+ONE_ROW_PER_KEY = {"specialties", "departments", "diagnoses", "procedures", "providers"}
+
 # Declared foreign keys of the source schema: (child, column, parent, parent column).
 FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("providers", "specialty_id", "specialties", "specialty_id"),

@@ -12,7 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carestar.sources.schemas import PRIMARY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
+from carestar.sources.schemas import ONE_ROW_PER_KEY, PRIMARY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -56,8 +56,11 @@ def distinct_rows(df: DataFrame, table: str) -> DataFrame:
     Rows that agree on the table's primary key are exact copies in these
     extracts, so deduplicating on the key is enough and keeps the shuffle
     narrow; the aggregate behind it combines map-side, so a hot key never
-    lands whole in one task.
+    lands whole in one task. Tables whose extracts hold one row per key are
+    returned as they are.
     """
+    if table in ONE_ROW_PER_KEY:
+        return df
     return df.dropDuplicates(PRIMARY_KEYS[table])
 
 
