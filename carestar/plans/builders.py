@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions import date_key, is_weekend, month_name
 from carestar.operators.merge import upsert
 from carestar.operators.scd2 import as_of_versions, point_in_time
 from carestar.plans import warehouse as W
@@ -152,3 +153,39 @@ def business_key_lookup(src: dict[str, DataFrame]) -> DataFrame:
 
 def business_key_lookup_job(spark: SparkSession, location: str) -> DataFrame:
     return business_key_lookup(_src(spark, location))
+
+
+def calendar_dimension(src: dict[str, DataFrame]) -> DataFrame:
+    """Gap-free calendar over the span of observed dates, with weekday and month labels.
+
+    Unlike the star's date dimension (observed dates only), every day from the
+    earliest to the latest admission, discharge, procedure or claim date is
+    present, so reports can show days without activity. The span is one
+    ``sequence`` of dates, a few thousand rows per decade.
+    """
+    obs = W.build_dim_date(src).agg(F.min("calendar_date").alias("_a"), F.max("calendar_date").alias("_b"))
+    days = obs.select(F.explode(F.sequence("_a", "_b")).alias("calendar_date"))
+    return days.select(
+        date_key("calendar_date").alias("date_key"), "calendar_date",
+        F.dayofmonth("calendar_date").cast("tinyint").alias("day_of_month"),
+        F.month("calendar_date").cast("tinyint").alias("month"),
+        month_name("calendar_date").alias("month_name"),
+        F.quarter("calendar_date").cast("tinyint").alias("quarter"),
+        F.year("calendar_date").cast("smallint").alias("year"),
+        is_weekend("calendar_date").alias("is_weekend"),
+        F.date_format("calendar_date", "EEEE").alias("weekday_name"),
+        F.date_format("calendar_date", "yyyy-MM").alias("month_year"))
+
+
+def calendar_dimension_job(spark: SparkSession, location: str) -> DataFrame:
+    return calendar_dimension(_src(spark, location))
+
+
+def dim_provider_as_of(history: DataFrame, on: dt.date) -> DataFrame:
+    """Each provider's version valid on ``on``."""
+    return as_of_versions(history, on).select("provider_id", "provider_key", "provider_name", "credential",
+                                              "effective_start_date")
+
+
+def provider_history_as_of_job(spark: SparkSession, location: str) -> DataFrame:
+    return dim_provider_as_of(W.build_provider_history(_src(spark, location)), SNAPSHOT_DATE)

@@ -95,3 +95,18 @@ def test_pairs_star_equals_source(spark, odd):
     a = rows_of_spark(st.diagnosis_procedure_pairs_star(star_for(spark, odd)))
     b = rows_of_spark(diagnosis_procedure_pairs(load_sources(spark, odd)))
     assert_same_rows(a, b)
+
+
+def test_calendar_is_gap_free(spark, odd):
+    got = rows_of_spark(B.calendar_dimension(load_sources(spark, odd)))
+    assert_same_rows(got, rows_of_duck(duck(odd), reference_sql("calendar_dimension")))
+
+
+def test_provider_as_of_one_version_each(spark, odd):
+    src = load_sources(spark, odd)
+    rows = B.dim_provider_as_of(W.build_provider_history(src), B.SNAPSHOT_DATE).collect()
+    ids = [r.provider_id for r in rows]
+    assert len(ids) == len(set(ids))
+    n = duck(odd).execute("SELECT count(*) FROM (SELECT provider_id FROM providers UNION "
+                          "SELECT provider_id FROM provider_updates)").fetchone()[0]
+    assert len(ids) == n
