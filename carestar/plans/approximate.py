@@ -1,9 +1,11 @@
 """Sketch-based profiles and distribution reports.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
-use Greenwald-Khanna summaries (``percentile_approx``); both are mergeable
-aggregate buffers of fixed size, so they combine map-side and never gather a
-group's rows. Where an exact answer is needed (the outlier median) a radix
+Distinct counts use Apache DataSketches HyperLogLog sketches
+(``hll_sketch_agg``) and quantiles use Greenwald-Khanna summaries
+(``percentile_approx``); both are mergeable aggregate buffers of fixed size,
+so they combine map-side and never gather a group's rows. HLL sketches are
+also storable: daily sketches can be unioned into any coarser period with
+``hll_union_agg`` without rescanning rows. Where an exact answer is needed (the outlier median) a radix
 selection keeps the same property.
 """
 
@@ -11,23 +13,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carestar.operators.order_stats import kth_smallest
 from carestar.plans.common import encounter_children, encounters, provider_specialty
 from carestar.sources.schemas import SOURCE_TABLES
 from carestar.sources.tables import distinct_rows, load_sources
 
-# Relative standard deviation of the distinct-count sketches. 0.5% keeps a
-# 2% bound at four standard deviations (2**16 registers, 64 KB per group).
-PATIENT_RSD = 0.005
-PROFILE_RSD = 0.01
+# Sketch sizes (log2 of the register count). 2**16 registers give a relative
+# standard error of about 0.4%, so a 2% bound holds at five standard errors;
+# 2**14 give about 0.8% against a 5% bound. Small cardinalities are kept
+# exactly by the sketch's list and set modes.
+PATIENT_LG_K = 16
+PROFILE_LG_K = 14
 
 
-def approx_unique_patients(src: dict[str, DataFrame], rsd: float = PATIENT_RSD) -> DataFrame:
+def approx_distinct(c, lg_k: int) -> F.Column:
+    """Estimated number of distinct non-NULL values of ``c``.
+
+    Sketches take integers, strings or bytes; other types are compared through
+    their canonical text, which is one-to-one for dates, timestamps, decimals
+    and booleans.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("double")
+
+
+def approx_unique_patients(src: dict[str, DataFrame], lg_k: int = PATIENT_LG_K) -> DataFrame:
     """Approximate distinct patients and exact encounters per admission month and type."""
     e = src["encounters"].where(F.col("patient_id").isNotNull())
     return (e.groupBy(F.date_format("encounter_date", "yyyy-MM").alias("admit_month"), "encounter_type")
-            .agg(F.approx_count_distinct("patient_id", rsd).cast("double").alias("approx_patients"),
+            .agg(approx_distinct(F.col("patient_id"), lg_k).alias("approx_patients"),
                  F.countDistinct("encounter_id").alias("encounters")))
 
 
@@ -60,7 +75,7 @@ def approx_stay_quantiles(src: dict[str, DataFrame], accuracy: int = 10000) -> D
                     F.col("_q")[1].cast("int").alias("p90_days")))
 
 
-def approx_column_profile(src: dict[str, DataFrame], rsd: float = PROFILE_RSD) -> DataFrame:
+def approx_column_profile(src: dict[str, DataFrame], lg_k: int = PROFILE_LG_K) -> DataFrame:
     """Exact row and NULL counts and approximate distinct counts of every source column.
 
     One scan per table computes all of its columns' aggregates together.
@@ -69,12 +84,14 @@ def approx_column_profile(src: dict[str, DataFrame], rsd: float = PROFILE_RSD) -
     for t in SOURCE_TABLES:
         df = src[t]
         aggs = [F.count("*").alias("_rows")]
-        for i, c in enumerate(df.columns):
-            aggs += [F.count_if(F.col(c).isNull()).alias(f"_n{i}"),
-                     F.approx_count_distinct(c, rsd).alias(f"_d{i}")]
+        for i, f in enumerate(df.schema.fields):
+            c = F.col(f.name)
+            sketchable = isinstance(f.dataType, (T.IntegerType, T.LongType, T.StringType, T.BinaryType))
+            aggs += [F.count_if(c.isNull()).alias(f"_n{i}"),
+                     approx_distinct(c if sketchable else c.cast("string"), lg_k).alias(f"_d{i}")]
         stacked = F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
-                     F.col(f"_d{i}").cast("double").alias("approx_distinct"))
+                     F.coalesce(F.col(f"_d{i}"), F.lit(0.0)).alias("approx_distinct"))
             for i, c in enumerate(df.columns)]))
         parts.append(df.agg(*aggs).select(F.lit(t).alias("table_name"), F.col("_rows").alias("row_count"),
                                           stacked.alias("_r"))

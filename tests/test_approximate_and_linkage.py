@@ -9,6 +9,7 @@ from carestar.operators.order_stats import kth_smallest
 from carestar.plans import approximate as ap
 from carestar.plans import linkage as lk
 from carestar.plans.oracles import reference_sql
+from carestar.sources.schemas import SOURCE_SCHEMAS
 from carestar.sources.tables import load_sources
 from helpers import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
@@ -59,14 +60,16 @@ def test_top_diagnoses_and_quantiles(spark, odd):
     assert q and all(r.median_days <= r.p90_days for r in q)
 
 
-def test_column_profile_counts(spark, tiny):
-    prof = {(r.table_name, r.column_name): r for r in ap.approx_column_profile(load_sources(spark, tiny)).collect()}
-    con = duck(tiny)
-    rows, nulls, distinct = con.execute(
-        "SELECT count(*), count(*) FILTER (WHERE mrn IS NULL), count(DISTINCT mrn) FROM patients").fetchone()
-    r = prof[("patients", "mrn")]
-    assert (r.row_count, r.null_count) == (rows, nulls)
-    assert abs(r.approx_distinct - distinct) <= max(0.05 * distinct, 1)
+def test_column_profile_counts(spark, odd):
+    prof = {(r.table_name, r.column_name): r for r in ap.approx_column_profile(load_sources(spark, odd)).collect()}
+    con = duck(odd)
+    assert len(prof) == sum(len(s.fields) for s in SOURCE_SCHEMAS.values())
+    for (table, column), r in prof.items():
+        rows, nulls, distinct = con.execute(
+            f"SELECT count(*), count(*) FILTER (WHERE {column} IS NULL), count(DISTINCT {column}) FROM {table}"
+        ).fetchone()
+        assert (r.row_count, r.null_count) == (rows, nulls), (table, column)
+        assert abs(r.approx_distinct - distinct) <= max(0.05 * distinct, 1 if distinct < 20 else 0), (table, column)
 
 
 def _components(pairs):
@@ -122,3 +125,22 @@ def test_patient_clusters_match_union_find(spark, odd):
         size[c] = size.get(c, 0) + 1
     want = {p: (c, size[c]) for p, c in comp.items() if size[c] >= 2}
     assert got == want
+
+
+def test_patient_clusters_on_built_rows(spark):
+    import datetime as dt
+
+    # Made-up registry rows: 1 and 2 share an MRN, 2 and 3 the same name and
+    # birth date up to case and spaces, 4 matches nobody, 5 has no birth date.
+    reg = [(1, "Ann", "Lee", dt.date(1990, 1, 1), "F", "M-1"),
+           (2, "Bea", "Ray", dt.date(1980, 5, 5), "F", "M-1"),
+           (3, " bea\t", "RAY ", dt.date(1980, 5, 5), "F", "M-3"),
+           (4, "Cy", "Ng", dt.date(1970, 7, 7), "M", None),
+           (5, "Bea", "Ray", None, "F", None),
+           (3, " bea\t", "RAY ", dt.date(1980, 5, 5), "F", "M-3")]
+    feed = [(6, "Dee", "Fox", dt.date(2001, 2, 3), "F", "M-6", dt.datetime(2022, 1, 1)),
+            (4, "Cy", "Ng", dt.date(1970, 7, 7), "M", "M-6", dt.datetime(2023, 1, 1))]
+    src = {"patients": spark.createDataFrame(reg, SOURCE_SCHEMAS["patients"]),
+           "patient_updates": spark.createDataFrame(feed, SOURCE_SCHEMAS["patient_updates"])}
+    got = {r.patient_id: (r.cluster_id, r.cluster_size) for r in lk.patient_match_clusters(src).collect()}
+    assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 2), 6: (4, 2)}
