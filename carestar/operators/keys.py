@@ -16,7 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# Buckets of the key numbering: the numbering window runs once per bucket, so
+# this bounds both its parallelism and the rows one task sorts (rows/buckets).
+DEFAULT_BUCKETS = 4096
 
 
 def number_rows(df: DataFrame, natural_key: Sequence[str], start: int | F.Column = 0,
