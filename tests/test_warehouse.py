@@ -23,6 +23,9 @@ SOURCE_JOBS = {
     "business_key_lookup": B.business_key_lookup,
     "build_patient_history": lambda src: W.build_patient_history(src).drop("patient_key"),
     "point_in_time_lookup": lambda src: B.point_in_time_lookup(src, W.build_patient_history(src)),
+    "build_provider_history": lambda src: W.build_provider_history(src).drop("provider_key"),
+    "scd2_merge": lambda src: W.merge_patient_snapshot(W.build_dim_patient(src), W.latest_patients(src),
+                                                       W.DEFAULT_AS_OF).drop("patient_key"),
 }
 
 STAR_REPORTS = {
@@ -110,3 +113,14 @@ def test_provider_as_of_one_version_each(spark, odd):
     n = duck(odd).execute("SELECT count(*) FROM (SELECT provider_id FROM providers UNION "
                           "SELECT provider_id FROM provider_updates)").fetchone()[0]
     assert len(ids) == n
+
+
+def test_fact_layout_round_trip(spark, odd, scratch):
+    from carestar.plans.refresh import cluster_fact
+    fact = star_for(spark, odd)["fact_encounters"]
+    stored = cluster_fact(fact, scratch + "/fact")
+    assert_same_rows(rows_of_spark(stored.select(*fact.columns)), rows_of_spark(fact))
+    some = fact.agg(F.max("date_key")).first()[0]
+    assert_same_rows(rows_of_spark(stored.where(F.col("date_key") == some).select(*fact.columns)),
+                     rows_of_spark(fact.where(F.col("date_key") == some)))
+    assert any(p.startswith("admit_year=") for p in __import__("os").listdir(scratch + "/fact"))
