@@ -17,11 +17,35 @@ from pyspark.sql import functions as F
 from carestar.sources.store import path_exists
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Store one micro-batch's rows under ``batch_id``, replacing an earlier attempt."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+def key_bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None, buckets: int = 16) -> None:
+    """Store one micro-batch's rows under ``batch_id``, replacing an earlier attempt.
+
+    With ``key`` the rows are also split into ``buckets`` folders by a hash of
+    the key, so a later read of a few keys opens only their buckets.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    parts = ["batch_id"]
+    if key is not None:
+        out = out.withColumn("_bucket", key_bucket(key, buckets))
+        parts.append("_bucket")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+
+
+def read_keys(spark: SparkSession, path: str, touched: DataFrame, key: str, up_to: int,
+              buckets: int = 16) -> DataFrame:
+    """Stored rows (batches <= ``up_to``) of the keys in ``touched``, reading only their buckets.
+
+    The touched buckets are a list of at most ``buckets`` numbers, used as a
+    partition filter so the scan skips every other bucket folder.
+    """
+    wanted = [r[0] for r in touched.select(key_bucket(key, buckets)).distinct().collect()]
+    rows = spark.read.parquet(path).where((F.col("batch_id") <= up_to) & F.col("_bucket").isin(wanted))
+    return rows.join(touched.select(key).distinct(), key, "left_semi").drop("batch_id", "_bucket")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None,

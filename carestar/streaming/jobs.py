@@ -22,8 +22,8 @@ from carestar.plans.common import provider_specialty
 from carestar.session import fresh_dir
 from carestar.sources.schemas import SOURCE_SCHEMAS
 from carestar.sources.tables import load_sources, table_path
-from carestar.streaming.changelog import (latest_per_key, latest_per_key_grouped, read_batches, run_available,
-                                          single_file_glob, stream_table, write_batch)
+from carestar.streaming.changelog import (latest_per_key, latest_per_key_grouped, read_batches, read_keys,
+                                          run_available, single_file_glob, stream_table, write_batch)
 
 
 def source_stream(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -100,10 +100,9 @@ def stream_readmission_flags(spark: SparkSession, stream: DataFrame, out: str, c
     rows_path, flags_path = f"{out}/encounters", f"{out}/flags"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, rows_path, batch_id)
+        write_batch(batch, rows_path, batch_id, key="patient_id")
         touched = batch.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
-        seen = read_batches(spark, rows_path, up_to=batch_id).drop("batch_id") \
-            .join(touched, "patient_id", "left_semi").dropDuplicates(["encounter_id"])
+        seen = read_keys(spark, rows_path, touched, "patient_id", batch_id).dropDuplicates(["encounter_id"])
         write_batch(readmission_flags(seen, days), flags_path, batch_id)
 
     run_available(stream, checkpoint, apply)
@@ -151,9 +150,9 @@ def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str,
     log, fact_path = f"{out}/log", f"{out}/fact"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        write_batch(batch, log, batch_id, key="encounter_id")
         touched = batch.where(F.col("encounter_id").isNotNull()).select("encounter_id").distinct()
-        seen = read_batches(spark, log, up_to=batch_id).drop("batch_id").join(touched, "encounter_id", "left_semi")
+        seen = read_keys(spark, log, touched, "encounter_id", batch_id)
         src = {t: seen.where(F.col("_table") == t).select(*SOURCE_SCHEMAS[t].fieldNames()) for t in _FACT_TABLES}
         write_batch(fact_measures(src), fact_path, batch_id)
 
@@ -192,9 +191,9 @@ def stream_patient_history(spark: SparkSession, registry: DataFrame, feed: DataF
     cols = ["patient_id", *W.PATIENT_COLS]
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id)
+        write_batch(batch, log, batch_id, key="patient_id")
         touched = batch.select("patient_id").distinct()
-        fed = read_batches(spark, log, up_to=batch_id).drop("batch_id").join(touched, "patient_id", "left_semi")
+        fed = read_keys(spark, log, touched, "patient_id", batch_id)
         reg = registry.select(*cols).join(touched, "patient_id", "left_semi")
         write_batch(W.replay_patient_versions(reg, fed), versions, batch_id)
 
