@@ -86,6 +86,25 @@ def single_version(snapshot: DataFrame, key: str, columns: Sequence[str], as_of:
             .withColumn(CURRENT, F.lit(True)).drop("state_date"))
 
 
+def scd2_expire(dim: DataFrame, snapshot: DataFrame, key: str, tracked: Sequence[str],
+                as_of: dt.date) -> DataFrame:
+    """Close current versions whose tracked values differ in ``snapshot``: end on ``as_of``, not current.
+
+    Comparison is NULL-safe. Versions that started after ``as_of`` are left
+    alone, so an out-of-order load never closes a newer version.
+    """
+    cur = dim.where(F.col(CURRENT)).select(key, *[F.col(c).alias(f"_c_{c}") for c in tracked],
+                                             F.col(START).alias("_c_start"))
+    snap = snapshot.select(key, *tracked).dropDuplicates([key])
+    changed = (snap.join(cur, key)
+               .where(~same_values(tracked, F.col, lambda c: F.col(f"_c_{c}")) & (F.col("_c_start") <= F.lit(as_of)))
+               .select(key, F.lit(True).alias("_close")))
+    return (dim.join(changed, key, "left")
+            .withColumn(END, F.when(F.col(CURRENT) & F.col("_close").isNotNull(), F.lit(as_of)).otherwise(F.col(END)))
+            .withColumn(CURRENT, F.col(CURRENT) & F.col("_close").isNull())
+            .drop("_close"))
+
+
 def scd2_merge(dim: DataFrame, snapshot: DataFrame, key: str, columns: Sequence[str],
                tracked: Sequence[str], as_of: dt.date, key_col: str,
                derive: Callable[[DataFrame], DataFrame] | None = None,
@@ -109,7 +128,6 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, key: str, columns: Sequence[
         & (F.col("_c_start") <= F.lit(as_of))
     is_new = F.col("_c_start").isNull()
     opened = j.where(differs | is_new).withColumn("_is_new", is_new)
-    changed_keys = j.where(differs).select(key)
     opened = opened.withColumn("state_date", F.lit(as_of))
     if derive is not None:
         opened = derive(opened)
@@ -117,12 +135,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, key: str, columns: Sequence[
                     .withColumn(START, F.when(F.col("_is_new"), F.lit(initial_start)).otherwise(F.lit(as_of)))
                     .withColumn(END, F.lit(END_OF_TIME)).withColumn(CURRENT, F.lit(True))
                     .drop("state_date", "_is_new", "_c_start", *[f"_c_{c}" for c in tracked]))
-    flag = changed_keys.withColumn("_close", F.lit(True))
-    kept = (dim.join(flag, key, "left")
-            .withColumn(END, F.when(F.col(CURRENT) & F.col("_close").isNotNull(), F.lit(as_of))
-                        .otherwise(F.col(END)))
-            .withColumn(CURRENT, F.col(CURRENT) & F.col("_close").isNull())
-            .drop("_close"))
+    kept = scd2_expire(dim, snap, key, tracked, as_of)
     keys = assign_keys(new_versions.select(key, START), dim.select(key, START, key_col), [key, START], key_col)
     added = new_versions.join(keys, [key, START])
     return kept.unionByName(added.select(*kept.columns))

@@ -43,13 +43,31 @@ def with_type(fact: DataFrame, star: Star) -> DataFrame:
                      "encounter_type_key", "left")
 
 
-def monthly_encounters_star(star: Star) -> DataFrame:
+def patient_identity(fact: DataFrame, star: Star, identity: str) -> DataFrame:
+    """Add ``_who``: the patient version key, or with ``identity="patient_id"`` the patient itself.
+
+    Counting versions (the default) counts a renamed patient twice and misses a
+    return that crosses a version change; counting patient ids does neither.
+    Key 0 stays 0 either way.
+    """
+    if identity == "patient_key":
+        return fact.withColumn("_who", F.col("patient_key"))
+    if identity != "patient_id":
+        raise ValueError("identity must be 'patient_key' or 'patient_id'")
+    ids = star["dim_patient"].where(F.col("patient_key") != 0).select("patient_key", F.col("patient_id").alias("_pid"))
+    return (fact.join(ids, "patient_key", "left")
+            .withColumn("_who", F.when(F.col("patient_key") == 0, F.lit(0)).otherwise(F.col("_pid")))
+            .drop("_pid"))
+
+
+def monthly_encounters_star(star: Star, identity: str = "patient_key") -> DataFrame:
     """Encounters and distinct patient versions per admission month, specialty and type."""
     f = with_type(with_specialty(with_admission_date(star["fact_encounters"], star), star), star)
+    f = patient_identity(f, star, identity)
     return (f.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"),
                       "month_name", "specialty_name", "encounter_type_code")
             .agg(F.count("*").alias("total_encounters"),
-                 F.countDistinct("patient_key").alias("unique_patients"))
+                 F.countDistinct("_who").alias("unique_patients"))
             .orderBy("year", "month", "specialty_name", "encounter_type_code"))
 
 
@@ -69,28 +87,29 @@ def diagnosis_procedure_pairs_star(star: Star) -> DataFrame:
             .orderBy(F.desc("encounter_count"), "icd10_code", "cpt_code"))
 
 
-def readmission_counts_star(star: Star, days: int = 30) -> DataFrame:
+def readmission_counts_star(star: Star, days: int = 30, identity: str = "patient_key") -> DataFrame:
     """Per specialty: inpatient stays and stays with a return within ``days`` calendar days.
 
     Matches on the patient version key (key 0 never matches) and compares
     calendar dates, so a same-day return does not count.
     """
-    f = with_specialty(with_type(star["fact_encounters"], star), star)
+    fact = patient_identity(star["fact_encounters"], star, identity)
+    f = with_specialty(with_type(fact, star), star)
     index = (f.where((F.col("encounter_type_code") == "Inpatient") & F.col("discharge_date_key").isNotNull())
-             .select("encounter_key", "patient_key", "specialty_name",
+             .select("encounter_key", "_who", "specialty_name",
                      key_to_date("discharge_date_key").alias("_dd")))
-    visits = (star["fact_encounters"].where(F.col("patient_key") != 0)
-              .select("patient_key", key_to_date("date_key").alias("_ad")))
-    back = has_return_by_date(index.where(F.col("patient_key") != 0), visits, "patient_key", "_dd", "_ad", days)
+    visits = fact.where(F.col("_who") != 0).select("_who", key_to_date("date_key").alias("_ad"))
+    back = has_return_by_date(index.where(F.col("_who") != 0), visits, "_who", "_dd", "_ad", days)
     flagged = index.join(back.select("encounter_key", F.lit(1).alias("_ret")), "encounter_key", "left")
     return (flagged.groupBy("specialty_name")
             .agg(F.count("*").alias("total_discharges"), F.count("_ret").alias("readmissions"))
             .withColumn("readmission_rate", rate_half_up("readmissions", "total_discharges")))
 
 
-def readmission_rate_star(star: Star, days: int = 30, limit: int | None = 1) -> DataFrame:
+def readmission_rate_star(star: Star, days: int = 30, limit: int | None = 1,
+                          identity: str = "patient_key") -> DataFrame:
     """The specialty with the highest rate; ties go to the lowest name."""
-    ranked = readmission_counts_star(star, days).orderBy(F.desc("readmission_rate"),
+    ranked = readmission_counts_star(star, days, identity).orderBy(F.desc("readmission_rate"),
                                                           F.asc_nulls_last("specialty_name"))
     return ranked.limit(limit) if limit else ranked
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from carestar.functions import (UNKNOWN, age_group, completed_years, date_key, display_name,
                                 is_weekend, month_name)
 from carestar.operators.keys import assign_keys
+from carestar.operators.lookup import lookup_keys
 from carestar.operators.merge import latest_state, upsert
 from carestar.operators.scd2 import point_in_time, replay_history, scd2_merge, single_version
 from carestar.plans.common import encounter_children, encounters
@@ -219,14 +220,6 @@ def with_unknown(dim: DataFrame, key_col: str) -> DataFrame:
 
 # Fact and bridges
 
-def _lookup(rows: DataFrame, dim: DataFrame, on: str, dim_on: str, key_col: str) -> DataFrame:
-    """Swap a natural key for its surrogate; NULL or unmatched gives 0."""
-    d = dim.where(F.col(key_col) != 0).select(F.col(dim_on).alias("_nk"), F.col(key_col).alias(f"_{key_col}"))
-    return (rows.join(d, rows[on] == d["_nk"], "left")
-            .withColumn(key_col, F.coalesce(F.col(f"_{key_col}"), F.lit(0)).cast("bigint"))
-            .drop("_nk", f"_{key_col}"))
-
-
 def encounter_measures(src: dict[str, DataFrame]) -> DataFrame:
     """Per encounter id: distinct diagnosis and procedure counts and billed totals.
 
@@ -242,11 +235,14 @@ def encounter_measures(src: dict[str, DataFrame]) -> DataFrame:
     return dx, px, bill
 
 
-def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], on_missing: str = "unknown") -> DataFrame:
     """The encounter fact keyed by ``encounter_id`` (surrogate ``encounter_key`` not yet added).
 
     Patient and provider keys are the versions valid at the admission date;
-    specialty comes from the provider's latest state; any failed lookup gives 0.
+    specialty comes from the provider's latest state. With ``on_missing``
+    "unknown" any failed lookup gives key 0; with "drop" an encounter whose
+    patient, provider, specialty, department or type cannot be resolved is
+    left out, as a chain of inner joins would do.
     """
     enc = encounters(src)
     e = enc.select("encounter_id", "patient_id", "provider_id", "encounter_type", "encounter_date",
@@ -257,9 +253,13 @@ def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFram
                       "encounter_date", ["provider_key"])
     spec = latest_providers(src).select("provider_id", F.col("specialty_id").alias("_spec_id"))
     e = e.join(spec, "provider_id", "left")
-    e = _lookup(e, dims["dim_specialty"], "_spec_id", "specialty_id", "specialty_key")
-    e = _lookup(e, dims["dim_department"], "department_id", "department_id", "department_key")
-    e = _lookup(e, dims["dim_encounter_type"], "encounter_type", "encounter_type_code", "encounter_type_key")
+    e = lookup_keys(e, dims["dim_specialty"], "_spec_id", "specialty_id", "specialty_key")
+    e = lookup_keys(e, dims["dim_department"], "department_id", "department_id", "department_key")
+    e = lookup_keys(e, dims["dim_encounter_type"], "encounter_type", "encounter_type_code", "encounter_type_key")
+    if on_missing == "drop":
+        e = e.where(F.col("patient_key").isNotNull() & F.col("provider_key").isNotNull()
+                    & (F.col("specialty_key") != 0) & (F.col("department_key") != 0)
+                    & (F.col("encounter_type_key") != 0))
     dx, px, bill = encounter_measures(src)
     e = e.join(dx, "encounter_id", "left").join(px, "encounter_id", "left").join(bill, "encounter_id", "left")
     zero = F.lit(0).cast("decimal(12,2)")
@@ -288,13 +288,13 @@ FACT_MEASURES = ["discharge_date_key", "diagnosis_count", "procedure_count", "to
 
 
 def build_fact(src: dict[str, DataFrame], dims: dict[str, DataFrame],
-               existing: DataFrame | None = None) -> DataFrame:
+               existing: DataFrame | None = None, on_missing: str = "unknown") -> DataFrame:
     """The stored fact: new encounters inserted; known ones refresh their measures.
 
     Keys other than the discharge date key stay as first loaded; a key-0
     repair job re-resolves late dimension rows.
     """
-    rows = fact_rows(src, dims)
+    rows = fact_rows(src, dims, on_missing)
     if existing is None:
         keys = assign_keys(rows, None, "encounter_id", "encounter_key")
         return rows.join(keys, "encounter_id").select(*FACT_COLS)
