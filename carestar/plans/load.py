@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,19 @@ from carestar.sources.store import (commit_load, latest_load, load_folder, read_
 from carestar.sources.tables import load_sources
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
+    """Write independent tables as concurrent Spark jobs.
+
+    Dimension tables are small, so one at a time they leave most executor
+    slots idle; submitting up to ``parallel`` writes at once lets the
+    scheduler overlap them. Any failure is raised after all writes end.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_table, df, f"{folder}/{name}") for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def read_star(spark: SparkSession, location: str) -> dict[str, DataFrame] | None:
     """The tables of the latest committed load, or None before the first."""
     last = latest_load(spark, location)
@@ -39,8 +53,7 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     out = load_folder(location, load_id)
 
     dims = W.build_dimensions(src, prev, as_of, replay_feeds)
-    for name in W.DIMENSIONS:
-        write_table(dims[name], f"{out}/{name}")
+    write_tables({name: dims[name] for name in W.DIMENSIONS}, out)
     dims = read_tables(spark, out, W.DIMENSIONS)
 
     fact = W.build_fact(src, dims, prev["fact_encounters"] if prev else None)
@@ -51,8 +64,7 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
                                   prev["bridge_encounter_diagnoses"] if prev else None)
     bp = W.build_bridge_procedures(src, fact, dims["dim_procedure"],
                                    prev["bridge_encounter_procedures"] if prev else None)
-    write_table(bd, f"{out}/bridge_encounter_diagnoses")
-    write_table(bp, f"{out}/bridge_encounter_procedures")
+    write_tables({"bridge_encounter_diagnoses": bd, "bridge_encounter_procedures": bp}, out)
     commit_load(spark, location, load_id, as_of)
     return read_tables(spark, out, W.STAR_TABLES)
 
