@@ -64,6 +64,13 @@ PRIMARY_KEYS: dict[str, list[str]] = {
 # deduplicated on their key before use.
 ONE_ROW_PER_KEY = {"specialties", "departments", "diagnoses", "procedures", "providers"}
 
+# Code tables: fixed code sets (specialties, departments, ICD-10 and CPT
+# entries) whose size does not grow with activity. Only these, and tables
+# bounded by a parameter, are ever broadcast explicitly; everything that grows
+# with the data is left to adaptive execution, which broadcasts a side only
+# after measuring it below the configured threshold.
+CODE_TABLES = {"specialties", "departments", "diagnoses", "procedures"}
+
 # Declared foreign keys of the source schema: (child, column, parent, parent column).
 FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("providers", "specialty_id", "specialties", "specialty_id"),
