@@ -70,7 +70,7 @@ def build_provider_history_job(spark: SparkSession, location: str) -> DataFrame:
 
 def build_fact_encounters_job(spark: SparkSession, location: str) -> DataFrame:
     """The stored encounter fact of a full load, without its surrogate encounter key."""
-    return star_for(spark, location)["fact_encounters"].drop("encounter_key")
+    return star_for(spark, location)["fact_encounters"].select(*[c for c in W.FACT_COLS if c != "encounter_key"])
 
 
 def build_bridge_diagnoses_job(spark: SparkSession, location: str) -> DataFrame:

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 
 from carestar.plans import warehouse as W
 from carestar.session import fresh_dir
-from carestar.sources.store import (commit_load, latest_load, load_folder, read_tables,
-                                    write_table)
+from carestar.sources.store import commit_load, latest_load, load_folder, read_tables, write_table
 from carestar.sources.tables import load_sources
 
 
+# The stored fact is partitioned by admission year and month (see
+# :func:`carestar.plans.refresh.cluster_fact`); readers see these two columns
+# after the declared fact columns.
+FACT_PARTITIONS = ["admit_year", "admit_month"]
+
+
 def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
     """Write independent tables as concurrent Spark jobs.
 
@@ -41,8 +46,9 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
                    as_of: dt.date = W.DEFAULT_AS_OF, replay_feeds: bool = True) -> dict[str, DataFrame]:
     """Load (or refresh) the star at ``location`` and return its stored tables.
 
-    Writes the dimensions, then the fact, then the bridges into a new load
-    folder, re-reading each tier so later tiers see stored keys. The first load
+    Writes the dimensions, then the fact (partitioned by admission month),
+    then the bridges into a new load folder, re-reading each tier so later
+    tiers see stored keys. The first load
     replays the type 2 histories from the change feeds; later loads merge the
     latest snapshot at ``as_of``. A rerun over the same inputs stores the same
     rows and keys.
@@ -56,9 +62,9 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     write_tables({name: dims[name] for name in W.DIMENSIONS}, out)
     dims = read_tables(spark, out, W.DIMENSIONS)
 
-    fact = W.build_fact(src, dims, prev["fact_encounters"] if prev else None)
-    write_table(fact, f"{out}/fact_encounters")
-    fact = spark.read.parquet(f"{out}/fact_encounters")
+    from carestar.plans.refresh import cluster_fact
+    fact = cluster_fact(W.build_fact(src, dims, prev["fact_encounters"] if prev else None),
+                        f"{out}/fact_encounters")
 
     bd = W.build_bridge_diagnoses(src, fact, dims["dim_diagnosis"],
                                   prev["bridge_encounter_diagnoses"] if prev else None)

@@ -117,7 +117,7 @@ def test_provider_as_of_one_version_each(spark, odd):
 
 def test_fact_layout_round_trip(spark, odd, scratch):
     from carestar.plans.refresh import cluster_fact
-    fact = star_for(spark, odd)["fact_encounters"]
+    fact = star_for(spark, odd)["fact_encounters"].select(*W.FACT_COLS)
     stored = cluster_fact(fact, scratch + "/fact")
     assert_same_rows(rows_of_spark(stored.select(*fact.columns)), rows_of_spark(fact))
     some = fact.agg(F.max("date_key")).first()[0]
