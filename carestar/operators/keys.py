@@ -16,9 +16,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Buckets of the key numbering: the numbering window runs once per bucket, so
-# this bounds both its parallelism and the rows one task sorts (rows/buckets).
-DEFAULT_BUCKETS = 4096
+# Buckets of the key numbering. The numbering window sorts one bucket at a
+# time, so a task sorts about rows/buckets rows (15 million for 10**12 new
+# keys); the offset table holds one row per bucket (1 MB), a fixed bound.
+DEFAULT_BUCKETS = 1 << 16
 
 
 def number_rows(df: DataFrame, natural_key: Sequence[str], start: int | F.Column = 0,

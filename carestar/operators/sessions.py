@@ -3,9 +3,10 @@
 An event continues its key's current episode when it starts at most ``gap``
 after the previous event's end; otherwise it opens a new episode. Done with a
 window per key, a key holding a third of all events would be sorted in one
-task. Here the window runs per (key, month); month boundaries are stitched
-with a second, small window over one summary row per (key, month), whose size
-is bounded by the number of months in the data.
+task. Here the window runs per (key, bucket), a bucket being a time slice
+such as a calendar day; bucket boundaries are stitched with a second window
+over one summary row per (key, bucket), whose size is bounded by the number
+of slices in the data (a few thousand days), however many events a key has.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def episodes(events: DataFrame, key: str, event_id: str, start_us: str, end_us:
 
     ``events`` holds (key, event_id, start_us, end_us, bucket), where ``bucket``
     is an integer that never decreases in (start_us, event_id) order, such as
-    the month of the start. Returns (event_id, key, episode_number, position,
+    the day of the start. Returns (event_id, key, episode_number, position,
     episode_size), all counted from 1.
     """
     order = [start_us, event_id]

@@ -1,7 +1,7 @@
 """Operational and revenue-cycle reports over the source tables.
 
 Patient-keyed questions (episodes, returns, conversions) are keyed on
-(patient, day) or (patient, month) rather than on the patient alone, so a very
+(patient, day) rather than on the patient alone, so a very
 frequent visitor is spread over many tasks; daily aggregates stand in for
 per-visit partners wherever the question allows.
 """
@@ -30,8 +30,8 @@ def readmission_episodes(src: dict[str, DataFrame], gap_days: int = 30) -> DataF
                  epoch_micros("encounter_date").alias("_s"),
                  F.when(F.col("discharge_date") >= F.col("encounter_date"), epoch_micros("discharge_date"))
                  .otherwise(epoch_micros("encounter_date")).alias("_e"),
-                 (F.year("encounter_date") * 12 + F.month("encounter_date")).alias("_m")))
-    return episodes(e, "patient_id", "encounter_id", "_s", "_e", gap_days * 24 * _HOUR_US, "_m")
+                 F.datediff(F.to_date("encounter_date"), F.lit("1970-01-01")).alias("_day")))
+    return episodes(e, "patient_id", "encounter_id", "_s", "_e", gap_days * 24 * _HOUR_US, "_day")
 
 
 def bed_census_daily(src: dict[str, DataFrame]) -> DataFrame:
