@@ -169,3 +169,15 @@ def test_episodes_match_brute_force(spark, seed):
             for i in group:
                 want[i] = (want[i][0], want[i][1], len(group))
     assert got == want
+
+
+def test_patient_identity_counts_people_or_versions(spark):
+    from carestar.plans import star_queries as st
+    fact = spark.createDataFrame([(1, 11), (2, 12), (3, 0), (4, 0)], "encounter_key long, patient_key long")
+    dim = spark.createDataFrame([(11, 7), (12, 7), (0, None)], "patient_key long, patient_id long")
+    star = {"dim_patient": dim}
+    by_version = st.patient_identity(fact, star, "patient_key").agg(F.countDistinct("_who")).first()[0]
+    by_person = st.patient_identity(fact, star, "patient_id").agg(F.countDistinct("_who")).first()[0]
+    assert (by_version, by_person) == (3, 2)
+    with pytest.raises(ValueError):
+        st.patient_identity(fact, star, "name")
