@@ -220,7 +220,7 @@ def with_unknown(dim: DataFrame, key_col: str) -> DataFrame:
 
 # Fact and bridges
 
-def encounter_measures(src: dict[str, DataFrame]) -> DataFrame:
+def encounter_measures(src: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per encounter id: distinct diagnosis and procedure counts and billed totals.
 
     Each child table is aggregated on its own before any join, so one child

@@ -6,7 +6,6 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-import pytest
 
 from carestar.plans import source_queries as sq
 from carestar.plans import warehouse as W
