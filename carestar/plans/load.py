@@ -75,6 +75,23 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     return read_tables(spark, out, W.STAR_TABLES)
 
 
+def write_warehouse(spark: SparkSession, star: dict[str, DataFrame], location: str,
+                    as_of: dt.date = W.DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """Store a computed star as a new committed load of ``location`` and return it read back.
+
+    The fact is laid out by admission month; the other tables are written
+    concurrently. Readers see the tables only once every one is written.
+    """
+    from carestar.plans.refresh import cluster_fact
+    last = latest_load(spark, location)
+    load_id = (last["load_id"] + 1) if last else 1
+    out = load_folder(location, load_id)
+    write_tables({n: df for n, df in star.items() if n in W.STAR_TABLES and n != "fact_encounters"}, out)
+    cluster_fact(star["fact_encounters"].select(*W.FACT_COLS), f"{out}/fact_encounters")
+    commit_load(spark, location, load_id, as_of, note="stored star")
+    return read_tables(spark, out, W.STAR_TABLES)
+
+
 def table_counts(star: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) for every stored star table, one small job per table."""
     parts = [df.groupBy().agg(F.count("*").alias("row_count")).select(F.lit(n).alias("table_name"),

@@ -124,3 +124,14 @@ def test_fact_layout_round_trip(spark, odd, scratch):
     assert_same_rows(rows_of_spark(stored.where(F.col("date_key") == some).select(*fact.columns)),
                      rows_of_spark(fact.where(F.col("date_key") == some)))
     assert any(p.startswith("admit_year=") for p in __import__("os").listdir(scratch + "/fact"))
+
+
+def test_write_warehouse_round_trip(spark, tiny, scratch):
+    from carestar.plans.load import read_star, write_warehouse
+    star = star_for(spark, tiny)
+    stored = write_warehouse(spark, star, scratch)
+    again = read_star(spark, scratch)
+    for name in W.STAR_TABLES:
+        cols = W.FACT_COLS if name == "fact_encounters" else star[name].columns
+        assert_same_rows(rows_of_spark(again[name].select(*cols)), rows_of_spark(star[name].select(*cols)))
+    assert set(stored) == set(W.STAR_TABLES)
