@@ -42,12 +42,14 @@ def number_rows(df: DataFrame, natural_key: Sequence[str], start: int | F.Column
 
 
 def assign_keys(rows: DataFrame, existing: DataFrame | None, natural_key: Sequence[str] | str,
-                key_col: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                key_col: str, buckets: int = DEFAULT_BUCKETS, floor: F.Column | None = None) -> DataFrame:
     """Natural key → surrogate key for every key of ``rows`` and ``existing``.
 
     Keys already in ``existing`` (columns ``natural_key`` and ``key_col``) keep
     their value; keys new to it get distinct values above its largest key. Key 0
-    is never assigned; it is reserved for the Unknown member.
+    is never assigned; it is reserved for the Unknown member. ``floor`` (a
+    scalar column) raises the starting point when ``existing`` is only part of
+    the keyed table, so new keys stay above every key already in use.
     """
     nk = [natural_key] if isinstance(natural_key, str) else list(natural_key)
     new = rows.select(*nk).distinct()
@@ -56,6 +58,8 @@ def assign_keys(rows: DataFrame, existing: DataFrame | None, natural_key: Sequen
     old = existing.select(*nk, key_col).where(F.col(key_col) != 0)
     fresh = new.join(old.select(*nk), nk, "left_anti")
     top = old.select(F.coalesce(F.max(key_col), F.lit(0))).scalar()
+    if floor is not None:
+        top = F.greatest(top, F.coalesce(floor, F.lit(0)))
     return old.unionByName(number_rows(fresh, nk, top, key_col, buckets))
 
 

@@ -20,6 +20,55 @@ from carestar.sources.tables import load_sources
 # after the declared fact columns.
 FACT_PARTITIONS = ["admit_year", "admit_month"]
 
+# Inside a warehouse the fact lives under one root, partitioned by admission
+# month and then by the load that wrote the month. A load writes only the
+# months it changes; readers take each month from its newest committed load.
+# Encounters without an admission date sit in month 0 of year 0.
+FACT_VERSION = "load_id"
+
+
+def fact_root(location: str) -> str:
+    return f"{location}/fact_encounters"
+
+
+def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
+    """Write fact rows as the months' versions of load ``load_id``.
+
+    Rows are range-partitioned on (year, month, specialty, date) so a busy
+    month is spread over several writers, and sorted by specialty and date in
+    each file. Rewriting the same load (a retry) replaces its own folders.
+    """
+    d = F.make_date(F.floor(F.col("date_key") / 10000).cast("int"),
+                    (F.floor(F.col("date_key") / 100) % 100).cast("int"), (F.col("date_key") % 100).cast("int"))
+    laid = (fact.select(*W.FACT_COLS)
+            .withColumn("admit_year", F.coalesce(F.year(d), F.lit(0)))
+            .withColumn("admit_month", F.coalesce(F.month(d), F.lit(0)))
+            .withColumn(FACT_VERSION, F.lit(load_id))
+            .repartitionByRange("admit_year", "admit_month", "specialty_key", "date_key")
+            .sortWithinPartitions("specialty_key", "date_key"))
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*FACT_PARTITIONS, FACT_VERSION).parquet(fact_root(location)))
+
+
+def read_fact(spark: SparkSession, location: str, up_to_load: int) -> DataFrame:
+    """The fact as of committed load ``up_to_load``: each month from its newest load.
+
+    The month-to-load table is computed from partition values alone and holds
+    one row per calendar month, so it is broadcast; the join on partition
+    columns lets dynamic partition pruning skip every superseded folder.
+    """
+    versions = spark.read.parquet(fact_root(location))
+    newest = (versions.select(*FACT_PARTITIONS, FACT_VERSION).where(F.col(FACT_VERSION) <= up_to_load)
+              .groupBy(*FACT_PARTITIONS).agg(F.max(FACT_VERSION).alias(FACT_VERSION)))
+    return (versions.join(F.broadcast(newest), [*FACT_PARTITIONS, FACT_VERSION], "left_semi")
+            .select(*W.FACT_COLS, *FACT_PARTITIONS))
+
+
+def _read_star_tables(spark: SparkSession, location: str, last: dict) -> dict[str, DataFrame]:
+    tables = read_tables(spark, last["folder"], [t for t in W.STAR_TABLES if t != "fact_encounters"])
+    tables["fact_encounters"] = read_fact(spark, location, last["load_id"])
+    return {t: tables[t] for t in W.STAR_TABLES}
+
 
 def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
     """Write independent tables as concurrent Spark jobs.
@@ -39,7 +88,7 @@ def read_star(spark: SparkSession, location: str) -> dict[str, DataFrame] | None
     last = latest_load(spark, location)
     if last is None:
         return None
-    return read_tables(spark, last["folder"], W.STAR_TABLES)
+    return _read_star_tables(spark, location, last)
 
 
 def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str,
@@ -62,9 +111,8 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     write_tables({name: dims[name] for name in W.DIMENSIONS}, out)
     dims = read_tables(spark, out, W.DIMENSIONS)
 
-    from carestar.plans.refresh import cluster_fact
-    fact = cluster_fact(W.build_fact(src, dims, prev["fact_encounters"] if prev else None),
-                        f"{out}/fact_encounters")
+    write_fact_months(W.build_fact(src, dims, prev["fact_encounters"] if prev else None), location, load_id)
+    fact = read_fact(spark, location, load_id)
 
     bd = W.build_bridge_diagnoses(src, fact, dims["dim_diagnosis"],
                                   prev["bridge_encounter_diagnoses"] if prev else None)
@@ -72,7 +120,7 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
                                    prev["bridge_encounter_procedures"] if prev else None)
     write_tables({"bridge_encounter_diagnoses": bd, "bridge_encounter_procedures": bp}, out)
     commit_load(spark, location, load_id, as_of)
-    return read_tables(spark, out, W.STAR_TABLES)
+    return _read_star_tables(spark, location, latest_load(spark, location))
 
 
 def write_warehouse(spark: SparkSession, star: dict[str, DataFrame], location: str,
@@ -82,14 +130,13 @@ def write_warehouse(spark: SparkSession, star: dict[str, DataFrame], location: s
     The fact is laid out by admission month; the other tables are written
     concurrently. Readers see the tables only once every one is written.
     """
-    from carestar.plans.refresh import cluster_fact
     last = latest_load(spark, location)
     load_id = (last["load_id"] + 1) if last else 1
     out = load_folder(location, load_id)
     write_tables({n: df for n, df in star.items() if n in W.STAR_TABLES and n != "fact_encounters"}, out)
-    cluster_fact(star["fact_encounters"].select(*W.FACT_COLS), f"{out}/fact_encounters")
+    write_fact_months(star["fact_encounters"], location, load_id)
     commit_load(spark, location, load_id, as_of, note="stored star")
-    return read_tables(spark, out, W.STAR_TABLES)
+    return _read_star_tables(spark, location, latest_load(spark, location))
 
 
 def table_counts(star: dict[str, DataFrame]) -> DataFrame:

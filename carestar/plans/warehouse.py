@@ -288,11 +288,13 @@ FACT_MEASURES = ["discharge_date_key", "diagnosis_count", "procedure_count", "to
 
 
 def build_fact(src: dict[str, DataFrame], dims: dict[str, DataFrame],
-               existing: DataFrame | None = None, on_missing: str = "unknown") -> DataFrame:
+               existing: DataFrame | None = None, on_missing: str = "unknown",
+               key_floor: F.Column | None = None) -> DataFrame:
     """The stored fact: new encounters inserted; known ones refresh their measures.
 
     Keys other than the discharge date key stay as first loaded; a key-0
-    repair job re-resolves late dimension rows.
+    repair job re-resolves late dimension rows. When ``existing`` is only part
+    of the stored fact, ``key_floor`` carries the largest key of the whole.
     """
     rows = fact_rows(src, dims, on_missing)
     if existing is None:
@@ -300,7 +302,7 @@ def build_fact(src: dict[str, DataFrame], dims: dict[str, DataFrame],
         return rows.join(keys, "encounter_id").select(*FACT_COLS)
     old = existing.select(*FACT_COLS)
     merged = upsert(old.drop("encounter_key"), rows, "encounter_id", FACT_MEASURES)
-    keys = assign_keys(merged, old, "encounter_id", "encounter_key")
+    keys = assign_keys(merged, old, "encounter_id", "encounter_key", floor=key_floor)
     return merged.join(keys, "encounter_id").select(*FACT_COLS)
 
 
