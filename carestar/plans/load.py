@@ -50,17 +50,38 @@ def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
      .partitionBy(*FACT_PARTITIONS, FACT_VERSION).parquet(fact_root(location)))
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+
+
 def read_fact(spark: SparkSession, location: str, up_to_load: int) -> DataFrame:
     """The fact as of committed load ``up_to_load``: each month from its newest load.
 
-    The month-to-load table is computed from partition values alone and holds
-    one row per calendar month, so it is broadcast; the join on partition
-    columns lets dynamic partition pruning skip every superseded folder.
+    The newest version of each month is found by listing partition folders
+    (one listing per year and per month, no Spark job), and only those
+    folders are read, so superseded versions cost nothing.
     """
-    versions = spark.read.parquet(fact_root(location))
-    newest = (versions.select(*FACT_PARTITIONS, FACT_VERSION).where(F.col(FACT_VERSION) <= up_to_load)
-              .groupBy(*FACT_PARTITIONS).agg(F.max(FACT_VERSION).alias(FACT_VERSION)))
-    return (versions.join(F.broadcast(newest), [*FACT_PARTITIONS, FACT_VERSION], "left_semi")
+    root = fact_root(location)
+    paths = []
+    for year in _children(spark, root):
+        if not year.startswith("admit_year="):
+            continue
+        for month in _children(spark, f"{root}/{year}"):
+            if not month.startswith("admit_month="):
+                continue
+            loads = [int(x.split("=", 1)[1]) for x in _children(spark, f"{root}/{year}/{month}")
+                     if x.startswith(f"{FACT_VERSION}=")]
+            loads = [n for n in loads if n <= up_to_load]
+            if loads:
+                paths.append(f"{root}/{year}/{month}/{FACT_VERSION}={max(loads)}")
+    if not paths:
+        return spark.read.parquet(root).where(F.lit(False)).select(*W.FACT_COLS, *FACT_PARTITIONS)
+    return (spark.read.option("basePath", root).parquet(*paths)
             .select(*W.FACT_COLS, *FACT_PARTITIONS))
 
 
