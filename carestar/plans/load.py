@@ -50,6 +50,17 @@ def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
      .partitionBy(*FACT_PARTITIONS, FACT_VERSION).parquet(fact_root(location)))
 
 
+def written_max_key(spark: SparkSession, location: str, load_id: int, before: int | None) -> int:
+    """Largest fact key after load ``load_id``: the earlier maximum or the largest key it wrote.
+
+    Only the month folders written by this load are scanned (``load_id`` is a
+    partition column).
+    """
+    wrote = (spark.read.parquet(fact_root(location)).where(F.col(FACT_VERSION) == load_id)
+             .agg(F.max("encounter_key")).first()[0])
+    return max(before or 0, wrote or 0)
+
+
 def _children(spark: SparkSession, path: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -140,7 +151,8 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     bp = W.build_bridge_procedures(src, fact, dims["dim_procedure"],
                                    prev["bridge_encounter_procedures"] if prev else None)
     write_tables({"bridge_encounter_diagnoses": bd, "bridge_encounter_procedures": bp}, out)
-    commit_load(spark, location, load_id, as_of)
+    top = written_max_key(spark, location, load_id, (last or {}).get("fact_max_key"))
+    commit_load(spark, location, load_id, as_of, fact_max_key=top)
     return _read_star_tables(spark, location, latest_load(spark, location))
 
 
@@ -156,7 +168,8 @@ def write_warehouse(spark: SparkSession, star: dict[str, DataFrame], location: s
     out = load_folder(location, load_id)
     write_tables({n: df for n, df in star.items() if n in W.STAR_TABLES and n != "fact_encounters"}, out)
     write_fact_months(star["fact_encounters"], location, load_id)
-    commit_load(spark, location, load_id, as_of, note="stored star")
+    top = written_max_key(spark, location, load_id, (last or {}).get("fact_max_key"))
+    commit_load(spark, location, load_id, as_of, note="stored star", fact_max_key=top)
     return _read_star_tables(spark, location, latest_load(spark, location))
 
 

@@ -36,7 +36,7 @@ def latest_load(spark: SparkSession, location: str) -> dict | None:
     log = f"{location}/_loads"
     if not path_exists(spark, log):
         return None
-    rows = spark.read.parquet(log).orderBy(F.desc("load_id")).limit(1).collect()
+    rows = spark.read.option("mergeSchema", "true").parquet(log).orderBy(F.desc("load_id")).limit(1).collect()
     return rows[0].asDict() if rows else None
 
 
@@ -45,11 +45,15 @@ def load_folder(location: str, load_id: int) -> str:
 
 
 def commit_load(spark: SparkSession, location: str, load_id: int, as_of: dt.date,
-                note: str = "") -> None:
-    """Record a finished load; only then do readers see it."""
+                note: str = "", fact_max_key: int | None = None) -> None:
+    """Record a finished load; only then do readers see it.
+
+    ``fact_max_key`` keeps the largest surrogate key of the fact, so a later
+    refresh numbers new encounters without scanning the whole fact.
+    """
     row = spark.createDataFrame(
-        [(load_id, load_folder(location, load_id), as_of, dt.datetime.now(), note)],
-        "load_id int, folder string, as_of date, finished_at timestamp_ntz, note string")
+        [(load_id, load_folder(location, load_id), as_of, dt.datetime.now(), note, fact_max_key)],
+        "load_id int, folder string, as_of date, finished_at timestamp_ntz, note string, fact_max_key bigint")
     row.coalesce(1).write.mode("append").parquet(f"{location}/_loads")
 
 
