@@ -1,13 +1,10 @@
-"""Connected components over a bipartite entity-token graph.
-
-Linking two entities that share a token (providers sharing a patient, patient
-records sharing an MRN) would emit every pair of entities per token, which is
-quadratic for a popular token. Instead the entity-token edges themselves are
-the graph: minimum labels are propagated entity → token → entity until no
-label changes. Each round is two aggregates (combined map-side) and two joins;
-labels are cut from their lineage every round through a reliable checkpoint
-in the session's checkpoint folder, so a lost executor recomputes at most one
-round.
+"""Connected components of graphs too large for one machine.
+
+Each round hangs every node's larger neighbours on its smallest one and then
+joins what hangs on a node to that node's smallest neighbour, so chains shrink
+to a fraction of their length: the rounds grow with the logarithm of the
+graph's size. A round is a few aggregates (combined map-side) and joins, cut
+from its lineage by a reliable checkpoint in the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -18,28 +15,41 @@ from pyspark.sql import functions as F
 from carestar.session import work_root
 
 
-def bipartite_components(edges: DataFrame, entity: str, token: str, max_rounds: int = 100) -> DataFrame:
-    """(entity, component) where component is the smallest entity id reachable through shared tokens.
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """(node, component) for every node of an edge, where component is the smallest node reachable.
 
-    ``edges`` holds (entity, token) pairs; NULLs are ignored. An entity with
-    no shared token is its own component.
+    Edges with a NULL end are ignored; a node linked only with itself is its own component.
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    e = edges.where(F.col(entity).isNotNull() & F.col(token).isNotNull()).select(entity, token).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select(entity).distinct().withColumn("_label", F.col(entity))
-    for _ in range(max_rounds):
-        tok = e.join(labels, entity).groupBy(token).agg(F.min("_label").alias("_tl"))
-        new = (e.join(tok, token).groupBy(entity).agg(F.min("_tl").alias("_nl"))
-               .join(labels, entity)
-               .select(entity, F.least("_nl", "_label").alias("_label"), (F.col("_nl") < F.col("_label"))
-                       .alias("_moved")))
-        new = new.checkpoint(eager=True)
-        moved = new.where("_moved").limit(1).count()
-        labels = new.select(entity, "_label")
-        if moved == 0:
+    work_root(edges.sparkSession)
+    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u is not null and v is not null")
+    pairs, before = ends.where("u <> v").distinct().checkpoint(), None
+    loops = ends.where("u = v").select("u", "v").distinct()
+    while True:
+        now = pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if now == before or now[0] == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select(entity, F.col("_label").alias("component"))
+        before = now
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        root = large.groupBy("u").agg(F.min("v").alias("m"))
+        moved = large.join(root, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        pairs = moved.unionByName(root.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+    roots = pairs.select(F.col("v").alias("u"), "v").distinct()
+    alone = loops.join(pairs.unionByName(roots).select("u"), "u", "left_anti")
+    return pairs.unionByName(roots).unionByName(alone).select(F.col("u").alias("node"), F.col("v").alias("component"))
+
+
+def bipartite_components(edges: DataFrame, entity: str, token: str) -> DataFrame:
+    """(entity, component) where component is the smallest entity id reachable through shared tokens.
+
+    ``edges`` holds (entity, token) pairs; NULLs are ignored. An entity with no
+    shared token is its own component. Entities that share a token are linked to
+    the smallest of them, so a popular token gives as many edges as it has
+    entities, not a pair for every two.
+    """
+    known = edges.where(F.col(entity).isNotNull() & F.col(token).isNotNull())
+    known = known.select(F.col(entity).alias("e"), F.col(token).alias("t")).distinct()
+    first = known.groupBy("t").agg(F.min("e").alias("first"))
+    found = connected_components(known.join(first, "t"), "e", "first")
+    return found.select(F.col("node").alias(entity), "component")
