@@ -39,7 +39,10 @@ class Bits:
 
 
 class FMIndex:
-    """Counts how often patterns occur in a text whose symbols are 0, 1, 2, ..."""
+    """Counts how often patterns occur in a text whose symbols are 0, 1, 2, ...
+
+    The text's last symbol must occur nowhere else in it.
+    """
 
     def __init__(self, text: np.ndarray):
         self.size = len(text)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOWS = 64
-KNOWN_WORDS = 700_000
+KNOWN_WORDS = 250_000
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 # A piece of a document: (index of the document, start, length).

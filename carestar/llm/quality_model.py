@@ -76,7 +76,7 @@ def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) ->
     text scores 0.5.
     """
     chosen = labels.where("good is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    labelled = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "good")
+    labelled = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def indicate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = Indicators()
