@@ -59,11 +59,11 @@ def completed_years(birth, as_of) -> Column:
 
     Compares yyyyMMdd integers, so a 29 February birthday is reached on
     1 March in non-leap years. A birth after ``as_of`` gives a negative value
-    truncated toward zero. NULL in, NULL out.
+    truncated toward zero, but never 0. NULL in, NULL out.
     """
     b, a = date_key(birth), date_key(as_of)
     diff = a - b
-    return F.when(diff >= 0, F.floor(diff / 10000)).otherwise(-F.floor(-diff / 10000)).cast("int")
+    return F.when(diff >= 0, F.floor(diff / 10000)).otherwise(-F.greatest(F.floor(-diff / 10000), F.lit(1))).cast("int")
 
 
 def age_group(age) -> Column:

@@ -68,9 +68,11 @@ def er_to_inpatient_conversion(src: dict[str, DataFrame], hours: int = 24) -> Da
 
     Inpatient admissions are reduced to the earliest and latest per (patient,
     day); an ER visit converts when its own day's latest admission is at or
-    after it, or the next day's earliest is within the window. Valid while the
-    window is at most one day.
+    after it, or the next day's earliest is within the window. A window of more
+    than one day is refused.
     """
+    if not 0 <= hours <= 24:
+        raise ValueError(f"hours must lie between 0 and 24, not {hours}")
     enc = encounters(src).where(F.col("patient_id").isNotNull())
     ip = (enc.where((F.col("encounter_type") == "Inpatient") & F.col("encounter_date").isNotNull())
           .groupBy("patient_id", F.to_date("encounter_date").alias("_day"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carestar.plans import warehouse as W
 from carestar.session import fresh_dir
-from carestar.sources.store import commit_load, latest_load, load_folder, read_tables, write_table
+from carestar.sources.store import commit_load, committed_loads, latest_load, load_folder, read_tables, write_table
 from carestar.sources.tables import load_sources
 
 
@@ -36,7 +36,8 @@ def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
 
     Rows are range-partitioned on (year, month, specialty, date) so a busy
     month is spread over several writers, and sorted by specialty and date in
-    each file. Rewriting the same load (a retry) replaces its own folders.
+    each file. The sort starts with the partition columns: the writer keeps an
+    order that begins with them and would sort by them alone otherwise.
     """
     d = F.make_date(F.floor(F.col("date_key") / 10000).cast("int"),
                     (F.floor(F.col("date_key") / 100) % 100).cast("int"), (F.col("date_key") % 100).cast("int"))
@@ -45,7 +46,7 @@ def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
             .withColumn("admit_month", F.coalesce(F.month(d), F.lit(0)))
             .withColumn(FACT_VERSION, F.lit(load_id))
             .repartitionByRange("admit_year", "admit_month", "specialty_key", "date_key")
-            .sortWithinPartitions("specialty_key", "date_key"))
+            .sortWithinPartitions(*FACT_PARTITIONS, FACT_VERSION, "specialty_key", "date_key"))
     (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*FACT_PARTITIONS, FACT_VERSION).parquet(fact_root(location)))
 
@@ -70,14 +71,21 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
 
+def next_load_id(spark: SparkSession, location: str) -> int:
+    """An id that no earlier attempt used, failed ones included: each begins by making its folder."""
+    tried = [int(name.split("-", 1)[1]) for name in _children(spark, location) if name.startswith("load-")]
+    return max(tried, default=0) + 1
+
+
 def read_fact(spark: SparkSession, location: str, up_to_load: int) -> DataFrame:
-    """The fact as of committed load ``up_to_load``: each month from its newest load.
+    """The fact as of load ``up_to_load``: each month from its newest load, this one or an earlier committed one.
 
     The newest version of each month is found by listing partition folders
     (one listing per year and per month, no Spark job), and only those
     folders are read, so superseded versions cost nothing.
     """
     root = fact_root(location)
+    committed = committed_loads(spark, location)
     paths = []
     for year in _children(spark, root):
         if not year.startswith("admit_year="):
@@ -87,7 +95,7 @@ def read_fact(spark: SparkSession, location: str, up_to_load: int) -> DataFrame:
                 continue
             loads = [int(x.split("=", 1)[1]) for x in _children(spark, f"{root}/{year}/{month}")
                      if x.startswith(f"{FACT_VERSION}=")]
-            loads = [n for n in loads if n <= up_to_load]
+            loads = [n for n in loads if n == up_to_load or n < up_to_load and n in committed]
             if loads:
                 paths.append(f"{root}/{year}/{month}/{FACT_VERSION}={max(loads)}")
     if not paths:
@@ -136,7 +144,7 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     """
     prev = read_star(spark, location)
     last = latest_load(spark, location)
-    load_id = (last["load_id"] + 1) if last else 1
+    load_id = next_load_id(spark, location)
     out = load_folder(location, load_id)
 
     dims = W.build_dimensions(src, prev, as_of, replay_feeds)
@@ -164,7 +172,7 @@ def write_warehouse(spark: SparkSession, star: dict[str, DataFrame], location: s
     concurrently. Readers see the tables only once every one is written.
     """
     last = latest_load(spark, location)
-    load_id = (last["load_id"] + 1) if last else 1
+    load_id = next_load_id(spark, location)
     out = load_folder(location, load_id)
     write_tables({n: df for n, df in star.items() if n in W.STAR_TABLES and n != "fact_encounters"}, out)
     write_fact_months(star["fact_encounters"], location, load_id)

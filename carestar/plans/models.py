@@ -161,27 +161,30 @@ def length_of_stay_forecast(src: dict[str, DataFrame]) -> DataFrame:
                                          F.lit(float(rmse)).alias("holdout_rmse"))
 
 
-def encounter_volume_forecast(src: dict[str, DataFrame], horizon: int = 30, weeks: int = 8) -> DataFrame:
+def encounter_volume_forecast(src: dict[str, DataFrame], horizon: int = 30, half_life: int = 8) -> DataFrame:
     """Daily admissions per department and type for the ``horizon`` days after the data ends.
 
-    A seasonal-naive forecast: each weekday's mean over the last ``weeks``
-    weeks, days without admissions counting zero. Every series is a bounded
-    calendar (``weeks`` x 7 days), so the work per series is fixed.
-    Returns (department_id, encounter_type, forecast_date, expected_admissions).
+    Each weekday's mean over the whole history, where a week counts half as much
+    as one ``half_life`` weeks later and days without admissions count zero. So
+    every department and type that ever had an admission has a forecast, and
+    quiet ones fade. Returns (department_id, encounter_type, forecast_date,
+    expected_admissions).
     """
     enc = encounters(src).where(F.col("encounter_date").isNotNull())
-    last = enc.select(F.max(F.to_date("encounter_date"))).scalar()
-    window_start = F.date_sub(F.lit(last), weeks * 7 - 1)
-    recent = enc.where(F.to_date("encounter_date") >= window_start)
-    daily = recent.groupBy("department_id", "encounter_type", F.dayofweek("encounter_date").alias("dow")) \
-        .agg(F.count("*").alias("_n"))
-    series = recent.select("department_id", "encounter_type").distinct()
+    day = F.to_date("encounter_date")
+    first, last = enc.select(F.min(day), F.max(day)).first()
+    week = F.floor(F.datediff(F.lit(last), day) / 7)
+    weeks = (last - first).days // 7 + 1 if last else 1
+    total = sum(0.5 ** (w / half_life) for w in range(weeks))
+    daily = enc.groupBy("department_id", "encounter_type", F.dayofweek("encounter_date").alias("dow")) \
+        .agg((F.sum(F.pow(F.lit(0.5), week / half_life)) / total).alias("_n"))
     next_days = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon))
-    grid = series.select("department_id", "encounter_type", F.explode(next_days).alias("forecast_date"))
-    return (grid.withColumn("dow", F.dayofweek("forecast_date"))
-            .join(daily, ["department_id", "encounter_type", "dow"], "left")
-            .select("department_id", "encounter_type", "forecast_date",
-                    (F.coalesce("_n", F.lit(0)) / F.lit(weeks)).alias("expected_admissions")))
+    grid = daily.select("department_id", "encounter_type").distinct() \
+        .select("department_id", "encounter_type", F.explode(next_days).alias("forecast_date"))
+    same = [F.col(f"g.{c}").eqNullSafe(F.col(f"d.{c}")) for c in ("department_id", "encounter_type", "dow")]
+    return (grid.withColumn("dow", F.dayofweek("forecast_date")).alias("g").join(daily.alias("d"), same, "left")
+            .select("g.department_id", "g.encounter_type", "g.forecast_date",
+                    F.coalesce("d._n", F.lit(0.0)).alias("expected_admissions")))
 
 
 def _job(report):

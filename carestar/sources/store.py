@@ -40,6 +40,12 @@ def latest_load(spark: SparkSession, location: str) -> dict | None:
     return rows[0].asDict() if rows else None
 
 
+def committed_loads(spark: SparkSession, location: str) -> set[int]:
+    """Ids of all finished loads of a location."""
+    log = f"{location}/_loads"
+    return {r.load_id for r in spark.read.parquet(log).select("load_id").collect()} if path_exists(spark, log) else set()
+
+
 def load_folder(location: str, load_id: int) -> str:
     return f"{location}/load-{load_id:06d}"
 

@@ -8,24 +8,19 @@ prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.sources.schemas import ONE_ROW_PER_KEY, PRIMARY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
+from carestar.sources.store import path_exists
 
 
 class SchemaMismatch(ValueError):
     """A stored file does not carry the declared columns and types."""
 
 
-def table_path(location: str, table: str) -> str:
-    base = location.rstrip("/")
-    local = base.replace("file:", "")
-    if local.startswith("/") and not os.path.exists(f"{local}/{table}.parquet") \
-            and os.path.exists(f"{local}/{table}"):
-        return f"{base}/{table}"
-    return f"{base}/{table}.parquet"
+def table_path(spark: SparkSession, location: str, table: str) -> str:
+    written = f"{location.rstrip('/')}/{table}"
+    return written if path_exists(spark, written) and not path_exists(spark, f"{written}.parquet") else f"{written}.parquet"
 
 
 def read_source(spark: SparkSession, location: str, table: str, strict: bool = False) -> DataFrame:
@@ -35,7 +30,7 @@ def read_source(spark: SparkSession, location: str, table: str, strict: bool = F
     types); otherwise :class:`SchemaMismatch` is raised instead of coercing.
     """
     declared = SOURCE_SCHEMAS[table]
-    path = table_path(location, table)
+    path = table_path(spark, location, table)
     if strict:
         found = spark.read.parquet(path).schema
         want = [(f.name, f.dataType) for f in declared.fields]

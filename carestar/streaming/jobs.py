@@ -28,7 +28,7 @@ from carestar.streaming.changelog import (latest_per_key, latest_per_key_grouped
 
 def source_stream(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
     """A source table read as a stream: a folder of files, or a single extract file."""
-    path = table_path(location, table)
+    path = table_path(spark, location, table)
     local = path.replace("file:", "")
     if os.path.isfile(local):
         path = single_file_glob(path)

@@ -37,3 +37,10 @@ def test_volume_forecast_horizon(spark, tiny):
         per_series.setdefault((r.department_id, r.encounter_type), []).append(r.forecast_date)
     assert per_series and all(len(v) == 30 for v in per_series.values())
     assert all(r.expected_admissions >= 0 for r in rows)
+
+
+def test_volume_forecast_has_every_series_of_the_history(spark, small):
+    src = load_sources(spark, small)
+    series = src["encounters"].where("encounter_date is not null").select("department_id", "encounter_type").distinct()
+    out = M.encounter_volume_forecast(src).select("department_id", "encounter_type").distinct()
+    assert out.count() == series.count() and series.exceptAll(out).count() == 0
