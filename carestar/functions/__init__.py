@@ -63,7 +63,7 @@ def completed_years(birth, as_of) -> Column:
     """
     b, a = date_key(birth), date_key(as_of)
     diff = a - b
-    return F.when(diff >= 0, F.floor(diff / 10000)).otherwise(-F.greatest(F.floor(-diff / 10000), F.lit(1))).cast("int")
+    return F.when(diff >= 0, F.floor(diff / 10000)).when(diff < 0, -F.greatest(F.floor(-diff / 10000), F.lit(1))).cast("int")
 
 
 def age_group(age) -> Column:
