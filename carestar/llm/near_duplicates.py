@@ -18,8 +18,9 @@ CHUNK = 7
 SYMBOLS = CHUNKS * CHUNK
 # Differing symbols, of 84, up to which a pair is checked: at a similarity of 0.8, one pair in 5,000 has more.
 DISTANCE = 31
-NEAREST = 8
 COMPARED = 512
+BLOCK = 2000
+PAIRS_AT_ONCE = 100_000
 _FACTORS = (stream(21, SYMBOLS) | np.uint64(1))[:, None]
 
 
@@ -108,24 +109,22 @@ def buckets(classes: DataFrame) -> DataFrame:
     return rows.repartition("key").sortWithinPartitions("key").mapInArrow(shared, pairs)
 
 
-def candidates(placed: DataFrame, nearest: int) -> DataFrame:
-    """Pairs of bucket members in different components, from (key, doc_id, component, signature).
+def first_candidates(placed: DataFrame, nearest: bool) -> DataFrame:
+    """A few pairs of bucket members in different components, from (key, doc_id, component, signature).
 
-    With ``nearest`` 0 every member is paired with its bucket's first. Otherwise
-    each is paired with so many of those nearest by signature distance, where the
-    distance allows a similarity of 0.8. Members of a large bucket are compared
-    in blocks, ordered by signature so that close ones meet.
+    Every member is paired with its bucket's first, or with the ``nearest`` one
+    by signature among those sorted close to it. They link most of what belongs
+    together, so that few pairs are left for ``all_candidates``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of(batches):
             key, doc, component = (table[c].to_numpy() for c in ("key", "doc_id", "component"))
             starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             if nearest:
-                found = np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(len(key), SYMBOLS)
-                pairs = [p for a, b in zip(starts, [*starts[1:], len(key)], strict=True)
-                         for c in range(a, b, COMPARED)
-                         for p in _nearest(doc[c:min(b, c + COMPARED)], component[c:min(b, c + COMPARED)],
-                                           found[c:min(b, c + COMPARED)], nearest)]
+                found = _symbols(table)
+                pairs = [_nearest(doc[c:min(b, c + COMPARED)], component[c:min(b, c + COMPARED)], found[c:min(b, c + COMPARED)])
+                         for a, b in zip(starts, [*starts[1:], len(key)], strict=True) if (component[a:b] != component[a]).any()
+                         for c in range(a, b, COMPARED)]
                 a, b = np.concatenate([np.zeros((2, 0), dtype=np.int64), *pairs], axis=1)
             else:
                 a, b = np.repeat(doc[starts], np.diff(starts, append=len(key))), doc
@@ -134,20 +133,79 @@ def candidates(placed: DataFrame, nearest: int) -> DataFrame:
             yield pa.record_batch({"a": pa.array(pairs[0]), "b": pa.array(pairs[1])})
 
     columns = placed.select("key", "doc_id", "component", "signature")
-    return (columns.repartition("key").sortWithinPartitions("key", "signature").mapInArrow(run, "a long, b long").distinct())
+    return columns.repartition("key").sortWithinPartitions("key", "signature").mapInArrow(run, "a long, b long").distinct()
 
 
-def _nearest(doc: np.ndarray, component: np.ndarray, found: np.ndarray, nearest: int) -> list[np.ndarray]:
-    if (component == component[0]).all():
-        return []
+def _symbols(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["signature"].to_pylist()), dtype=np.uint8).reshape(len(table), SYMBOLS)
+
+
+def _nearest(doc: np.ndarray, component: np.ndarray, found: np.ndarray) -> np.ndarray:
     distance = np.zeros((len(doc), len(doc)), dtype=np.uint8)
     for symbols in found.T:
         distance += symbols[:, None] != symbols[None, :]
     distance[component[:, None] == component[None, :]] = 255
-    near = np.argpartition(distance, min(nearest, len(doc)) - 1, axis=1)[:, :nearest]
-    rows = np.repeat(np.arange(len(doc)), near.shape[1])
-    close = distance[rows, near.ravel()] <= DISTANCE
-    return [np.stack([doc[rows[close]], doc[near.ravel()[close]]])]
+    near = distance.argmin(axis=1)
+    close = distance[np.arange(len(doc)), near] <= DISTANCE
+    return np.stack([doc[close], doc[near[close]]])
+
+
+def all_candidates(placed: DataFrame) -> DataFrame:
+    """Every pair of bucket members in different components whose signatures are close enough, once.
+
+    A bucket's largest component is its main one. Members outside it (guests)
+    meet all members, in cells of about ``BLOCK`` guests and ``BLOCK`` members,
+    so a large bucket is spread over many tasks. Of the buckets that a pair
+    shares, only the first gives the pair.
+    """
+    sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
+    sizes = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
+                                     F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("guests")).where("guests > 0")
+    rows = placed.join(sizes, "key").select(
+        "key", "doc_id", "component", "signature", (F.col("component") == F.col("main")).alias("is_main"),
+        F.ceil(F.col("guests") / BLOCK).alias("guest_blocks"), F.ceil(F.col("n") / BLOCK).alias("blocks"))
+
+    def own(blocks: str) -> F.Column:
+        return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+    def every(blocks: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    columns = ["key", "doc_id", "component", "signature", "is_main"]
+    guests = rows.where("not is_main").select(*columns, F.lit(True).alias("guest"), own("guest_blocks").alias("x"), every("blocks").alias("y"))
+    members = rows.select(*columns, F.lit(False).alias("guest"), every("guest_blocks").alias("x"), own("blocks").alias("y"))
+    cells = guests.unionByName(members).select(F.xxhash64("key", "x", "y").alias("cell"), *columns, "guest")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs_of(batches):
+            cell, key, doc, component = (table[c].to_numpy() for c in ("cell", "key", "doc_id", "component"))
+            is_main, guest, found = table["is_main"].to_numpy(), table["guest"].to_numpy(), _symbols(table)
+            guests = np.flatnonzero(guest)
+            keys = chunk_keys(found[guests]).view(np.int64)
+            # Members come before guests in each cell.
+            first = np.searchsorted(cell, cell[guests])
+            members = np.add.reduceat(~guest, np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), dtype=np.int64)
+            members = members[np.unique(cell, return_inverse=True)[1][guests]]
+            ends = np.cumsum(members)
+            a = 0
+            while a < len(guests):
+                b = max(a + 1, int(np.searchsorted(ends, ends[a] - members[a] + PAIRS_AT_ONCE, side="right")))
+                g = np.repeat(np.arange(a, b), members[a:b])
+                m = np.arange(len(g)) - np.repeat(ends[a:b] - members[a:b] - (ends[a] - members[a]), members[a:b]) + first[g]
+                # Two guests meet twice.
+                apart = (component[guests[g]] != component[m]) & (is_main[m] | (doc[guests[g]] < doc[m]))
+                g, m = g[apart], m[apart]
+                differ = found[guests[g]] != found[m]
+                close = np.count_nonzero(differ, axis=1) <= DISTANCE
+                g, m, differ = g[close], m[close], differ[close].reshape(-1, CHUNKS, CHUNK)
+                chunk = (np.count_nonzero(differ, axis=2) <= 1).argmax(axis=1)
+                symbol = differ[np.arange(len(g)), chunk].argmax(axis=1)
+                here = keys[g, chunk * CHUNK + symbol] == key[m]
+                one, other = doc[guests[g[here]]], doc[m[here]]
+                yield pa.record_batch({"a": pa.array(np.minimum(one, other)), "b": pa.array(np.maximum(one, other))})
+                a = b
+
+    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(run, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -178,8 +236,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
 
     Signatures are split into chunks, and two of them meet if a chunk differs in
     one symbol at most: always when fewer than twice as many symbols differ as
-    there are chunks. Members of a bucket are first paired with one of them, then,
-    as long as that finds links, with the nearest ones outside their own component.
+    there are chunks. Members of a bucket are first paired with one of them, then with
+    the nearest one outside their own component, and at last with every one that is
+    still outside it and close enough.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).where("doc_id is not null")
@@ -197,18 +256,14 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
     members = shared.select("doc_id").distinct()
     sets = stored(rows.join(members, "doc_id").mapInArrow(grams, "doc_id long, grams binary"), "sets")
     signs = classes.join(members, "doc_id")
-    found = spark.createDataFrame([], "a long, b long")
-    tried, components = found, signs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    nearest = 0
-    while True:
+    found = tried = spark.createDataFrame([], "a long, b long")
+    components = signs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
+    for candidates in (lambda placed: first_candidates(placed, nearest=False),
+                       lambda placed: first_candidates(placed, nearest=True), all_candidates):
         labelled = signs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
-        placed = shared.join(labelled, "doc_id")
-        pairs = stored(candidates(placed, nearest).join(tried, ["a", "b"], "left_anti"), "pairs")
+        pairs = stored(candidates(shared.join(labelled, "doc_id")).join(tried, ["a", "b"], "left_anti"), "pairs")
         links = stored(confirmed(pairs, sets, percent), "links")
-        if links.isEmpty():
-            break
-        nearest = NEAREST
         found, tried = found.unionByName(links), tried.unionByName(pairs)
         components = connected_components(found, "a", "b")
     whole = digests.select("digest", "class_id").join(
