@@ -169,8 +169,36 @@ def ingest_source_tables(spark: SparkSession, location: str, out: str) -> DataFr
     return out_df
 
 
+def check_event_dates(src: dict[str, DataFrame]) -> DataFrame:
+    """(rule, row_id) of source rows whose dates contradict their visit or the patient's birth.
+
+    Rows without the dates a rule compares, or without their encounter or
+    patient, break no rule.
+    """
+    visits = encounters(src).select(
+        "encounter_id", "patient_id", "encounter_date", "discharge_date",
+        F.to_date("encounter_date").alias("admitted"), F.to_date("discharge_date").alias("discharged"))
+    births = W.latest_patients(src).select("patient_id", "date_of_birth")
+    stay = visits.select("encounter_id", "admitted", "discharged")
+
+    def broken(rows: DataFrame, rule: str, row_id: str, condition: str) -> DataFrame:
+        return rows.where(condition).select(F.lit(rule).alias("rule"), F.col(row_id).alias("row_id")).distinct()
+
+    return (broken(visits, "discharge_before_admission", "encounter_id", "discharge_date < encounter_date")
+            .unionByName(broken(visits.join(births, "patient_id"), "admission_before_birth", "encounter_id",
+                                "admitted < date_of_birth"))
+            .unionByName(broken(src["encounter_procedures"].join(stay, "encounter_id"), "procedure_outside_stay",
+                                "encounter_procedure_id", "procedure_date < admitted or procedure_date > discharged"))
+            .unionByName(broken(src["billing"].join(stay, "encounter_id"), "claim_before_admission", "billing_id",
+                                "claim_date < admitted")))
+
+
 # Jobs over a folder of source tables.
 
+def check_event_dates_job(spark: SparkSession, location: str) -> DataFrame:
+    return check_event_dates(load_sources(spark, location))
+
+
 def check_unique_keys_job(spark: SparkSession, location: str) -> DataFrame:
     return check_unique_keys(load_sources(spark, location))
 

@@ -254,6 +254,47 @@ def store_and_read(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def readmission_rate_star_by_patient(star: Star) -> DataFrame:
+    """Readmissions of every specialty, following a patient across renames instead of the version key."""
+    return readmission_counts_star(star, identity="patient_id")
+
+
+def diagnosis_revenue_split(star: Star) -> DataFrame:
+    """Allowed revenue per diagnosis code, each encounter's amount split evenly over its distinct codes.
+
+    An encounter without a code gives its whole amount to the row without a
+    code, so the rows add up to the fact's total.
+    """
+    codes = coded_bridge(star, "bridge_encounter_diagnoses", "dim_diagnosis", "diagnosis_key",
+                         "icd10_code").where("icd10_code is not null").distinct()
+    shares = codes.groupBy("encounter_key").agg(F.count("*").alias("_codes"))
+    amount = F.col("total_allowed_amount").cast("double") / F.coalesce("_codes", F.lit(1))
+    return (star["fact_encounters"].select("encounter_key", "total_allowed_amount")
+            .join(shares, "encounter_key", "left").join(codes, "encounter_key", "left")
+            .groupBy("icd10_code").agg(F.count("*").alias("encounters"), F.sum(amount).alias("allowed_amount")))
+
+
+def encounter_report_table(star: Star) -> DataFrame:
+    """One row per encounter for analysts: dimension attributes, codes and measures, without personal data."""
+    def codes(bridge: str, dim: str, key: str, code: str, out: str) -> DataFrame:
+        rows = coded_bridge(star, bridge, dim, key, code)
+        return rows.groupBy("encounter_key").agg(F.array_sort(F.collect_set(code)).alias(out))
+
+    f = star["fact_encounters"]
+    f = f.join(_attrs(star, "dim_patient", "patient_key", ["patient_id", "gender", "age_group"]), "patient_key", "left")
+    f = f.join(_attrs(star, "dim_provider", "provider_key", ["provider_id", "credential"]), "provider_key", "left")
+    f = f.join(_attrs(star, "dim_department", "department_key", ["department_name"]), "department_key", "left")
+    f = with_type(with_specialty(f, star), star)
+    f = f.join(codes("bridge_encounter_diagnoses", "dim_diagnosis", "diagnosis_key", "icd10_code", "_dx"), "encounter_key", "left")
+    f = f.join(codes("bridge_encounter_procedures", "dim_procedure", "procedure_key", "cpt_code", "_px"), "encounter_key", "left")
+    none = F.array().cast("array<string>")
+    return f.select(
+        "encounter_id", key_to_date("date_key").alias("admission_date"), key_to_date("discharge_date_key").alias("discharge_date"),
+        "patient_id", "gender", "age_group", "provider_id", "credential", "specialty_name", "department_name",
+        "encounter_type_code", F.coalesce("_dx", none).alias("diagnosis_codes"), F.coalesce("_px", none).alias("procedure_codes"),
+        "length_of_stay_days", "total_allowed_amount")
+
+
 # Jobs over a folder of source tables: load the star once, then report.
 
 def _on_star(report):
@@ -277,6 +318,13 @@ encounter_complexity_job = _on_star(encounter_complexity)
 diagnosis_utilization_job = _on_star(diagnosis_utilization)
 procedure_utilization_job = _on_star(procedure_utilization)
 calendar_activity_job = _on_star(calendar_activity)
+readmission_rate_star_by_patient_job = _on_star(readmission_rate_star_by_patient)
+diagnosis_revenue_split_job = _on_star(diagnosis_revenue_split)
+
+
+def encounter_report_table_job(spark: SparkSession, location: str) -> DataFrame:
+    """Store the encounter report table and return it read back."""
+    return store_and_read(encounter_report_table(star_for(spark, location)), fresh_dir(spark, "encounter_report"))
 
 
 def monthly_summary_job(spark: SparkSession, location: str) -> DataFrame:

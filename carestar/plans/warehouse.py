@@ -156,18 +156,35 @@ def build_dim_provider(src: dict[str, DataFrame], as_of: dt.date = REGISTRY_AS_O
     return _with_version_keys(v, "provider_id", "provider_key", PROVIDER_DIM_COLS)
 
 
+def replay_provider_versions(providers: DataFrame, feed: DataFrame) -> DataFrame:
+    """Provider versions (without surrogate keys) from a provider table and change-feed rows."""
+    return replay_history(_provider_states(providers, False), _provider_states(feed, True),
+                          "provider_id", PROVIDER_TRACKED, PROVIDER_TRACKED, REGISTRY_AS_OF)
+
+
 def build_provider_history(src: dict[str, DataFrame]) -> DataFrame:
     """Provider versions replayed from the provider table and its change feed.
 
     Only the display name and credential are tracked; specialty and department
     moves alone open no version.
     """
-    v = replay_history(_provider_states(src["providers"], False),
-                       _provider_states(src["provider_updates"], True),
-                       "provider_id", PROVIDER_TRACKED, PROVIDER_TRACKED, REGISTRY_AS_OF)
+    v = replay_provider_versions(src["providers"], src["provider_updates"])
     return _with_version_keys(v, "provider_id", "provider_key", PROVIDER_DIM_COLS)
 
 
+def replace_versions(dim: DataFrame, versions: DataFrame, key: str, key_col: str) -> DataFrame:
+    """``dim`` with all versions of the keys in ``versions`` replaced by these.
+
+    A version that starts on the same day as before keeps its surrogate key;
+    the others get keys above the largest one in use.
+    """
+    old = dim.where(F.col(key_col) != 0)
+    identity = [key, "effective_start_date"]
+    keys = assign_keys(versions, old, identity, key_col)
+    kept = old.join(versions.select(key).distinct(), key, "left_anti")
+    return kept.select(dim.columns).unionByName(versions.join(keys, identity).select(dim.columns))
+
+
 def merge_patient_snapshot(dim: DataFrame, snapshot: DataFrame, as_of: dt.date) -> DataFrame:
     """Type 2 merge of a patient snapshot into an existing patient dimension."""
     return scd2_merge(dim, snapshot, "patient_id", PATIENT_COLS, PATIENT_TRACKED, as_of,
@@ -220,6 +237,10 @@ def with_unknown(dim: DataFrame, key_col: str) -> DataFrame:
 
 # Fact and bridges
 
+FACT_KEYS = {"dim_patient": "patient_key", "dim_provider": "provider_key", "dim_specialty": "specialty_key",
+             "dim_department": "department_key", "dim_encounter_type": "encounter_type_key"}
+
+
 def encounter_measures(src: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per encounter id: distinct diagnosis and procedure counts and billed totals.
 
@@ -235,31 +256,40 @@ def encounter_measures(src: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame,
     return dx, px, bill
 
 
+def with_dimension_keys(e: DataFrame, src: dict[str, DataFrame], dims: dict[str, DataFrame]) -> DataFrame:
+    """Encounters with the surrogate keys that the given dimensions hold for them, 0 where a lookup fails.
+
+    Patient and provider keys are the versions valid at the admission date;
+    specialty comes from the provider's latest state. Only dimensions in
+    ``dims`` are looked up.
+    """
+    for dim, key, natural in [("dim_patient", "patient_key", "patient_id"), ("dim_provider", "provider_key", "provider_id")]:
+        if dim in dims:
+            e = point_in_time(e, dims[dim].where(F.col(key) != 0), natural, "encounter_date", [key])
+            e = e.withColumn(key, F.coalesce(key, F.lit(0)).cast("bigint"))
+    if "dim_specialty" in dims:
+        spec = latest_providers(src).select("provider_id", F.col("specialty_id").alias("_spec_id"))
+        e = lookup_keys(e.join(spec, "provider_id", "left"), dims["dim_specialty"], "_spec_id", "specialty_id", "specialty_key")
+    if "dim_department" in dims:
+        e = lookup_keys(e, dims["dim_department"], "department_id", "department_id", "department_key")
+    if "dim_encounter_type" in dims:
+        e = lookup_keys(e, dims["dim_encounter_type"], "encounter_type", "encounter_type_code", "encounter_type_key")
+    return e
+
+
 def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], on_missing: str = "unknown") -> DataFrame:
     """The encounter fact keyed by ``encounter_id`` (surrogate ``encounter_key`` not yet added).
 
-    Patient and provider keys are the versions valid at the admission date;
-    specialty comes from the provider's latest state. With ``on_missing``
-    "unknown" any failed lookup gives key 0; with "drop" an encounter whose
+    Keys are those of :func:`with_dimension_keys`. With ``on_missing`` "unknown" any failed lookup gives key 0; with "drop" an encounter whose
     patient, provider, specialty, department or type cannot be resolved is
     left out, as a chain of inner joins would do.
     """
     enc = encounters(src)
     e = enc.select("encounter_id", "patient_id", "provider_id", "encounter_type", "encounter_date",
                    "discharge_date", "department_id")
-    e = point_in_time(e, dims["dim_patient"].where(F.col("patient_key") != 0), "patient_id",
-                      "encounter_date", ["patient_key"])
-    e = point_in_time(e, dims["dim_provider"].where(F.col("provider_key") != 0), "provider_id",
-                      "encounter_date", ["provider_key"])
-    spec = latest_providers(src).select("provider_id", F.col("specialty_id").alias("_spec_id"))
-    e = e.join(spec, "provider_id", "left")
-    e = lookup_keys(e, dims["dim_specialty"], "_spec_id", "specialty_id", "specialty_key")
-    e = lookup_keys(e, dims["dim_department"], "department_id", "department_id", "department_key")
-    e = lookup_keys(e, dims["dim_encounter_type"], "encounter_type", "encounter_type_code", "encounter_type_key")
+    e = with_dimension_keys(e, src, dims)
     if on_missing == "drop":
-        e = e.where(F.col("patient_key").isNotNull() & F.col("provider_key").isNotNull()
-                    & (F.col("specialty_key") != 0) & (F.col("department_key") != 0)
-                    & (F.col("encounter_type_key") != 0))
+        e = e.where(" and ".join(f"{key} <> 0" for key in FACT_KEYS.values()))
     dx, px, bill = encounter_measures(src)
     e = e.join(dx, "encounter_id", "left").join(px, "encounter_id", "left").join(bill, "encounter_id", "left")
     zero = F.lit(0).cast("decimal(12,2)")
@@ -267,9 +297,7 @@ def fact_rows(src: dict[str, DataFrame], dims: dict[str, DataFrame], on_missing:
         "encounter_id",
         date_key("encounter_date").alias("date_key"),
         date_key("discharge_date").alias("discharge_date_key"),
-        F.coalesce("patient_key", F.lit(0)).cast("bigint").alias("patient_key"),
-        F.coalesce("provider_key", F.lit(0)).cast("bigint").alias("provider_key"),
-        "specialty_key", "department_key", "encounter_type_key",
+        *FACT_KEYS.values(),
         F.coalesce("diagnosis_count", F.lit(0)).cast("int").alias("diagnosis_count"),
         F.coalesce("procedure_count", F.lit(0)).cast("int").alias("procedure_count"),
         F.coalesce(F.col("_allowed").cast("decimal(12,2)"), zero).alias("total_allowed_amount"),

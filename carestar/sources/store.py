@@ -51,14 +51,15 @@ def load_folder(location: str, load_id: int) -> str:
 
 
 def commit_load(spark: SparkSession, location: str, load_id: int, as_of: dt.date,
-                note: str = "", fact_max_key: int | None = None) -> None:
+                note: str = "", fact_max_key: int | None = None, folder: str | None = None) -> None:
     """Record a finished load; only then do readers see it.
 
     ``fact_max_key`` keeps the largest surrogate key of the fact, so a later
-    refresh numbers new encounters without scanning the whole fact.
+    refresh numbers new encounters without scanning the whole fact. ``folder``
+    names an earlier load's folder when this one wrote only fact months.
     """
     row = spark.createDataFrame(
-        [(load_id, load_folder(location, load_id), as_of, dt.datetime.now(), note, fact_max_key)],
+        [(load_id, folder or load_folder(location, load_id), as_of, dt.datetime.now(), note, fact_max_key)],
         "load_id int, folder string, as_of date, finished_at timestamp_ntz, note string, fact_max_key bigint")
     row.coalesce(1).write.mode("append").parquet(f"{location}/_loads")
 

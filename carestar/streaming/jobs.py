@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from carestar.operators.bands import returns_per_stay
 from carestar.operators.keys import assign_keys
 from carestar.plans import warehouse as W
-from carestar.plans.common import provider_specialty
+from carestar.plans.common import encounters, provider_specialty
 from carestar.session import fresh_dir
 from carestar.sources.schemas import SOURCE_SCHEMAS
 from carestar.sources.tables import load_sources, table_path
@@ -62,29 +62,31 @@ def encounter_counts_result(spark: SparkSession, out: str) -> DataFrame:
         "admit_date", "encounter_type", "encounters")
 
 
-# Revenue by claim month: stream-static join, Spark state for the sums.
+# Revenue by claim month: sums per encounter in Spark's state, joined with their specialty when read.
 
 def stream_revenue_by_claim_month(spark: SparkSession, stream: DataFrame, src: dict[str, DataFrame],
                                   out: str, checkpoint: str) -> DataFrame:
     """Allowed amount per claim month and specialty, from billing read as a stream.
 
-    Each claim joins its encounter and the provider's latest specialty (static
-    tables); claims are deduplicated in state by billing id, so a copy in a
-    later batch adds nothing.
+    The stream keeps one sum per encounter and claim month; claims are
+    deduplicated in state by billing id, so a copy in a later batch adds
+    nothing. Encounters and the providers' latest specialties join these sums
+    when the result is read, so a claim that comes before its encounter counts
+    as soon as the encounter is there.
     """
-    enc = src["encounters"].dropDuplicates(["encounter_id"]).select("encounter_id", "provider_id")
-    spec = provider_specialty(src).select("provider_id", "specialty_name")
-    rev = (stream.dropDuplicates(["billing_id"])
-           .join(enc, "encounter_id").join(spec, "provider_id")
-           .groupBy(F.date_format("claim_date", "yyyy-MM").alias("claim_month"), "specialty_name")
-           .agg(F.sum("allowed_amount").alias("total_allowed_amount")))
-    q = (rev.writeStream.outputMode("update")
+    sums = (stream.dropDuplicates(["billing_id"])
+            .groupBy("encounter_id", F.date_format("claim_date", "yyyy-MM").alias("claim_month"))
+            .agg(F.sum("allowed_amount").alias("allowed")))
+    q = (sums.writeStream.outputMode("update")
          .foreachBatch(lambda df, bid: write_batch(df, out, bid))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    stored = read_batches(spark, out)
-    return latest_per_key_grouped(stored, ["claim_month", "specialty_name"]).select(
-        "claim_month", "specialty_name", "total_allowed_amount")
+    newest = (read_batches(spark, out).groupBy("encounter_id", "claim_month")
+              .agg(F.max_by("allowed", "batch_id").alias("allowed")))
+    enc = encounters(src).select("encounter_id", "provider_id")
+    spec = provider_specialty(src).select("provider_id", "specialty_name")
+    return (newest.join(enc, "encounter_id").join(spec, "provider_id").groupBy("claim_month", "specialty_name")
+            .agg(F.sum("allowed").cast("decimal(22,2)").alias("total_allowed_amount")))
 
 
 # Keyed recompute: store raw rows per batch, recompute only the touched keys.
