@@ -114,7 +114,7 @@ def first_candidates(placed: DataFrame, nearest: bool) -> DataFrame:
 
     Every member is paired with its bucket's first, or with the ``nearest`` one
     by signature among those sorted close to it. They link most of what belongs
-    together, so that few pairs are left for ``all_candidates``.
+    together, so that few members are left for ``close_members``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in runs_of(batches):
@@ -150,13 +150,14 @@ def _nearest(doc: np.ndarray, component: np.ndarray, found: np.ndarray) -> np.nd
     return np.stack([doc[close], doc[near[close]]])
 
 
-def all_candidates(placed: DataFrame) -> DataFrame:
-    """Every pair of bucket members in different components whose signatures are close enough, once.
+def close_members(placed: DataFrame) -> DataFrame:
+    """(cell, doc_id, component, guest): bucket members with a partner in another component whose signature is close enough.
 
     A bucket's largest component is its main one. Members outside it (guests)
     meet all members, in cells of about ``BLOCK`` guests and ``BLOCK`` members,
     so a large bucket is spread over many tasks. Of the buckets that a pair
-    shares, only the first gives the pair.
+    shares, only the first counts. No pairs are listed, so there are never more
+    rows than members.
     """
     sizes = placed.groupBy("key", "component").agg(F.count("*").alias("n"))
     sizes = sizes.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
@@ -187,6 +188,7 @@ def all_candidates(placed: DataFrame) -> DataFrame:
             members = np.add.reduceat(~guest, np.flatnonzero(np.append(True, cell[1:] != cell[:-1])), dtype=np.int64)
             members = members[np.unique(cell, return_inverse=True)[1][guests]]
             ends = np.cumsum(members)
+            close_here = np.zeros(len(table), dtype=bool)
             a = 0
             while a < len(guests):
                 b = max(a + 1, int(np.searchsorted(ends, ends[a] - members[a] + PAIRS_AT_ONCE, side="right")))
@@ -201,11 +203,47 @@ def all_candidates(placed: DataFrame) -> DataFrame:
                 chunk = (np.count_nonzero(differ, axis=2) <= 1).argmax(axis=1)
                 symbol = differ[np.arange(len(g)), chunk].argmax(axis=1)
                 here = keys[g, chunk * CHUNK + symbol] == key[m]
-                one, other = doc[guests[g[here]]], doc[m[here]]
-                yield pa.record_batch({"a": pa.array(np.minimum(one, other)), "b": pa.array(np.maximum(one, other))})
+                close_here[guests[g[here]]] = close_here[m[here]] = True
                 a = b
+            yield from table.select(["cell", "doc_id", "component", "guest"]).filter(pa.array(close_here)).to_batches()
 
-    return cells.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(run, "a long, b long")
+    return (cells.repartition("cell").sortWithinPartitions("cell", "guest")
+            .mapInArrow(run, "cell long, doc_id long, component long, guest boolean"))
+
+
+def links_in_cells(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the guests and the members of each cell, by their full sets.
+
+    Of the links from a guest to the documents of one component, the first is
+    given: the others would join nothing more.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in runs_of(batches):
+            cell, doc, component, guest = (table[c].to_numpy() for c in ("cell", "doc_id", "component", "guest"))
+            starts = np.flatnonzero(np.append(True, cell[1:] != cell[:-1]))
+            grams = table["grams"].to_pylist()
+            found = [(doc[a + g], doc[a + m]) for a, b in zip(starts, [*starts[1:], len(cell)], strict=True)
+                     for g, m in _links(grams[a:b], component[a:b], int(np.count_nonzero(~guest[a:b])), percent)]
+            yield pa.record_batch({"a": pa.array([min(f) for f in found], pa.int64()), "b": pa.array([max(f) for f in found], pa.int64())})
+
+    rows = members.join(sets, "doc_id").select("cell", "doc_id", "component", "guest", "grams")
+    return rows.repartition("cell").sortWithinPartitions("cell", "guest").mapInArrow(run, "a long, b long").distinct()
+
+
+def _links(grams: list[bytes], component: np.ndarray, members: int, percent: int) -> Iterator[tuple[int, int]]:
+    """(guest, member) of one cell, whose first rows are the members."""
+    sizes = np.array([len(g) // 4 for g in grams])
+    names, codes = np.unique(np.frombuffer(b"".join(grams), dtype=np.uint32), return_inverse=True)
+    begins = np.cumsum(sizes) - sizes
+    known = np.zeros(len(names), dtype=bool)
+    for g in range(members, len(grams)):
+        own = codes[begins[g]:begins[g] + sizes[g]]
+        known[own] = True
+        both = np.add.reduceat(known[codes[:begins[members]]], begins[:members], dtype=np.int64)
+        known[own] = False
+        near = np.flatnonzero((100 * both >= percent * (sizes[g] + sizes[:members] - both)) & (component[:members] != component[g]))
+        for m in near[np.unique(component[near], return_index=True)[1]]:
+            yield g, int(m)
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -258,14 +296,19 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
     signs = classes.join(members, "doc_id")
     found = tried = spark.createDataFrame([], "a long, b long")
     components = signs.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component"))
-    for candidates in (lambda placed: first_candidates(placed, nearest=False),
-                       lambda placed: first_candidates(placed, nearest=True), all_candidates):
+
+    def placed() -> DataFrame:
         labelled = signs.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
             "doc_id", "signature", F.coalesce("component", "doc_id").alias("component"))
-        pairs = stored(candidates(shared.join(labelled, "doc_id")).join(tried, ["a", "b"], "left_anti"), "pairs")
+        return shared.join(labelled, "doc_id")
+
+    for nearest in (False, True):
+        pairs = stored(first_candidates(placed(), nearest).join(tried, ["a", "b"], "left_anti"), "pairs")
         links = stored(confirmed(pairs, sets, percent), "links")
         found, tried = found.unionByName(links), tried.unionByName(pairs)
         components = connected_components(found, "a", "b")
+    links = stored(links_in_cells(close_members(placed()), sets, percent), "links")
+    components = connected_components(found.unionByName(links), "a", "b")
     whole = digests.select("digest", "class_id").join(
         components.select(F.col("node").alias("class_id"), "component"), "class_id", "left")
     return signed.join(whole, "digest", "left").select(
