@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOWS = 64
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 150_000
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 # A piece of a document: (index of the document, start, length).
@@ -89,6 +89,10 @@ def _pour(pieces: list[Piece], window: list[Piece], room: int) -> list[Piece]:
 class CachedTokenizer:
     """Token ids of texts, with each word encoded once as long as it is remembered.
 
+    When ``KNOWN_WORDS`` are known, they become the older ones, and those that
+    come up again move back; the rest is forgotten at the next turn. So common
+    words stay, however many rare ones pass.
+
     Only for tokenizers that drop white space, so that words are independent.
     """
 
@@ -99,13 +103,21 @@ class CachedTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         words = (text or "").encode().split()
-        if new := list(set(words).difference(self._known)):
-            if len(self._known) + len(new) > KNOWN_WORDS:
-                self._known, new = {}, list(set(words))
+        own = set(words)
+        if missing := own.difference(self._known):
+            if len(self._known) + len(missing) > KNOWN_WORDS:
+                self._known, self._older, missing = {}, self._known, own
+            new = []
+            for word in missing:
+                if (ids := self._older.get(word)) is None:
+                    new.append(word)
+                else:
+                    self._known[word] = ids
             for word, e in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
                 self._known[word] = np.array(e.ids, dtype="<u4").tobytes()
         return b"".join(map(self._known.__getitem__, words))
