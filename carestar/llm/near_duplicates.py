@@ -316,10 +316,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, doc_
 
 
 def keep_one(documents: DataFrame, size: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without near-duplicates of a smaller id, with their columns as they came.
+    """One document of each group of near-duplicates, that of the smallest id, with its columns as they came.
 
-    Rows with a null id are kept, as nothing tells them apart.
+    Rows are numbered first, so ids may be null or repeated: of rows with equal
+    texts one is left, whatever their ids. A null id counts as the largest.
+    Texts without words are all kept.
     """
-    groups = near_duplicates(documents, size, percent, doc_id, text)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(doc_id)).distinct()
-    return documents.join(dropped, doc_id, "left_anti").select(documents.columns)
+    rows = stored(documents.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("document")), "numbered")
+    groups = near_duplicates(rows.select("number", F.col("document")[text].alias("text")), size, percent, "number")
+    ids = rows.select(F.col("number").alias("doc_id"), F.col("document")[doc_id].alias("id"))
+    first = groups.join(ids, "doc_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "doc_id")).alias("first"))
+    return rows.join(first.select(F.col("first.doc_id").alias("number")), "number", "left_semi").select("document.*")

@@ -73,6 +73,15 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_one_row_is_kept_of_repeated_rows(spark):
+    a, b, c = prose(80), prose(80), prose(80)
+    rows = spark.createDataFrame([(7, a), (7, a), (3, a), (None, b), (None, b), (5, c), (5, a), (8, ""), (8, "")], "doc_id long, text string")
+    kept = near_duplicates.keep_one(rows.repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (None, b), (5, c), (8, ""), (8, "")])
+    left = repeated_passages.remove_repeats(kept).select("kept.text").collect()
+    assert sorted(r.text for r in left) == sorted([a, b, c, "", ""])
+
+
 def test_repeated_windows_are_removed_everywhere(docs):
     words = [(t or "").encode().split() for t in TEXTS]
     seen = Counter(tuple(w[i:i + 35]) for w in words for i in range(len(w) - 34))
