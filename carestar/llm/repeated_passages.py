@@ -71,22 +71,25 @@ def cut(rows: DataFrame, window: int) -> DataFrame:
 
 
 def with_shared_anchor(found: DataFrame) -> DataFrame:
-    """The passages whose anchor occurs more than once; ``copies`` marks one of those with equal words, by their number."""
+    """The passages whose anchor occurs more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for table in runs_of(batches):
-            anchor, content = table["anchor"].to_numpy(), table["content"].to_numpy()
+            anchor = table["anchor"].to_numpy()
             same = anchor[1:] == anchor[:-1]
             shared = np.append(same, False) | np.append(False, same)
             if before == anchor[0]:
                 shared[anchor == before] = True
             before = anchor[-1]
-            first = np.flatnonzero(np.append(True, (content[1:] != content[:-1]) | ~same))
-            copies = np.zeros(len(anchor), dtype=np.int32)
-            copies[first] = np.diff(first, append=len(anchor))
-            yield from table.append_column("copies", pa.array(copies)).filter(pa.array(shared)).to_batches()
+            yield from table.filter(pa.array(shared)).to_batches()
 
-    return found.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(run, f"{PASSAGES}, copies int")
+    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, PASSAGES)
+
+
+def samples_of(found: DataFrame) -> DataFrame:
+    """One passage of each anchor and content, and in ``copies`` how many there are."""
+    return found.groupBy("anchor", "content").agg(
+        F.count("*").cast("int").alias("copies"), F.min(F.struct("row", "start", "n_words")).alias("at")).select("anchor", "content", "copies", "at.*")
 
 
 def search(samples: DataFrame, window: int) -> DataFrame:
@@ -176,8 +179,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     whole = documents.select(F.struct("*").alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = whole.withColumn("row", F.xxhash64("document"))
     found = stored(with_shared_anchor(cut(rows.select("row", "text"), window)), "passages")
-    chosen = found.where("copies > 0").drop_duplicates(["anchor", "content"])
-    repeats = search(_sample_words(rows.select("row", "text"), chosen), window)
+    repeats = search(_sample_words(rows.select("row", "text"), samples_of(found)), window)
     ranges = found.join(repeats, ["anchor", "content"]).groupBy("row").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("ranges"))
     left = F.pandas_udf(_without, "text string, n_words long, n_removed long")

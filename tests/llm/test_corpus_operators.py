@@ -92,6 +92,13 @@ def test_repeated_windows_are_removed_everywhere(docs):
         assert (r.n_words, r.n_removed) == (len(own), len(gone))
 
 
+def test_copies_of_a_very_common_anchor_are_counted_together(spark):
+    # 24,001 passages with one anchor: contents 0 to 12,000, all but the last of them twice.
+    rows = spark.range(24_001).selectExpr("5L as anchor", "id div 2 as content", "id as row", "0 as start", "40 as n_words")
+    samples = repeated_passages.samples_of(repeated_passages.with_shared_anchor(rows))
+    assert {r.copies: r["count"] for r in samples.groupBy("copies").count().collect()} == {2: 12_000, 1: 1}
+
+
 def test_index_counts_windows():
     text = np.append(np.random.default_rng(2).integers(0, 3, 500), 3)
     ends = np.arange(6, 501)
