@@ -3,7 +3,8 @@
 Documents are cut into overlapping passages at anchors: in every window of
 words, the n-gram with the smallest hash. Equal windows have equal anchors, so
 all their passages meet in the same shard. Each shard is indexed, and its
-passages are searched backwards in that index, window by window.
+passages are searched backwards in that index, window by window. Where one anchor
+has too many different passages for a shard, their windows meet by their own hashes.
 """
 
 from __future__ import annotations
@@ -24,18 +25,26 @@ from carestar.llm.text import WordHasher, mix, stored
 GRAM = 8
 PLACE = np.uint64((1 << 24) - 1)
 SHARD_WORDS = 400_000
+# Words of different passages up to which an anchor is searched in a shard.
+ANCHOR_WORDS = 100_000
 PASSAGES = "anchor long, content long, row long, start int, n_words int"
 
 
+def hashed(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every run of ``size`` words."""
+    grams = words[:len(words) - size + 1].copy()
+    for i in range(1, size):
+        grams = mix(grams + words[i:len(words) - size + 1 + i])
+    return grams
+
+
 def passages(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Anchors, first words and lengths of the passages of one text: runs of windows with the same anchor.
 
     A text that repeats itself has the same n-gram in several places, and so several passages with one anchor.
     """
     gram = min(GRAM, window)
-    grams = words[:len(words) - gram + 1].copy()
-    for i in range(1, gram):
-        grams = mix(grams + words[i:len(words) - gram + 1 + i])
+    grams = hashed(words, gram)
     # Of equal n-grams the first counts: the low bits hold the position.
     place = np.arange(len(grams), dtype=np.uint64) & PLACE
     lowest, covered, span = (grams & ~PLACE) | place, 1, window - gram + 1
@@ -72,18 +81,7 @@ def cut(rows: DataFrame, window: int) -> DataFrame:
 
 def with_shared_anchor(found: DataFrame) -> DataFrame:
     """The passages whose anchor occurs more than once."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
-        for table in runs_of(batches):
-            anchor = table["anchor"].to_numpy()
-            same = anchor[1:] == anchor[:-1]
-            shared = np.append(same, False) | np.append(False, same)
-            if before == anchor[0]:
-                shared[anchor == before] = True
-            before = anchor[-1]
-            yield from table.filter(pa.array(shared)).to_batches()
-
-    return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, PASSAGES)
+    return found.join(found.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
 
 
 def samples_of(found: DataFrame) -> DataFrame:
@@ -111,6 +109,33 @@ def search(samples: DataFrame, window: int) -> DataFrame:
             .mapInArrow(run, "anchor long, content long, first int, last int"))
 
 
+def search_windows(samples: DataFrame, window: int) -> DataFrame:
+    """What ``search`` returns, found by counting window hashes: no task needs all passages of an anchor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            parts = batch.column(3).to_pylist()
+            lengths = np.array([len(p) // 8 for p in parts])
+            owner, place = _windows(lengths, window)
+            hashes = hashed(np.frombuffer(b"".join(parts), dtype=np.uint64), window)[(np.cumsum(lengths) - lengths)[owner] + place]
+            yield pa.record_batch({**{c: batch.column(i).take(pa.array(owner)) for i, c in enumerate(("anchor", "content", "copies"))},
+                                   "first": pa.array(place, pa.int32()), "hash": pa.array(hashes.view(np.int64))})
+
+    windows = stored(samples.select("anchor", "content", "copies", "words").mapInArrow(
+        run, "anchor long, content long, copies int, first int, hash long"), "windows")
+    repeated = windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1")
+    return windows.where("copies = 1").join(repeated, ["anchor", "hash"]).select(
+        "anchor", "content", "first", (F.col("first") + window).alias("last"))
+
+
+def _windows(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Passage and first word of every window of passages of the given lengths."""
+    windows = lengths - window + 1
+    owner = np.repeat(np.arange(len(lengths)), windows)
+    return owner, np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+
+
 def _search(shard: pa.Table, window: int) -> pa.RecordBatch:
     parts = [np.frombuffer(w, dtype=np.uint64) for w in shard["words"].to_pylist()]
     lengths = np.array([len(p) for p in parts])
@@ -118,9 +143,7 @@ def _search(shard: pa.Table, window: int) -> pa.RecordBatch:
     # Each passage ends with a separator of its own, below all words.
     text = np.insert(symbols + len(parts), np.cumsum(lengths), np.arange(len(parts)))
     begins = np.cumsum(np.append(0, lengths[:-1] + 1))
-    windows = lengths - window + 1
-    owner = np.repeat(np.arange(len(parts)), windows)
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+    owner, place = _windows(lengths, window)
     repeated = shard["copies"].to_numpy()[owner] > 1
     unsure = np.flatnonzero(~repeated)
     repeated[unsure] = FMIndex(text).repeated(text, begins[owner[unsure]] + place[unsure] + window, window)
@@ -178,8 +201,15 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     # Rows are told apart by their contents, so ids may be null or repeated; equal rows lose the same words.
     whole = documents.select(F.struct("*").alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = whole.withColumn("row", F.xxhash64("document"))
-    found = stored(with_shared_anchor(cut(rows.select("row", "text"), window)), "passages")
-    repeats = search(_sample_words(rows.select("row", "text"), samples_of(found)), window)
+    texts = rows.select("row", "text")
+    found = stored(with_shared_anchor(stored(cut(texts, window), "passages")), "shared")
+    samples = samples_of(found)
+    crowded = stored(samples.groupBy("anchor").agg(F.sum("n_words").alias("size")).where(F.col("size") > ANCHOR_WORDS).select("anchor"), "crowded")
+    repeats = search(_sample_words(texts, samples.join(crowded, "anchor", "left_anti")), window)
+    if not crowded.isEmpty():
+        many = samples.join(crowded, "anchor", "left_semi")
+        copied = many.where("copies > 1").select("anchor", "content", F.lit(0).alias("first"), F.col("n_words").alias("last"))
+        repeats = repeats.unionByName(search_windows(_sample_words(texts, many), window)).unionByName(copied)
     ranges = found.join(repeats, ["anchor", "content"]).groupBy("row").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("ranges"))
     left = F.pandas_udf(_without, "text string, n_words long, n_removed long")

@@ -99,6 +99,24 @@ def test_copies_of_a_very_common_anchor_are_counted_together(spark):
     assert {r.copies: r["count"] for r in samples.groupBy("copies").count().collect()} == {2: 12_000, 1: 1}
 
 
+def test_a_notice_in_many_documents_is_not_indexed_in_one_task(spark, monkeypatch):
+    notice = prose(40)
+    own = [" ".join(f"{w}{i}" for w in prose(45).split()) for i in range(120)]
+    texts = [f"{a} {notice} {b}" for a, b in zip(own[::2], own[1::2])]
+    rows = spark.createDataFrame(list(enumerate([*texts, texts[0]])), "doc_id long, text string")
+    monkeypatch.setattr(repeated_passages, "ANCHOR_WORDS", 1000)
+    search, largest = repeated_passages.search, []
+
+    def watched(samples, window):
+        largest.append(samples.groupBy("anchor").agg(F.sum(F.octet_length("words") / 8).alias("n")).agg(F.max("n")).first()[0])
+        return search(samples, window)
+
+    monkeypatch.setattr(repeated_passages, "search", watched)
+    got = {r.doc_id: r.text for r in repeated_passages.remove_repeats(rows).select("document.doc_id", "kept.text").collect()}
+    assert got == {i: "" if i in (0, 60) else t.replace(f"{notice} ", "") for i, t in enumerate([*texts, texts[0]])}
+    assert max(n or 0 for n in largest) <= 1000
+
+
 def test_index_counts_windows():
     text = np.append(np.random.default_rng(2).integers(0, 3, 500), 3)
     ends = np.arange(6, 501)
