@@ -2,13 +2,15 @@
 
 A key or password is novel: a compressor that has seen the text around it and
 common identifiers still needs almost as many bytes as the string is long. An
-identifier, a path or a repeated placeholder costs next to nothing.
+identifier or a path costs next to nothing. Other occurrences of the string itself
+don't count as known, and each of them is a secret too.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 import zstandard
@@ -28,6 +30,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 # Strings that may be keys: 20 characters or more, with letters and digits.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 MIXED = re.compile(r"[0-9][^0-9]*[A-Za-z]|[A-Za-z][^A-Za-z]*[0-9]")
+RUN = re.compile(r"[A-Za-z0-9]+")
+# A name before the value, as in key=value; padding at the end is no such sign.
+NAME = re.compile(r".*=(?=[^=])")
 # Words that make their surroundings sensitive.
 SENSITIVE = re.compile(r"key|secret|token|passw|credential|auth|bearer|private|signature|session|certificate", re.I | re.A)
 CONTEXT = 80
@@ -58,20 +63,54 @@ def novelty(candidate: str, before: str, after: str) -> float:
     return (len(compress(candidate.encode())) - len(compress(b""))) / len(candidate.encode())
 
 
+def surroundings(text: str, start: int, end: int) -> tuple[str, str]:
+    """What stands before and after a string, with its other occurrences blanked."""
+    value = NAME.sub("", text[start:end])
+    blank = " " * len(value)
+    # Wide enough to see an occurrence whole that reaches over the edge.
+    before = text[max(0, start - SURROUNDINGS - len(value)):start].replace(value, blank)
+    after = text[end:end + SURROUNDINGS + len(value)].replace(value, blank)
+    return before[-SURROUNDINGS:], after[:SURROUNDINGS]
+
+
+def occurrences(text: str, values: Iterable[str]) -> Iterator[tuple[int, int]]:
+    """Places of all given strings, in one pass: each is looked up by its longest run of letters and digits."""
+    by_run = defaultdict(list)
+    for value in values:
+        longest = max(RUN.finditer(value), key=lambda m: len(m[0]))
+        by_run[longest[0]].append((value, longest.start()))
+    if by_run:
+        for m in RUN.finditer(text):
+            for value, lead in by_run.get(m[0], ()):
+                if m.start() >= lead and text.startswith(value, m.start() - lead):
+                    yield m.start() - lead, m.start() - lead + len(value)
+
+
 def scanner(threshold: float = 0.7) -> Callable[[str], list[Span]]:
     def find(text: str) -> list[Span]:
-        spans = []
+        spans, values = [], set()
         lower = text.lower()
         if any(w in lower for w in ASSIGN_WORDS):
-            spans += [("assign", *m.span(), True) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+            assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+            spans += [("assign", *m.span(), True) for m in assigned]
+            # Without digits, a value may be a common word.
+            values = {v for m in assigned if MIXED.search(v := m[2].rstrip("."))}
         if "AKIA" in text:
             spans += [("access", *m.span(), True) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
         spans += [("hex", *m.span(), True) for m in HEX.finditer(text)]
         if SENSITIVE.search(text):
             found = [("novel", *m.span(), False) for m in CANDIDATE.finditer(text)
                      if MIXED.search(m[0]) and SENSITIVE.search(text, max(0, m.start() - CONTEXT), m.end() + CONTEXT)]
-            spans += [s for s in clear_of(found, spans) if novelty(
-                text[s[1]:s[2]], text[max(0, s[1] - SURROUNDINGS):s[1]], text[s[2]:s[2] + SURROUNDINGS]) >= threshold]
+            novel = [s for s in clear_of(found, spans) if novelty(text[s[1]:s[2]], *surroundings(text, *s[1:3])) >= threshold]
+            spans += novel
+            values.update(v for s in novel if MIXED.search(v := NAME.sub("", text[s[1]:s[2]])))
+        taken = bytearray(len(text)) if values else b""
+        for _, start, end, _ in spans if values else ():
+            taken[start:end] = b"\1" * (end - start)
+        for start, end in occurrences(text, values):
+            if not any(taken[start:end]):
+                spans.append(("novel", start, end, False))
+                taken[start:end] = b"\1" * (end - start)
         return spans
 
     return find
@@ -82,8 +121,10 @@ def find_secrets(documents: DataFrame, threshold: float = 0.7, doc_id: str = "do
 
     ``assign``, ``access`` and ``hex`` are plain patterns. ``novel`` spans lie
     within 80 characters of a sensitive word, overlap no other span, and cost at
-    least ``threshold`` compressed bytes per byte. A null or empty text has no
-    spans; repeated rows give repeated results.
+    least ``threshold`` compressed bytes per byte. Wherever such a string, or an
+    assigned value with letters and digits, stands again in the text, that is a
+    ``novel`` span as well. A null or empty text has no spans; repeated rows give
+    repeated results.
     """
     return scan(documents, lambda: scanner(threshold), KINDS, doc_id, text)
 

@@ -188,6 +188,16 @@ def test_secrets():
     assert found(scan, "key " + "abcdefghijklmnopqrstuvwxyz0123456789") == []
 
 
+def test_secrets_that_occur_again():
+    # Credentials made up for this test.
+    scan, key = secret_scan.scanner(), "x9Kq2LmP0zTr8VbN4wYc7HdE"
+    assert found(scan, f"auth header {key} then {key} end") == [("novel", key)] * 2
+    assert found(scan, f"api_key: {key}\nAuthorization: Bearer {key}\n") == [("assign", f"api_key: {key}"), ("novel", key)]
+    assert found(scan, f"auth header {key} {'and so on ' * 60} {key}") == [("novel", key)] * 2
+    assert found(scan, f"auth a_id={key} b_id={key}") == [("novel", f"a_id={key}"), ("novel", f"b_id={key}")]
+    assert found(scan, "password: required, where required") == [("assign", "password: required")]
+
+
 def test_personal_data_in_disguise():
     # Persons and numbers made up for this test.
     scan = personal_data.find_in_text
