@@ -212,7 +212,60 @@ def test_licenses():
     scan = license_scan.find_in_text
     assert found(scan, "End.\nReleased under the MIT License.") == [("MIT", "Released under the MIT License.")]
     assert found(scan, "Licensed under CC BY-NC 4.0.")[0][0] == "CC-BY-NC-4.0"
-    assert found(scan, "The license is missing.") == []
+    assert found(scan, "The license is missing.") == found(scan, "It is not licensed under the MIT License.") == []
+
+
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0"""
+GPL = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+ENDORSE = """
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+
+
+@pytest.mark.parametrize("name, text", [
+    ("Apache-2.0", APACHE), ("GPL-3", GPL), ("GPL-2", GPL.replace("software:", "software;").replace("version 3", "version 2")),
+    ("LGPL-2.1", GPL.replace("General", "Lesser General").replace("version 3", "version 2.1")), ("AGPL-3", GPL.replace("General", "Affero General")),
+    ("BSD-2-Clause", BSD), ("BSD-3-Clause", BSD + ENDORSE), ("MIT", MIT), ("ISC", ISC), ("MPL-2.0", MPL),
+    ("Apache-2.0", APACHE.replace("Licensed", "The ASF licenses this file to You")), ("GPL-3", "Released under the GPLv3."),
+    ("MIT", "This project is licensed under the MIT License."), ("GPL-3", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007"),
+    ("CC-BY-SA-4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"), ("MIT", "SPDX-License-Identifier: MIT")])
+@pytest.mark.parametrize("prefix", ["", "    ", "# ", " * ", "// "])
+def test_standard_license_texts(name, text, prefix):
+    lines = "\n".join(prefix + line for line in text.split("\n"))
+    assert [s[0] for s in license_scan.find_in_text(f"Copyright 2020 Someone\n{lines}\nimport os\n")] == [name]
 
 
 def test_odd_rows_and_empty_tables(odd):
