@@ -81,7 +81,9 @@ def cut(rows: DataFrame, window: int) -> DataFrame:
 
 def with_shared_anchor(found: DataFrame) -> DataFrame:
     """The passages whose anchor occurs more than once."""
-    return found.join(found.groupBy("anchor").count().where("count > 1"), "anchor", "left_semi")
+    # Stored, so that the join can split an anchor with very many passages over several tasks.
+    anchors = stored(found.groupBy("anchor").count().where("count > 1"), "anchors")
+    return found.join(anchors, "anchor", "left_semi")
 
 
 def samples_of(found: DataFrame) -> DataFrame:
@@ -124,7 +126,7 @@ def search_windows(samples: DataFrame, window: int) -> DataFrame:
 
     windows = stored(samples.select("anchor", "content", "copies", "words").mapInArrow(
         run, "anchor long, content long, copies int, first int, hash long"), "windows")
-    repeated = windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1")
+    repeated = stored(windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1"), "repeated")
     return windows.where("copies = 1").join(repeated, ["anchor", "hash"]).select(
         "anchor", "content", "first", (F.col("first") + window).alias("last"))
 
@@ -203,7 +205,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     rows = whole.withColumn("row", F.xxhash64("document"))
     texts = rows.select("row", "text")
     found = stored(with_shared_anchor(stored(cut(texts, window), "passages")), "shared")
-    samples = samples_of(found)
+    samples = stored(samples_of(found), "samples")
     crowded = stored(samples.groupBy("anchor").agg(F.sum("n_words").alias("size")).where(F.col("size") > ANCHOR_WORDS).select("anchor"), "crowded")
     repeats = search(_sample_words(texts, samples.join(crowded, "anchor", "left_anti")), window)
     if not crowded.isEmpty():
