@@ -99,10 +99,13 @@ def buckets(classes: DataFrame) -> DataFrame:
                                        "doc_id": pa.array(np.repeat(batch.column(0).to_numpy(), SYMBOLS))})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
         for table in runs_of(batches):
             key = table["key"].to_numpy()
             same = key[1:] == key[:-1]
-            yield from table.filter(pa.array(np.append(same, False) | np.append(False, same))).to_batches()
+            # A large bucket comes in parts, and the last of them may have a single row.
+            yield from table.filter(pa.array(np.append(same, False) | np.append(key[0] == before, same))).to_batches()
+            before = key[-1]
 
     pairs = "key long, doc_id long"
     rows = classes.select("doc_id", "signature").mapInArrow(keys, pairs)

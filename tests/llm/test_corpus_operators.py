@@ -73,6 +73,14 @@ def test_near_duplicates_match_all_pairs(docs):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_large_buckets_keep_every_member(spark):
+    # Arrow batches have 10,000 rows, so each bucket's last row comes alone.
+    signature = bytearray(range(near_duplicates.SYMBOLS))
+    rows = spark.range(10_001).select(F.col("id").alias("doc_id"), F.lit(signature).alias("signature"))
+    sizes = near_duplicates.buckets(rows).groupBy("key").count().select("count").distinct().collect()
+    assert [r["count"] for r in sizes] == [10_001]
+
+
 def test_one_row_is_kept_of_repeated_rows(spark):
     a, b, c = prose(80), prose(80), prose(80)
     rows = spark.createDataFrame([(7, a), (7, a), (3, a), (None, b), (None, b), (5, c), (5, a), (8, ""), (8, "")], "doc_id long, text string")
