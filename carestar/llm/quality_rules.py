@@ -48,10 +48,9 @@ def _without(text: str, characters: str) -> str:
 def measure(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add a struct ``quality`` of measurements to every row; other columns stay untouched.
 
-    A 3-word window is a pair (hash, position) packed into one long, so that one
-    primitive sort brings equal windows together; equal neighbours are then
-    confirmed on the full 64-bit hash. Work per document is n log n. A null text
-    has no words and measures zero throughout.
+    3-word windows are sorted by their full 64-bit hash and position, so equal ones
+    are neighbours. Work per document is n log n. A null text has no words and
+    measures zero throughout.
     """
     rows = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"),
                             F.coalesce(documents[text], F.lit("")).alias("text"))
@@ -60,14 +59,10 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
         "row", "text", F.size("words").alias("n_words"),
         F.expr("slice(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))),"
                " 1, greatest(size(words) - 2, 0))").alias("windows"))
-    ordered = windows.withColumn(
-        "ordered", F.expr("sort_array(transform(windows, (h, i) -> shiftleft(h, 28) | i))"))
-    equal = ("shiftright({0}, 28) = shiftright({1}, 28)"
-             " and get(windows, int({0} & 268435455)) = get(windows, int({1} & 268435455))")
+    ordered = windows.withColumn("ordered", F.expr("sort_array(transform(windows, (h, i) -> struct(h as h, i as i)))"))
     repeated = ordered.withColumn("repeated", F.expr(
-        "sort_array(transform(filter(ordered, (x, i) ->"
-        f" coalesce({equal.format('x', 'get(ordered, i + 1)')}, false)"
-        f" or coalesce({equal.format('x', 'get(ordered, i - 1)')}, false)), x -> int(x & 268435455)))"))
+        "sort_array(transform(filter(ordered, (x, i) -> coalesce(x.h = get(ordered, i + 1).h, false)"
+        " or coalesce(x.h = get(ordered, i - 1).h, false)), x -> x.i))"))
     lines = repeated.withColumn("lines", F.expr(
         r"filter(split(text, '\n'), l -> trim(BOTH ' \t\u000B\u000C\r' FROM l) <> '')"))
     # Exploded, so that a filter on the measurements reads them instead of repeating the expressions.

@@ -52,6 +52,13 @@ def test_rules_match_counts_by_hand(docs):
         assert r.word_chars == sum(len(w.decode()) for w in words)
 
 
+def test_windows_with_similar_hashes_hide_no_repetition(spark):
+    low = F.expr("xxhash64(cast(id as string), 'a', 'b') & 68719476735")
+    a, b = spark.range(2_000_000).groupBy(low).agg(F.collect_list("id").alias("ids")).where("size(ids) = 2").first().ids
+    rows = spark.createDataFrame([(0, f"{a} a b {b} a b {a} a b")], "doc_id long, text string")
+    assert quality_rules.ledger(rows).first().n_repeat_words == 6
+
+
 def test_ablation_counts_what_each_rule_rejects_alone(spark):
     rows = spark.createDataFrame([(0,), (1,), (1,), (3,), (2,), (4,)], "failures long")
     got = {r.rule: (r.n_failed, r.n_only) for r in quality_rules.ablation(rows, quality_rules.BASE_POLICY).collect()}
