@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import (fingerprints, license_scan, near_duplicates, packing, personal_data, quality_model, quality_rules,
-                          repeated_passages, secret_scan, spans, word_table_bpe)
+from carestar.llm import (fill_in_middle, fingerprints, language_model, license_scan, near_duplicates, packing, personal_data,
+                          quality_model, quality_rules, repeated_passages, secret_scan, spans, token_alignment, word_table_bpe)
 
 
 def read_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -98,3 +98,24 @@ def repeated_passages_job(spark: SparkSession, location: str) -> DataFrame:
     """What is left of every document without the 35-word windows that occur more than once."""
     return repeated_passages.remove_repeats(read_documents(spark, location)).select(
         "document.doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_job(spark: SparkSession, location: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text restored from it."""
+    examples = fill_in_middle.transform(read_documents(spark, location))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                           fill_in_middle.restored()["sha256"].alias("restored_sha256"))
+
+
+def aligned_tokens_job(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece vocabulary meet in every document."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(read_documents(spark, location), os.path.join(folder, "byte_bpe_50k.json"),
+                                        os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def language_model_job(spark: SparkSession, location: str) -> DataFrame:
+    """Probability of every document under a language model learned from nine tenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    scores = language_model.score_texts(read_documents(spark, location), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
