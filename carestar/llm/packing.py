@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import heapq
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestar.llm.blocks import expand, runs
+
 WINDOWS = 64
-KNOWN_WORDS = 150_000
+WORDS_AT_ONCE = 256
+# Symbols that are one token in common vocabularies. A word list that holds all of them is encoded word by word.
+MARKS = "★☆●■►▶♥♡✓✔✨†"
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 # A piece of a document: (index of the document, start, length).
@@ -86,12 +91,8 @@ def _pour(pieces: list[Piece], window: list[Piece], room: int) -> list[Piece]:
     return rest
 
 
-class CachedTokenizer:
-    """Token ids of texts, with each word encoded once as long as it is remembered.
-
-    When ``KNOWN_WORDS`` are known, they become the older ones, and those that
-    come up again move back; the rest is forgotten at the next turn. So common
-    words stay, however many rare ones pass.
+class WordEncoder:
+    """Token ids of texts, with each distinct word of a block of texts encoded once.
 
     Only for tokenizers that drop white space, so that words are independent.
     """
@@ -102,35 +103,32 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = (text or "").encode().split()
-        own = set(words)
-        if missing := own.difference(self._known):
-            if len(self._known) + len(missing) > KNOWN_WORDS:
-                self._known, self._older, missing = {}, self._known, own
-            new = []
-            for word in missing:
-                if (ids := self._older.get(word)) is None:
-                    new.append(word)
-                else:
-                    self._known[word] = ids
-            for word, e in zip(new, self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False), strict=True):
-                self._known[word] = np.array(e.ids, dtype="<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
-
-
-_TOKENIZERS: dict[str, CachedTokenizer] = {}
-
 
-def cached_tokenizer(tokenizer_file: str) -> CachedTokenizer:
-    """One per Python worker, so that later tasks find the words of earlier ones."""
-    if tokenizer_file not in _TOKENIZERS:
-        _TOKENIZERS[tokenizer_file] = CachedTokenizer(tokenizer_file)
-    return _TOKENIZERS[tokenizer_file]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many each has. Words are encoded in long runs, parted by a mark that none of them holds."""
+        text = b" ".join(words).decode()
+        mark = next((m for m in MARKS if m not in text and len(self._ids(m)) == 1), None)
+        if mark is None:
+            ids = [self._ids(w.decode()) for w in words]
+            return np.concatenate(ids), np.array([len(i) for i in ids])
+        runs = (words[i:i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE))
+        ids = np.concatenate([self._ids(f" {mark} ".join([*(w.decode() for w in run), ""])) for run in runs])
+        marks = np.flatnonzero(ids == self._ids(mark)[0])
+        return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of every text as little-endian unsigned 32-bit integers."""
+        numbers: dict[bytes, int] = defaultdict()
+        numbers.default_factory = numbers.__len__
+        places = [np.fromiter(map(numbers.__getitem__, (t or "").encode().split()), dtype=np.int64) for t in texts]
+        if not numbers:
+            return [b""] * len(texts)
+        ids, sizes = self._encode(list(numbers))
+        starts = np.cumsum(sizes) - sizes
+        return [ids[expand(starts[p], sizes[p])].tobytes() for p in places]
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 1,
@@ -146,7 +144,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = cached_tokenizer(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         last = np.array([end_id], dtype="<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 40
         docs: dict[int, tuple[int | None, bytes]] = {}
@@ -163,9 +161,9 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
                 offset += length
             sequence += 1
 
-        for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                docs[n] = key, (ids := tokenizer.encode(value) + last)
+        for _, block in runs(batches, text=1):
+            for key, ids in zip(block.column(0).to_pylist(), encoder.encode(block.column(1).to_pylist()), strict=True):
+                docs[n] = key, (ids := ids + last)
                 size = len(ids) // 4
                 whole = size - size % capacity
                 for start in range(0, whole, capacity):

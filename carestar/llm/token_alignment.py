@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.llm.blocks import SLICES, add_up, in_order, pack, parts_for, runs, slice_batch, sliced, unpack
+from carestar.llm.blocks import SLICES, add_up, expand, in_order, pack, parts_for, runs, slice_batch, sliced, unpack
 from carestar.llm.text import mix, stored
 from carestar.llm.word_table_bpe import piece_bytes
 
@@ -72,8 +72,9 @@ class Aligner:
         """Runs of words with the tokens of each; a word that a tokenizer changes has none."""
         firm = [w for w in words if not w[-1].isspace()]
         groups = [firm[i:i + WORDS_AT_ONCE] for i in range(0, len(firm), WORDS_AT_ONCE)] + [[w] for w in words if w[-1].isspace()]
-        texts = ["".join(g) for g in groups]
-        for group, text, a in zip(groups, texts, self._a.encode_batch(texts, add_special_tokens=False), strict=True):
+        for group in groups:
+            text = "".join(group)
+            a = self._a.encode(text, add_special_tokens=False)
             whole = text.encode()
             b = [(p.id, p.begin, p.end) for p in self._b.encode(GUARD + text, return_type="proto").pieces][1:]
             ids = [p[0] for p in b]
@@ -144,11 +145,6 @@ def split_words(text: str) -> list[str]:
     return BORDER.split(text) if LOOSE.search(text) else [" " + w for w in text[1:].split(" ")]
 
 
-def _expand(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """All places of runs that are given by start and size."""
-    return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-
-
 def _documents_with(places: np.ndarray, sizes: np.ndarray, starts: np.ndarray, n_links: np.ndarray, links: np.ndarray, n_pairs: int) -> np.ndarray:
     """In how many documents each pair is linked."""
     counts = np.zeros(n_pairs, dtype=np.int64)
@@ -160,7 +156,7 @@ def _documents_with(places: np.ndarray, sizes: np.ndarray, starts: np.ndarray, n
         document = np.repeat(np.arange(last - first), sizes[first:last])
         words = np.unique(document << 32 | places[ends[first] - sizes[first]:ends[last - 1]])
         document, words = words >> 32, words & 0xFFFFFFFF
-        held = np.unique(np.repeat(document, n_links[words]) * n_pairs + links[_expand(starts[words], n_links[words])])
+        held = np.unique(np.repeat(document, n_links[words]) * n_pairs + links[expand(starts[words], n_links[words])])
         counts += np.bincount(held % n_pairs, minlength=n_pairs) if n_pairs else 0
         first = last
     return counts

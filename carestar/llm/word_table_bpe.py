@@ -25,8 +25,7 @@ _W = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the one space before it, or white space on its own. The tokenizer
 # never merges across these borders, so words can be encoded one by one.
 WORD = re.compile(f" ?[^{_W}]+|[{_W}]+(?![^{_W}])|[{_W}]+")
-BLOCK_CHARS = 16_000_000
-KNOWN_WORDS = 1_000_000
+BLOCK_CHARS = 8_000_000
 
 WORDS_SCHEMA = "block long, place int, word string"
 PLACES_SCHEMA = "block long, doc_id long, places binary"
@@ -91,7 +90,7 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
     twice and should be a stored table: rows that come in another order the
     second time raise an error instead of giving other ids.
 
-    A block's word list and places are held by one task, about 16 million
+    A block's word list and places are held by one task, about 8 million
     characters of text at a time (a longer text is a block of its own).
     """
     specials = special_tokens(tokenizer_file)
@@ -116,16 +115,17 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known: dict[str, bytes] = {}
+        # Equal words follow each other, so only the last one is carried over to the next batch.
+        last: dict[str, bytes] = {}
         for batch in batches:
-            column = batch.column(2).to_pylist()
-            new = list(set(column).difference(known))
-            if len(known) + len(new) > KNOWN_WORDS:
-                known, new = {}, list(set(column))
-            for word, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(e.ids, dtype="<u4").tobytes()
+            words = batch.column(2).dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            new = [w for w in distinct if w not in last]
+            known = last | {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in
+                            zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
             yield pa.record_batch({"block": batch.column(0), "place": batch.column(1),
-                                   "ids": pa.array([known[w] for w in column], pa.binary())})
+                                   "ids": pa.array([known[w] for w in distinct], pa.binary()).take(words.indices)})
+            last = {distinct[-1]: known[distinct[-1]]} if distinct else last
 
     def join_by_position(documents: pa.Table, ids: pa.Table) -> pa.Table:
         docs = [_unpack(p) for p in documents["places"].to_pylist()]
@@ -138,7 +138,7 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
         joined = take_bytes(table["ids"].combine_chunks(), docs)
         return pa.table({"doc_id": documents["doc_id"], "token_ids": joined})
 
-    once = rows.mapInArrow(words, WORDS_SCHEMA).repartition("word").mapInArrow(encode_words, IDS_SCHEMA)
+    once = rows.mapInArrow(words, WORDS_SCHEMA).repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, IDS_SCHEMA)
     return (rows.mapInArrow(places, PLACES_SCHEMA).groupBy("block").cogroup(once.groupBy("block"))
             .applyInArrow(join_by_position, TOKENS_SCHEMA))
 
