@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def row_digests(tables: list[DataFrame], key: str) -> DataFrame:
+    """(key, digest) for every non-NULL key: a number that changes when a row of the key is added, removed or altered in any table.
+
+    Sums of row hashes combine map-side and don't depend on the order of rows or columns. A row that comes a second time changes the digest as well.
+    """
+    rows = [t.select(key, F.xxhash64(F.lit(i), *sorted(t.columns), *[F.col(c).isNull() for c in sorted(t.columns)]).cast("decimal(38,0)").alias("_h"))
+            for i, t in enumerate(tables)]
+    return reduce(DataFrame.union, rows).where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_h").alias("digest"))
+
+
+def changed_keys(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """Keys whose digests differ between two extracts, or that only one of them has."""
+    both = old.select(key, F.col("digest").alias("_old")).join(new, key, "full")
+    return both.where(~F.col("_old").eqNullSafe(F.col("digest"))).select(key)
+
+
 def compare_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """(row_id, change, changed_columns) for every key whose row differs between two extracts.
 

@@ -9,105 +9,58 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestar.functions import key_to_date
+from carestar.operators.changes import row_digests
 from carestar.plans import warehouse as W
 from carestar.session import fresh_dir
-from carestar.sources.store import commit_load, committed_loads, latest_load, load_folder, read_tables, write_table
+from carestar.sources.store import (MONTH, commit_load, committed_load, latest_load, load_folder, next_load_id, read_months, read_tables,
+                                    write_months, write_table)
 from carestar.sources.tables import load_sources
 
+# Column order inside a month's files.
+MONTHLY_ORDER = {"fact_encounters": ["specialty_key", "date_key"], "bridge_encounter_diagnoses": ["encounter_key"],
+                 "bridge_encounter_procedures": ["encounter_key"]}
+# Tables that a load reads to find what changed: the digest's name, its key and the tables that carry the key.
+ARRIVALS = {"encounters": ("encounter_id", ["encounters", "encounter_diagnoses", "encounter_procedures", "billing"]),
+            "patients": ("patient_id", ["patients", "patient_updates"]), "providers": ("provider_id", ["providers", "provider_updates"])}
 
-# The stored fact is partitioned by admission year and month (see
-# :func:`carestar.plans.refresh.cluster_fact`); readers see these two columns
-# after the declared fact columns.
-FACT_PARTITIONS = ["admit_year", "admit_month"]
 
-# Inside a warehouse the fact lives under one root, partitioned by admission
-# month and then by the load that wrote the month. A load writes only the
-# months it changes; readers take each month from its newest committed load.
-# Encounters without an admission date sit in month 0 of year 0.
-FACT_VERSION = "load_id"
+def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
+    """Write fact rows as the months' versions of load ``load_id``; month 0 of year 0 has those without an admission date."""
+    d = key_to_date("date_key")
+    rows = (fact.select(*W.FACT_COLS).withColumn("admit_year", F.coalesce(F.year(d), F.lit(0)))
+            .withColumn("admit_month", F.coalesce(F.month(d), F.lit(0))))
+    write_months(rows, location, "fact_encounters", load_id, MONTHLY_ORDER["fact_encounters"])
 
 
-def fact_root(location: str) -> str:
-    return f"{location}/fact_encounters"
+def write_bridges(bridges: dict[str, DataFrame], location: str, load_id: int) -> None:
+    """Write bridge rows as their months' versions of load ``load_id``."""
+    for name, rows in bridges.items():
+        write_months(rows, location, name, load_id, MONTHLY_ORDER[name])
 
 
-def write_fact_months(fact: DataFrame, location: str, load_id: int) -> None:
-    """Write fact rows as the months' versions of load ``load_id``.
+def written_max_key(fact: DataFrame, before: int | None) -> int:
+    """The largest fact key: the earlier maximum, or the largest that ``fact``, what a load wrote, holds."""
+    return max(before or 0, fact.agg(F.max("encounter_key")).first()[0] or 0)
 
-    Rows are range-partitioned on (year, month, specialty, date) so a busy
-    month is spread over several writers, and sorted by specialty and date in
-    each file. The sort starts with the partition columns: the writer keeps an
-    order that begins with them and would sort by them alone otherwise.
-    """
-    d = F.make_date(F.floor(F.col("date_key") / 10000).cast("int"),
-                    (F.floor(F.col("date_key") / 100) % 100).cast("int"), (F.col("date_key") % 100).cast("int"))
-    laid = (fact.select(*W.FACT_COLS)
-            .withColumn("admit_year", F.coalesce(F.year(d), F.lit(0)))
-            .withColumn("admit_month", F.coalesce(F.month(d), F.lit(0)))
-            .withColumn(FACT_VERSION, F.lit(load_id))
-            .repartitionByRange("admit_year", "admit_month", "specialty_key", "date_key")
-            .sortWithinPartitions(*FACT_PARTITIONS, FACT_VERSION, "specialty_key", "date_key"))
-    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*FACT_PARTITIONS, FACT_VERSION).parquet(fact_root(location)))
-
-
-def written_max_key(spark: SparkSession, location: str, load_id: int, before: int | None) -> int:
-    """Largest fact key after load ``load_id``: the earlier maximum or the largest key it wrote.
-
-    Only the month folders written by this load are scanned (``load_id`` is a
-    partition column).
-    """
-    wrote = (spark.read.parquet(fact_root(location)).where(F.col(FACT_VERSION) == load_id)
-             .agg(F.max("encounter_key")).first()[0])
-    return max(before or 0, wrote or 0)
 
+def read_fact(spark: SparkSession, location: str, up_to_load: int) -> DataFrame:
+    """The fact as of load ``up_to_load``: each month from the newest load that wrote it."""
+    return read_monthly(spark, location, "fact_encounters", up_to_load)
 
-def _children(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
 
+def read_monthly(spark: SparkSession, location: str, table: str, up_to_load: int) -> DataFrame:
+    return read_months(spark, location, table, up_to_load, W.MONTHLY_SCHEMAS[table])
 
-def next_load_id(spark: SparkSession, location: str) -> int:
-    """An id that no earlier attempt used, failed ones included: each begins by making its folder."""
-    tried = [int(name.split("-", 1)[1]) for name in _children(spark, location) if name.startswith("load-")]
-    return max(tried, default=0) + 1
 
+def source_digests(src: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For encounters, patients and providers: a digest of everything that the source holds under each id."""
+    return {f"digests_{name}": row_digests([src[t] for t in tables], key) for name, (key, tables) in ARRIVALS.items()}
 
-def read_fact(spark: SparkSession, location: str, up_to_load: int) -> DataFrame:
-    """The fact as of load ``up_to_load``: each month from its newest load, this one or an earlier committed one.
 
-    The newest version of each month is found by listing partition folders
-    (one listing per year and per month, no Spark job), and only those
-    folders are read, so superseded versions cost nothing.
-    """
-    root = fact_root(location)
-    committed = committed_loads(spark, location)
-    paths = []
-    for year in _children(spark, root):
-        if not year.startswith("admit_year="):
-            continue
-        for month in _children(spark, f"{root}/{year}"):
-            if not month.startswith("admit_month="):
-                continue
-            loads = [int(x.split("=", 1)[1]) for x in _children(spark, f"{root}/{year}/{month}")
-                     if x.startswith(f"{FACT_VERSION}=")]
-            loads = [n for n in loads if n == up_to_load or n < up_to_load and n in committed]
-            if loads:
-                paths.append(f"{root}/{year}/{month}/{FACT_VERSION}={max(loads)}")
-    if not paths:
-        return spark.read.parquet(root).where(F.lit(False)).select(*W.FACT_COLS, *FACT_PARTITIONS)
-    return (spark.read.option("basePath", root).parquet(*paths)
-            .select(*W.FACT_COLS, *FACT_PARTITIONS))
-
-
-def _read_star_tables(spark: SparkSession, location: str, last: dict) -> dict[str, DataFrame]:
-    tables = read_tables(spark, last["folder"], [t for t in W.STAR_TABLES if t != "fact_encounters"])
-    tables["fact_encounters"] = read_fact(spark, location, last["load_id"])
-    return {t: tables[t] for t in W.STAR_TABLES}
+def _read_star_tables(spark: SparkSession, location: str, load: dict) -> dict[str, DataFrame]:
+    tables = read_tables(spark, load["folder"], W.DIMENSIONS)
+    return tables | {t: read_monthly(spark, location, t, load["load_id"]) for t in W.MONTHLY_SCHEMAS}
 
 
 def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -> None:
@@ -123,12 +76,10 @@ def write_tables(tables: dict[str, DataFrame], folder: str, parallel: int = 4) -
             f.result()
 
 
-def read_star(spark: SparkSession, location: str) -> dict[str, DataFrame] | None:
-    """The tables of the latest committed load, or None before the first."""
-    last = latest_load(spark, location)
-    if last is None:
-        return None
-    return _read_star_tables(spark, location, last)
+def read_star(spark: SparkSession, location: str, load_id: int | None = None) -> dict[str, DataFrame] | None:
+    """The tables as a committed load left them, by default the latest; None if there is no such load."""
+    load = committed_load(spark, location, load_id)
+    return None if load is None else _read_star_tables(spark, location, load)
 
 
 def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str,
@@ -148,7 +99,7 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
     out = load_folder(location, load_id)
 
     dims = W.build_dimensions(src, prev, as_of, replay_feeds)
-    write_tables({name: dims[name] for name in W.DIMENSIONS}, out)
+    write_tables({name: dims[name] for name in W.DIMENSIONS} | source_digests(src), out)
     dims = read_tables(spark, out, W.DIMENSIONS)
 
     write_fact_months(W.build_fact(src, dims, prev["fact_encounters"] if prev else None), location, load_id)
@@ -158,9 +109,8 @@ def load_warehouse(spark: SparkSession, src: dict[str, DataFrame], location: str
                                   prev["bridge_encounter_diagnoses"] if prev else None)
     bp = W.build_bridge_procedures(src, fact, dims["dim_procedure"],
                                    prev["bridge_encounter_procedures"] if prev else None)
-    write_tables({"bridge_encounter_diagnoses": bd, "bridge_encounter_procedures": bp}, out)
-    top = written_max_key(spark, location, load_id, (last or {}).get("fact_max_key"))
-    commit_load(spark, location, load_id, as_of, fact_max_key=top)
+    write_bridges({"bridge_encounter_diagnoses": bd, "bridge_encounter_procedures": bp}, location, load_id)
+    commit_load(spark, location, load_id, as_of, fact_max_key=written_max_key(fact, (last or {}).get("fact_max_key")))
     return _read_star_tables(spark, location, latest_load(spark, location))
 
 
@@ -174,10 +124,12 @@ def write_warehouse(spark: SparkSession, star: dict[str, DataFrame], location: s
     last = latest_load(spark, location)
     load_id = next_load_id(spark, location)
     out = load_folder(location, load_id)
-    write_tables({n: df for n, df in star.items() if n in W.STAR_TABLES and n != "fact_encounters"}, out)
+    write_tables({n: star[n] for n in W.DIMENSIONS}, out)
     write_fact_months(star["fact_encounters"], location, load_id)
-    top = written_max_key(spark, location, load_id, (last or {}).get("fact_max_key"))
-    commit_load(spark, location, load_id, as_of, note="stored star", fact_max_key=top)
+    fact = read_fact(spark, location, load_id)
+    months = fact.select("encounter_key", *MONTH)
+    write_bridges({n: star[n].drop(*MONTH).join(months, "encounter_key") for n in W.MONTHLY_SCHEMAS if n != "fact_encounters"}, location, load_id)
+    commit_load(spark, location, load_id, as_of, note="stored star", fact_max_key=written_max_key(fact, (last or {}).get("fact_max_key")))
     return _read_star_tables(spark, location, latest_load(spark, location))
 
 

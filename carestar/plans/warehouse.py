@@ -24,6 +24,7 @@ from carestar.operators.lookup import lookup_keys
 from carestar.operators.merge import latest_state, upsert
 from carestar.operators.scd2 import point_in_time, replay_history, scd2_merge, single_version
 from carestar.plans.common import encounter_children, encounters
+from carestar.sources.store import MONTH
 from carestar.sources.tables import distinct_rows
 
 REGISTRY_AS_OF = dt.date(2020, 1, 1)
@@ -311,6 +312,16 @@ FACT_COLS = ["encounter_key", "encounter_id", "date_key", "discharge_date_key",
              "procedure_count", "total_allowed_amount", "total_claim_amount", "length_of_stay_days",
              "is_readmission_candidate"]
 
+# Stored columns of the tables that are kept by admission month.
+MONTHLY_SCHEMAS = {
+    "fact_encounters": "encounter_key bigint, encounter_id bigint, date_key int, discharge_date_key int, patient_key bigint, "
+                       "provider_key bigint, specialty_key bigint, department_key bigint, encounter_type_key bigint, diagnosis_count int, "
+                       "procedure_count int, total_allowed_amount decimal(12,2), total_claim_amount decimal(12,2), length_of_stay_days int, "
+                       "is_readmission_candidate boolean",
+    "bridge_encounter_diagnoses": "encounter_key bigint, diagnosis_key bigint, diagnosis_sequence int, is_primary_diagnosis boolean",
+    "bridge_encounter_procedures": "encounter_key bigint, procedure_key bigint, procedure_date_key int",
+}
+
 FACT_MEASURES = ["discharge_date_key", "diagnosis_count", "procedure_count", "total_allowed_amount",
                  "total_claim_amount", "length_of_stay_days"]
 
@@ -367,11 +378,13 @@ def procedure_bridge_rows(src: dict[str, DataFrame]) -> DataFrame:
 
 def build_bridge_diagnoses(src: dict[str, DataFrame], fact: DataFrame, dim_diagnosis: DataFrame,
                            existing: DataFrame | None = None) -> DataFrame:
+    """Diagnosis bridge rows of the encounters in ``fact``, with the fact's month columns where it has them."""
     b = diagnosis_bridge_rows(src)
-    f = fact.select("encounter_id", "encounter_key")
+    months = [c for c in MONTH if c in fact.columns]
+    f = fact.select("encounter_id", "encounter_key", *months)
     d = dim_diagnosis.where(F.col("diagnosis_key") != 0).select("diagnosis_id", "diagnosis_key")
     rows = b.join(f, "encounter_id").join(F.broadcast(d), "diagnosis_id").select(
-        "encounter_key", "diagnosis_key", "diagnosis_sequence", "is_primary_diagnosis")
+        "encounter_key", "diagnosis_key", "diagnosis_sequence", "is_primary_diagnosis", *months)
     if existing is None:
         return rows
     return upsert(existing, rows, ["encounter_key", "diagnosis_key"],
@@ -380,11 +393,13 @@ def build_bridge_diagnoses(src: dict[str, DataFrame], fact: DataFrame, dim_diagn
 
 def build_bridge_procedures(src: dict[str, DataFrame], fact: DataFrame, dim_procedure: DataFrame,
                             existing: DataFrame | None = None) -> DataFrame:
+    """Procedure bridge rows of the encounters in ``fact``, with the fact's month columns where it has them."""
     b = procedure_bridge_rows(src)
-    f = fact.select("encounter_id", "encounter_key")
+    months = [c for c in MONTH if c in fact.columns]
+    f = fact.select("encounter_id", "encounter_key", *months)
     d = dim_procedure.where(F.col("procedure_key") != 0).select("procedure_id", "procedure_key")
     rows = b.join(f, "encounter_id").join(F.broadcast(d), "procedure_id").select(
-        "encounter_key", "procedure_key", "procedure_date_key")
+        "encounter_key", "procedure_key", "procedure_date_key", *months)
     if existing is None:
         return rows
     return upsert(existing, rows, ["encounter_key", "procedure_key"], ["procedure_date_key"])

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from carestar.operators.graph import bipartite_components, connected_components
 from carestar.plans.clinical_reports import er_to_inpatient_conversion
-from carestar.plans.load import load_folder, next_load_id, read_fact, star_for, write_fact_months
+from carestar.plans.load import read_fact, star_for, write_fact_months
 from carestar.plans.refresh import cluster_fact
-from carestar.sources.store import commit_load
+from carestar.sources.store import commit_load, load_folder, next_load_id
 from carestar.plans import warehouse as W
 
 
