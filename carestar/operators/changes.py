@@ -40,3 +40,13 @@ def compare_extracts(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return (sides[0].join(sides[1], key, "full").select(F.col(key).alias("row_id"), change.alias("change"), differ.alias("_differ"))
             .where("change is not null")
             .select("row_id", "change", F.when(F.col("change") == "updated", F.col("_differ")).alias("changed_columns")))
+
+
+def with_change(old: DataFrame, new: DataFrame, keys: list[str], values: list[str], same: str = "unchanged") -> DataFrame:
+    """The rows of ``new`` with ``change``: 'added' if ``old`` lacks the key, 'updated' if any of ``values`` differs, else ``same``.
+
+    NULL equals NULL. Keys must be unique and not NULL on both sides.
+    """
+    before = old.select(*keys, F.struct(*values).alias("_old"))
+    changed = F.when(F.col("_old").isNull(), "added").when(~F.col("_old").eqNullSafe(F.struct(*values)), "updated").otherwise(same)
+    return new.join(before, keys, "left").withColumn("change", changed).drop("_old")
