@@ -13,8 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-from carestar.sources.store import path_exists
+from pyspark.sql.types import StructType
 
 
 def key_bucket(key: str, buckets: int) -> F.Column:
@@ -36,7 +35,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None,
      .partitionBy(*parts).parquet(path))
 
 
-def read_keys(spark: SparkSession, path: str, touched: DataFrame, key: str, up_to: int,
+def read_keys(spark: SparkSession, path: str, touched: DataFrame, key: str, up_to: int, schema: StructType,
               buckets: int = 16) -> DataFrame:
     """Stored rows (batches <= ``up_to``) of the keys in ``touched``, reading only their buckets.
 
@@ -44,19 +43,21 @@ def read_keys(spark: SparkSession, path: str, touched: DataFrame, key: str, up_t
     partition filter so the scan skips every other bucket folder.
     """
     wanted = [r[0] for r in touched.select(key_bucket(key, buckets)).distinct().collect()]
-    rows = spark.read.parquet(path).where((F.col("batch_id") <= up_to) & F.col("_bucket").isin(wanted))
+    rows = _stored(spark, path, schema, ", _bucket int").where((F.col("batch_id") <= up_to) & F.col("_bucket").isin(wanted))
     return rows.join(touched.select(key).distinct(), key, "left_semi").drop("batch_id", "_bucket")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None,
-                 up_to: int | None = None) -> DataFrame | None:
-    """All stored rows (with ``batch_id``), optionally only batches <= ``up_to``."""
-    if not path_exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    if up_to is not None:
-        df = df.where(F.col("batch_id") <= up_to)
-    return df
+def _stored(spark: SparkSession, path: str, schema: StructType, more: str = "") -> DataFrame:
+    """Rows of all batches. The schema is given, as a folder has none while all batches were empty."""
+    parts = StructType.fromDDL(f"batch_id long{more}")
+    return spark.read.schema(StructType([*schema.fields, *parts.fields])).option("basePath", path).parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All stored rows with ``batch_id``; none before the first batch."""
+    # A stream without any input runs no batch, so its folder may not exist yet.
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return _stored(spark, path, schema)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

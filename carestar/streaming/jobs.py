@@ -14,6 +14,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carestar.operators.bands import returns_per_stay
 from carestar.operators.keys import assign_keys
@@ -55,9 +56,7 @@ def stream_encounter_counts(spark: SparkSession, stream: DataFrame, out: str, ch
 
 
 def encounter_counts_result(spark: SparkSession, out: str) -> DataFrame:
-    stored = read_batches(spark, out)
-    if stored is None:
-        return spark.createDataFrame([], "admit_date date, encounter_type string, encounters bigint")
+    stored = read_batches(spark, out, StructType.fromDDL("admit_date date, encounter_type string, encounters bigint"))
     return latest_per_key_grouped(stored, ["admit_date", "encounter_type"]).select(
         "admit_date", "encounter_type", "encounters")
 
@@ -81,7 +80,7 @@ def stream_revenue_by_claim_month(spark: SparkSession, stream: DataFrame, src: d
          .foreachBatch(lambda df, bid: write_batch(df, out, bid))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    newest = (read_batches(spark, out).groupBy("encounter_id", "claim_month")
+    newest = (read_batches(spark, out, StructType.fromDDL("encounter_id bigint, claim_month string, allowed decimal(22,2)")).groupBy("encounter_id", "claim_month")
               .agg(F.max_by("allowed", "batch_id").alias("allowed")))
     enc = encounters(src).select("encounter_id", "provider_id")
     spec = provider_specialty(src).select("provider_id", "specialty_name")
@@ -104,12 +103,12 @@ def stream_readmission_flags(spark: SparkSession, stream: DataFrame, out: str, c
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, rows_path, batch_id, key="patient_id")
         touched = batch.where(F.col("patient_id").isNotNull()).select("patient_id").distinct()
-        seen = read_keys(spark, rows_path, touched, "patient_id", batch_id).dropDuplicates(["encounter_id"])
+        seen = read_keys(spark, rows_path, touched, "patient_id", batch_id, batch.schema).dropDuplicates(["encounter_id"])
         write_batch(readmission_flags(seen, days), flags_path, batch_id)
 
     run_available(stream, checkpoint, apply)
-    stored = read_batches(spark, flags_path)
-    return latest_per_key(stored, ["encounter_id"])
+    empty = readmission_flags(spark.createDataFrame([], SOURCE_SCHEMAS["encounters"]), days)
+    return latest_per_key(read_batches(spark, flags_path, empty.schema), ["encounter_id"])
 
 
 def readmission_flags(encounters: DataFrame, days: int = 30) -> DataFrame:
@@ -154,12 +153,13 @@ def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log, batch_id, key="encounter_id")
         touched = batch.where(F.col("encounter_id").isNotNull()).select("encounter_id").distinct()
-        seen = read_keys(spark, log, touched, "encounter_id", batch_id)
+        seen = read_keys(spark, log, touched, "encounter_id", batch_id, batch.schema)
         src = {t: seen.where(F.col("_table") == t).select(*SOURCE_SCHEMAS[t].fieldNames()) for t in _FACT_TABLES}
         write_batch(fact_measures(src), fact_path, batch_id)
 
     run_available(union, checkpoint, apply)
-    return latest_per_key(read_batches(spark, fact_path), ["encounter_id"])
+    empty = fact_measures({t: spark.createDataFrame([], SOURCE_SCHEMAS[t]) for t in _FACT_TABLES})
+    return latest_per_key(read_batches(spark, fact_path, empty.schema), ["encounter_id"])
 
 
 def fact_measures(src: dict[str, DataFrame]) -> DataFrame:
@@ -195,20 +195,15 @@ def stream_patient_history(spark: SparkSession, registry: DataFrame, feed: DataF
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, log, batch_id, key="patient_id")
         touched = batch.select("patient_id").distinct()
-        fed = read_keys(spark, log, touched, "patient_id", batch_id)
+        fed = read_keys(spark, log, touched, "patient_id", batch_id, batch.schema)
         reg = registry.select(*cols).join(touched, "patient_id", "left_semi")
         write_batch(W.replay_patient_versions(reg, fed), versions, batch_id)
 
     run_available(feed, checkpoint, apply)
     no_feed = spark.createDataFrame([], SOURCE_SCHEMAS["patient_updates"])
-    stored = read_batches(spark, versions)
-    untouched = registry.select(*cols)
-    parts = []
-    if stored is not None:
-        parts.append(latest_per_key_grouped(stored, ["patient_id"]))
-        untouched = untouched.join(stored.select("patient_id").distinct(), "patient_id", "left_anti")
-    parts.append(W.replay_patient_versions(untouched, no_feed))
-    versions_df = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    stored = read_batches(spark, versions, W.replay_patient_versions(registry.select(*cols), no_feed).schema)
+    untouched = registry.select(*cols).join(stored.select("patient_id").distinct(), "patient_id", "left_anti")
+    versions_df = latest_per_key_grouped(stored, ["patient_id"]).unionByName(W.replay_patient_versions(untouched, no_feed))
     keys = assign_keys(versions_df, None, ["patient_id", "effective_start_date"], "patient_key")
     return versions_df.join(keys, ["patient_id", "effective_start_date"]).select(*W.PATIENT_DIM_COLS)
 

@@ -120,3 +120,12 @@ def test_patient_history_stream_equals_replay(spark, odd, scratch):
     got = S.stream_patient_history(spark, src["patients"], make(), out, ck).drop("patient_key")
     want = W.build_patient_history(src).drop("patient_key")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_streams_of_empty_tables_end_with_no_rows(spark, odd, scratch):
+    for t in SOURCE_SCHEMAS:
+        table = pq.read_table(os.path.join(odd, f"{t}.parquet"))
+        pq.write_table(table.slice(0, 0) if t != "patients" else table, os.path.join(scratch, f"{t}.parquet"))
+    for job in (S.stream_encounter_counts_job, S.stream_revenue_by_claim_month_job, S.stream_readmission_flags_job, S.stream_refresh_job):
+        assert job(spark, scratch).count() == 0
+    assert S.stream_patient_history_job(spark, scratch).count() == load_sources(spark, odd)["patients"].select("patient_id").distinct().count()
