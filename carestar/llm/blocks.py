@@ -1,6 +1,6 @@
 """Counts over a whole corpus for things that are first numbered within blocks of documents.
 
-A block is a run of documents of about 12 MB, or one longer text. It lists each
+A block is a run of documents of about 8 MB, or one longer text. It lists each
 of its words, pairs or other keys once, however often they occur, so even the
 most common key comes once from each block. The lists are cut by ranges of keys,
 equal ranges of all blocks are added up in one task, and the sums return to each
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm.text import column_bytes
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 8 << 20
 RANGE_BYTES = 16 << 20
 SLICES = "block long, part int, keys binary, counts binary"
 
