@@ -37,14 +37,14 @@ def unpack(data: bytes, kind: str = "int64") -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(kind)
 
 
-def runs(batches: Iterator[pa.RecordBatch], text: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """(block, rows) of a task's rows, cut so that the texts of a block have about ``BLOCK_BYTES``."""
+def runs(batches: Iterator[pa.RecordBatch], text: int, size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """(block, rows) of a task's rows, cut so that the texts of a block have about ``size`` bytes."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         _, ends = column_bytes(batch.column(text))
         first = 0
         while first < len(batch):
-            last = max(first + 1, int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, side="right")) - 1)
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, side="right")) - 1)
             yield block, batch.slice(first, last - first)
             block, first = block + 1, last
 

@@ -28,6 +28,8 @@ LOOSE = re.compile(r"\s(?: |\Z)")
 BORDER = re.compile(r"(?<=\S)(?= )")
 WORDS_AT_ONCE = 256
 LINKS_AT_ONCE = 2_000_000
+# Larger blocks than for mere counts: the fewer there are, the fewer words are encoded again.
+WORDS_BYTES = 20 << 20
 GUARD = "a"
 BLOCKS = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups array<string>, sizes binary, places binary, word_links binary, links binary, pairs binary, counts binary")
@@ -41,12 +43,11 @@ class Tokens(NamedTuple):
     ends: np.ndarray
 
 
-def refined(ids: list[int], ends: np.ndarray, starts: np.ndarray, pieces: list[bytes]) -> Tokens:
-    """Tokens with byte ends: as given, or by decoded bytes where the next token begins before the end or nothing is covered."""
-    unclear = ends <= starts
-    unclear[:-1] |= starts[1:] != ends[:-1]
-    if unclear.any():
-        ends = np.where(unclear | np.append(False, unclear[:-1]), np.cumsum([len(pieces[i]) for i in ids]), ends)
+def refined(ids: list[int], ends: np.ndarray, pieces: list[bytes]) -> Tokens:
+    """Tokens with byte ends: as given, or by decoded bytes where two tokens seem to end at one place."""
+    shared = np.diff(ends, prepend=0) <= 0
+    if shared.any():
+        ends = np.where(shared | np.append(shared[1:], False), np.cumsum([len(pieces[i]) for i in ids]), ends)
     return Tokens(np.array(ids, dtype=np.int64), ends)
 
 
@@ -76,10 +77,10 @@ class Aligner:
             text = "".join(group)
             a = self._a.encode(text, add_special_tokens=False)
             whole = text.encode()
-            b = [(p.id, p.begin, p.end) for p in self._b.encode(GUARD + text, return_type="proto").pieces][1:]
-            ids = [p[0] for p in b]
+            b = self._b.encode(GUARD + text, return_type="proto").pieces[1:]
+            ids = [p.id for p in b]
             if b"".join(map(self._a_pieces.__getitem__, a.ids)) == whole == b"".join(map(self._b_pieces.__getitem__, ids)):
-                yield group, self._byte_tokens(text, whole, a), refined(ids, *(np.array([p[i] for p in b]) - len(GUARD) for i in (2, 1)), self._b_pieces)
+                yield group, self._byte_tokens(text, whole, a), refined(ids, np.array([p.end for p in b]) - len(GUARD), self._b_pieces)
             elif len(group) > 1:
                 for word in group:
                     yield from self._encode([word])
@@ -88,11 +89,11 @@ class Aligner:
                 yield group, none, none
 
     def _byte_tokens(self, text: str, whole: bytes, encoding) -> Tokens:
-        spans = np.array(encoding.offsets)
+        ends = np.array([end for _, end in encoding.offsets])
         if len(text) < len(whole):
             # Offsets count characters.
-            spans = np.append(np.flatnonzero(np.frombuffer(whole, dtype=np.uint8) & 0xC0 != 0x80), len(whole))[spans]
-        return refined(encoding.ids, spans[:, 1], spans[:, 0], self._a_pieces)
+            ends = np.append(np.flatnonzero(np.frombuffer(whole, dtype=np.uint8) & 0xC0 != 0x80), len(whole))[ends]
+        return refined(encoding.ids, ends, self._a_pieces)
 
     def align(self, words: list[str]) -> tuple[dict[str, np.ndarray], list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Counts by word, its groups as text, the word of every link, and the ids that it links."""
@@ -145,6 +146,12 @@ def split_words(text: str) -> list[str]:
     return BORDER.split(text) if LOOSE.search(text) else [" " + w for w in text[1:].split(" ")]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; for millions of integers, sorting is faster than numpy's own function."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _documents_with(places: np.ndarray, sizes: np.ndarray, starts: np.ndarray, n_links: np.ndarray, links: np.ndarray, n_pairs: int) -> np.ndarray:
     """In how many documents each pair is linked."""
     counts = np.zeros(n_pairs, dtype=np.int64)
@@ -154,9 +161,9 @@ def _documents_with(places: np.ndarray, sizes: np.ndarray, starts: np.ndarray, n
     while first < len(sizes):
         last = max(first + 1, int(np.searchsorted(weight, weight[first] + LINKS_AT_ONCE)) - 1)
         document = np.repeat(np.arange(last - first), sizes[first:last])
-        words = np.unique(document << 32 | places[ends[first] - sizes[first]:ends[last - 1]])
+        words = _distinct(document << 32 | places[ends[first] - sizes[first]:ends[last - 1]])
         document, words = words >> 32, words & 0xFFFFFFFF
-        held = np.unique(np.repeat(document, n_links[words]) * n_pairs + links[expand(starts[words], n_links[words])])
+        held = _distinct(np.repeat(document, n_links[words]) * n_pairs + links[expand(starts[words], n_links[words])])
         counts += np.bincount(held % n_pairs, minlength=n_pairs) if n_pairs else 0
         first = last
     return counts
@@ -172,7 +179,7 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 def _blocks(byte_file: str, piece_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_file, piece_file)
-        for block, rows in runs(batches, text=1):
+        for block, rows in runs(batches, text=1, size=WORDS_BYTES):
             numbers: dict[str, int] = defaultdict()
             numbers.default_factory = numbers.__len__
             places = [np.fromiter(map(numbers.__getitem__, split_words(t) if t else ()), dtype=np.int64) for t in rows.column(1).to_pylist()]
