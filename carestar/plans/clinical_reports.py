@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import epoch_micros, normalized_status, ratio, year_month
+from carestar.operators.bands import visits_ahead
 from carestar.operators.sessions import episodes
 from carestar.plans.common import encounter_children, encounters, provider_specialty
 from carestar.sources.tables import distinct_rows, load_sources
@@ -125,16 +126,13 @@ def provider_panel_size(src: dict[str, DataFrame]) -> DataFrame:
 def _other_visit_within(stays: DataFrame, visits: DataFrame, days: int) -> DataFrame:
     """Stays with another visit of the same patient dated in (discharge date, + ``days``].
 
-    Visits are counted per (patient, day); each stay looks up its ``days``
-    candidate days, discounting its own admission, so no visit pairs are formed.
+    A stay admitted after its own discharge, as faulty rows say, doesn't count as its own return.
     """
-    daily = visits.groupBy("patient_id", "_vday").agg(F.count("*").alias("_n"))
-    cand = stays.select("encounter_id", "patient_id", "_own_day",
-                        F.explode(F.sequence(F.lit(1), F.lit(days))).alias("_k"), "_dday") \
-        .withColumn("_vday", F.date_add("_dday", F.col("_k")))
-    hit = cand.join(daily, ["patient_id", "_vday"]).where(
-        F.col("_n") - F.when(F.col("_vday") == F.col("_own_day"), 1).otherwise(0) > 0)
-    return hit.select("encounter_id").distinct()
+    ahead = visits_ahead(stays, visits, "patient_id", "_dday", "_vday", days)
+    own = F.datediff("_own_day", "_dday").between(1, days)
+    others = F.col("_ahead") - F.when(own, 1).otherwise(0)
+    met = stays.join(ahead, (F.col("patient_id") == F.col("_key")) & (F.col("_dday") == F.col("_end")))
+    return met.where(others > 0).select("encounter_id")
 
 
 def readmission_by_primary_diagnosis(src: dict[str, DataFrame], days: int = 30) -> DataFrame:

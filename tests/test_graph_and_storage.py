@@ -40,6 +40,22 @@ def test_stored_fact_files_are_sorted_by_specialty_and_date(spark, tiny, scratch
         assert keys == sorted(keys)
 
 
+def test_a_patient_is_read_without_most_row_groups(spark, tiny, scratch):
+    fact = star_for(spark, tiny)["fact_encounters"]
+    # Large row groups have too many patients for a dictionary; these are too small, so it is turned off.
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("parquet.enable.dictionary", "false")
+    try:
+        stored = cluster_fact(fact, f"{scratch}/layout")
+    finally:
+        hadoop.unset("parquet.enable.dictionary")
+    patient = fact.where("patient_key > 0").select(F.percentile_approx("patient_key", 0.5)).first()[0]
+    one = stored.where(F.col("patient_key") == patient)
+    assert len(one.collect()) == fact.where(F.col("patient_key") == patient).count() > 0
+    scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < fact.count() / 4
+
+
 def test_a_failed_load_is_never_read(spark, tiny, scratch):
     import datetime as dt
     fact = star_for(spark, tiny)["fact_encounters"].select(*W.FACT_COLS)
