@@ -216,23 +216,53 @@ def revenue_growth_yoy(src: dict[str, DataFrame]) -> DataFrame:
     return j.select("specialty_name", "claim_year", "allowed", "prior_allowed", growth.alias("growth"))
 
 
+def encounter_codes(src: dict[str, DataFrame]) -> DataFrame:
+    """Distinct (encounter_id, icd10_code) of known diagnoses. The code table is small and fixed."""
+    dx = distinct_rows(src["diagnoses"], "diagnoses").where(F.col("icd10_code").isNotNull()) \
+        .select("diagnosis_id", "icd10_code")
+    return (encounter_children(src, "encounter_diagnoses").join(F.broadcast(dx), "diagnosis_id")
+            .select("encounter_id", "icd10_code").distinct())
+
+
 def diagnosis_cooccurrence(src: dict[str, DataFrame]) -> DataFrame:
     """Unordered pairs of distinct diagnosis codes on one encounter, with encounter counts.
 
     Codes are reduced to a distinct set per encounter first, so an encounter
     yields at most one row per code pair however many rows it has.
     """
-    dx = distinct_rows(src["diagnoses"], "diagnoses").where(F.col("icd10_code").isNotNull()) \
-        .select("diagnosis_id", "icd10_code")
-    known = encounters(src).select("encounter_id")
-    codes = (encounter_children(src, "encounter_diagnoses").join(F.broadcast(dx), "diagnosis_id")
-             .join(known, "encounter_id", "left_semi").select("encounter_id", "icd10_code").distinct())
+    codes = encounter_codes(src).join(encounters(src).select("encounter_id"), "encounter_id", "left_semi")
     a = codes.select("encounter_id", F.col("icd10_code").alias("code_a"))
     b = codes.select("encounter_id", F.col("icd10_code").alias("code_b"))
     return (a.join(b, "encounter_id").where(F.col("code_a") < F.col("code_b"))
             .groupBy("code_a", "code_b").agg(F.count("*").alias("encounters")))
 
 
+def diagnosis_trajectories(src: dict[str, DataFrame]) -> DataFrame:
+    """How illnesses follow one another: patients who got one diagnosis code before another, and the days between.
+
+    A patient gets a code on the first admission date that carries it. Each
+    patient is reduced to one date per code before codes are paired, so a
+    frequent visitor adds at most one row per pair of codes. Both directions of a
+    pair are counted in one pass; codes got on the same day count for neither.
+    """
+    visits = (encounters(src).where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
+              .select("encounter_id", "patient_id", F.to_date("encounter_date").alias("_day")))
+    onset = encounter_codes(src).join(visits, "encounter_id").groupBy("patient_id", "icd10_code").agg(F.min("_day").alias("_day"))
+    a = onset.select("patient_id", F.col("icd10_code").alias("_a"), F.col("_day").alias("_on_a"))
+    b = onset.select("patient_id", F.col("icd10_code").alias("_b"), F.col("_day").alias("_on_b"))
+    gap = F.datediff("_on_b", "_on_a")
+    pairs = (a.join(b, "patient_id").where(F.col("_a") < F.col("_b")).groupBy("_a", "_b")
+             .agg(F.count_if(gap > 0).alias("_ab"), F.avg(F.when(gap > 0, gap)).alias("_ab_days"),
+                  F.count_if(gap < 0).alias("_ba"), F.avg(F.when(gap < 0, -gap)).alias("_ba_days")))
+
+    def direction(first: str, following: str, n: str, reverse: str, days: str) -> F.Column:
+        names = ("first_code", "next_code", "patients", "reverse_patients", "avg_days")
+        return F.struct(*[F.col(c).alias(name) for c, name in zip((first, following, n, reverse, days), names, strict=True)])
+
+    both = F.array(direction("_a", "_b", "_ab", "_ba", "_ab_days"), direction("_b", "_a", "_ba", "_ab", "_ba_days"))
+    return pairs.select(F.inline(both)).where("patients > 0")
+
+
 def patient_encounter_summary(src: dict[str, DataFrame]) -> DataFrame:
     """Per patient: first and last admission, visit counts, distinct providers, allowed total."""
     bill = encounter_children(src, "billing").groupBy("encounter_id") \
@@ -266,4 +296,5 @@ denial_rate_by_specialty_job = _job(denial_rate_by_specialty)
 top_diagnoses_by_specialty_job = _job(top_diagnoses_by_specialty)
 revenue_growth_yoy_job = _job(revenue_growth_yoy)
 diagnosis_cooccurrence_job = _job(diagnosis_cooccurrence)
+diagnosis_trajectories_job = _job(diagnosis_trajectories)
 patient_encounter_summary_job = _job(patient_encounter_summary)

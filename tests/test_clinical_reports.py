@@ -22,6 +22,7 @@ REPORTS = {
     "top_diagnoses_by_specialty": cr.top_diagnoses_by_specialty,
     "revenue_growth_yoy": cr.revenue_growth_yoy,
     "diagnosis_cooccurrence": cr.diagnosis_cooccurrence,
+    "diagnosis_trajectories": cr.diagnosis_trajectories,
     "patient_encounter_summary": cr.patient_encounter_summary,
 }
 
