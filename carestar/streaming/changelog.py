@@ -36,7 +36,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, key: str | None = None,
 
 
 def read_keys(spark: SparkSession, path: str, touched: DataFrame, key: str, up_to: int, schema: StructType,
-              buckets: int = 16) -> DataFrame:
+              buckets: int = 16, with_batch: bool = False) -> DataFrame:
     """Stored rows (batches <= ``up_to``) of the keys in ``touched``, reading only their buckets.
 
     The touched buckets are a list of at most ``buckets`` numbers, used as a
@@ -44,7 +44,7 @@ def read_keys(spark: SparkSession, path: str, touched: DataFrame, key: str, up_t
     """
     wanted = [r[0] for r in touched.select(key_bucket(key, buckets)).distinct().collect()]
     rows = _stored(spark, path, schema, ", _bucket int").where((F.col("batch_id") <= up_to) & F.col("_bucket").isin(wanted))
-    return rows.join(touched.select(key).distinct(), key, "left_semi").drop("batch_id", "_bucket")
+    return rows.join(touched.select(key).distinct(), key, "left_semi").drop("_bucket", *([] if with_batch else ["batch_id"]))
 
 
 def _stored(spark: SparkSession, path: str, schema: StructType, more: str = "") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs: counts, revenue, readmission flags, the encounter fact and patient history.
+"""Streaming jobs: counts, revenue, readmission flags, the encounter fact with its keys, and patient history.
 
 Each job reads its source table(s) as a stream of Parquet files in file order
 and keeps its result current across micro-batches. No watermark is used: a
@@ -11,13 +11,14 @@ restart, or a replayed batch, gives the same final rows as one batch run.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestar.operators.bands import returns_per_stay
-from carestar.operators.keys import assign_keys
+from carestar.operators.scd2 import point_in_time
 from carestar.plans import warehouse as W
 from carestar.plans.common import encounters, provider_specialty
 from carestar.session import fresh_dir
@@ -25,6 +26,8 @@ from carestar.sources.schemas import SOURCE_SCHEMAS
 from carestar.sources.tables import load_sources, table_path
 from carestar.streaming.changelog import (latest_per_key, latest_per_key_grouped, read_batches, read_keys,
                                           run_available, single_file_glob, stream_table, write_batch)
+from carestar.streaming.versions import (PATIENTS, PROVIDERS, apply_changes, current_versions, store_registry,
+                                         versions_of)
 
 
 def source_stream(spark: SparkSession, location: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -126,14 +129,12 @@ def readmission_flags(encounters: DataFrame, days: int = 30) -> DataFrame:
 _FACT_TABLES = ["encounters", "encounter_diagnoses", "encounter_procedures", "billing"]
 
 
-def _tagged(stream: DataFrame, table: str) -> DataFrame:
-    cols = {}
-    for t in _FACT_TABLES:
-        for f in SOURCE_SCHEMAS[t].fields:
-            cols.setdefault(f.name, f.dataType)
-    return stream.select(F.lit(table).alias("_table"),
-                         *[(F.col(c) if c in stream.columns else F.lit(None).cast(dt)).alias(c)
-                           for c, dt in cols.items()])
+def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
+    """Several source streams as one, with the columns of all and the name of the table in ``_table``."""
+    cols = {f.name: f.dataType for t in streams for f in SOURCE_SCHEMAS[t].fields}
+    parts = [s.select(F.lit(t).alias("_table"), *[(F.col(c) if c in s.columns else F.lit(None).cast(dt)).alias(c)
+                                                  for c, dt in cols.items()]) for t, s in streams.items()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str, checkpoint: str) -> DataFrame:
@@ -144,10 +145,6 @@ def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str,
     those encounters from all their stored rows, so a late claim or diagnosis
     updates an old encounter and a copy in a later batch counts once.
     """
-    union = None
-    for t in _FACT_TABLES:
-        s = _tagged(streams[t], t)
-        union = s if union is None else union.unionByName(s)
     log, fact_path = f"{out}/log", f"{out}/fact"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -157,7 +154,7 @@ def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str,
         src = {t: seen.where(F.col("_table") == t).select(*SOURCE_SCHEMAS[t].fieldNames()) for t in _FACT_TABLES}
         write_batch(fact_measures(src), fact_path, batch_id)
 
-    run_available(union, checkpoint, apply)
+    run_available(_tagged(streams), checkpoint, apply)
     empty = fact_measures({t: spark.createDataFrame([], SOURCE_SCHEMAS[t]) for t in _FACT_TABLES})
     return latest_per_key(read_batches(spark, fact_path, empty.schema), ["encounter_id"])
 
@@ -183,29 +180,60 @@ def stream_patient_history(spark: SparkSession, registry: DataFrame, feed: DataF
                            checkpoint: str) -> DataFrame:
     """Type 2 patient dimension kept current from the change feed read as a stream.
 
-    Each batch appends its feed rows to a stored log and replays the whole
-    history of every patient it touched (registry row plus all stored feed
-    rows), so a late row is placed by its ``changed_at`` and may split or
-    reorder versions written before. Surrogate keys are numbered when the
-    dimension is read.
+    A late row is placed by its ``changed_at`` and may split or reorder versions
+    written before. A version keeps its surrogate key across batches and restarts.
     """
-    log, versions = f"{out}/feed", f"{out}/versions"
-    cols = ["patient_id", *W.PATIENT_COLS]
+    store_registry(PATIENTS, registry, out)
+    run_available(feed, checkpoint, lambda batch, batch_id: apply_changes(PATIENTS, registry, batch, out, batch_id))
+    return current_versions(spark, PATIENTS, out).select(*W.PATIENT_DIM_COLS)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id, key="patient_id")
-        touched = batch.select("patient_id").distinct()
-        fed = read_keys(spark, log, touched, "patient_id", batch_id, batch.schema)
-        reg = registry.select(*cols).join(touched, "patient_id", "left_semi")
-        write_batch(W.replay_patient_versions(reg, fed), versions, batch_id)
 
-    run_available(feed, checkpoint, apply)
-    no_feed = spark.createDataFrame([], SOURCE_SCHEMAS["patient_updates"])
-    stored = read_batches(spark, versions, W.replay_patient_versions(registry.select(*cols), no_feed).schema)
-    untouched = registry.select(*cols).join(stored.select("patient_id").distinct(), "patient_id", "left_anti")
-    versions_df = latest_per_key_grouped(stored, ["patient_id"]).unionByName(W.replay_patient_versions(untouched, no_feed))
-    keys = assign_keys(versions_df, None, ["patient_id", "effective_start_date"], "patient_key")
-    return versions_df.join(keys, ["patient_id", "effective_start_date"]).select(*W.PATIENT_DIM_COLS)
+# Patient and provider keys of encounters, while versions still change.
+
+_KEY_TABLES = ["encounters", PATIENTS.feed, PROVIDERS.feed]
+
+
+def stream_fact_keys(spark: SparkSession, registries: dict[str, DataFrame], streams: dict[str, DataFrame], out: str,
+                     checkpoint: str) -> DataFrame:
+    """Encounters with the patient and provider versions valid on admission, from three streams in any order.
+
+    Each batch first updates both dimensions, then looks up its own encounters
+    and, again, the stored ones of every patient and provider whose history it
+    changed. The fact is stored as one table per dimension, since each is
+    looked up by another id; they are joined when the fact is read. Key 0 says
+    that no version was valid.
+    """
+    dims = (PATIENTS, PROVIDERS)
+    for dim in dims:
+        store_registry(dim, registries[dim.registry], f"{out}/{dim.registry}")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        for dim in dims:
+            folder = f"{out}/{dim.registry}"
+            feed = batch.where(F.col("_table") == dim.feed).select(*SOURCE_SCHEMAS[dim.feed].fieldNames())
+            apply_changes(dim, registries[dim.registry], feed, folder, batch_id)
+            arrived = batch.where("_table = 'encounters'").select("encounter_id", "encounter_date", dim.natural)
+            write_batch(arrived, f"{folder}/encounters", batch_id, key=dim.natural)
+            again = read_keys(spark, f"{folder}/encounters", feed.select(dim.natural), dim.natural, batch_id, arrived.schema)
+            rows = arrived.unionByName(again).dropDuplicates(["encounter_id"])
+            versions = versions_of(dim, rows.select(dim.natural), folder, batch_id)
+            keyed = point_in_time(rows, versions, dim.natural, "encounter_date", [dim.key])
+            write_batch(keyed.select("encounter_id", F.coalesce(dim.key, F.lit(0)).cast("long").alias(dim.key)),
+                        f"{folder}/fact_keys", batch_id)
+        batch.unpersist()
+
+    run_available(_tagged(streams), checkpoint, apply)
+    shown = {PATIENTS: ["gender", "age_group"], PROVIDERS: ["credential"]}
+    sides = []
+    for dim in dims:
+        folder = f"{out}/{dim.registry}"
+        keys = latest_per_key_grouped(read_batches(spark, f"{folder}/fact_keys", StructType.fromDDL(f"encounter_id bigint, {dim.key} bigint")),
+                                      ["encounter_id"])
+        start = F.col("effective_start_date").alias(dim.natural.replace("_id", "_version_start"))
+        versions = current_versions(spark, dim, folder).select(dim.key, dim.natural, start, *shown[dim])
+        sides.append(keys.join(versions, dim.key, "left").select("encounter_id", *versions.columns))
+    return sides[0].join(sides[1], "encounter_id")
 
 
 # Jobs over a folder of source tables: stream each table's files once, to the end.
@@ -240,3 +268,8 @@ def stream_patient_history_job(spark: SparkSession, location: str) -> DataFrame:
     return stream_patient_history(spark, src["patients"], source_stream(spark, location, "patient_updates"),
                                   f"{work}/out", f"{work}/checkpoint")
 
+
+def stream_fact_keys_job(spark: SparkSession, location: str) -> DataFrame:
+    work = fresh_dir(spark, "stream-fact-keys")
+    streams = {t: source_stream(spark, location, t) for t in _KEY_TABLES}
+    return stream_fact_keys(spark, load_sources(spark, location), streams, f"{work}/out", f"{work}/checkpoint")

@@ -6,7 +6,9 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from carestar.operators.scd2 import point_in_time
 from carestar.plans import source_queries as sq
 from carestar.plans import warehouse as W
 from carestar.sources.schemas import SOURCE_SCHEMAS
@@ -122,6 +124,46 @@ def test_patient_history_stream_equals_replay(spark, odd, scratch):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_patient_versions_keep_their_keys(spark, odd, scratch):
+    make, rest = staged(spark, odd, "patient_updates", scratch, parts=4, max_files=1)
+    patients = load_sources(spark, odd)["patients"]
+    out, ck = scratch + "/out", scratch + "/ck"
+
+    def keys():
+        rows = S.stream_patient_history(spark, patients, make(), out, ck).collect()
+        assert len({r.patient_key for r in rows}) == len(rows) and all(r.patient_key > 0 for r in rows)
+        return {(r.patient_id, r.effective_start_date): r.patient_key for r in rows}
+
+    first = keys()
+    rest()
+    second = keys()
+    assert len(second) > len(first)
+    assert all(second[version] == key for version, key in first.items() if version in second)
+
+
+def test_encounters_follow_versions_that_arrive_later(spark, odd, scratch):
+    src = load_sources(spark, odd)
+    streams, rests = {}, []
+    for t in ["encounters", "patient_updates", "provider_updates"]:
+        streams[t], rest = staged(spark, odd, t, scratch, parts=2)
+        rests.append(rest)
+    out, ck = scratch + "/out", scratch + "/ck"
+    # All encounters are there before the second half of either feed.
+    rests[0]()
+    S.stream_fact_keys(spark, src, {t: make() for t, make in streams.items()}, out, ck)
+    for rest in rests[1:]:
+        rest()
+    got = S.stream_fact_keys(spark, src, {t: make() for t, make in streams.items()}, out, ck)
+    want = src["encounters"].dropDuplicates(["encounter_id"]).select("encounter_id", "patient_id", "provider_id", "encounter_date")
+    for versions, key, start, more in [(W.build_patient_history(src), "patient_id", "patient_version_start", ["gender", "age_group"]),
+                                       (W.build_provider_history(src), "provider_id", "provider_version_start", ["credential"])]:
+        shown = versions.withColumn(start, F.col("effective_start_date")).withColumn("found", F.col(key))
+        want = point_in_time(want, shown, key, "encounter_date", ["found", start, *more]).drop(key).withColumnRenamed("found", key)
+    columns = [c for c in got.columns if not c.endswith("_key")]
+    assert_same_rows(rows_of_spark(got.select(columns)), rows_of_spark(want.select(columns)))
+    assert got.where("(patient_key = 0) <> (patient_id is null) or (provider_key = 0) <> (provider_id is null)").count() == 0
+
+
 def test_streams_of_empty_tables_end_with_no_rows(spark, odd, scratch):
     for t in SOURCE_SCHEMAS:
         table = pq.read_table(os.path.join(odd, f"{t}.parquet"))
