@@ -18,13 +18,14 @@ from carestar.llm.spans import Span, scan
 # How a text says that it is under a license, before the license's name.
 UNDER = (r"(?<!not )(?<!never )(?:(?:this|the) (?:source )?(?:code|content|data|document|documentation|file|library|module|package|program"
          r"|project|repository|software|text|work) (?:is|are) )?(?:dual )?(?:licen[sc]es this (?:file|work) to you under"
-         r"|(?:licensed|released|distributed|available|published|provided|covered) (?:under|by)) (?:the )?"
+         r"|(?:licensed|released|distributed|available|published|provided|covered) (?:under|by)|licen[sc]e(?: is)?) (?:either (?:of )?)?(?:the )?"
          r"(?:terms (?:and conditions )?of (?:the )?)?")
 VERSION = r" ?(?:version |v ?)?([0-9](?: [0-9]\b)?)"
 GNU = r"(?:gnu )?"
 # Known sentences by identifier, as patterns over lower-case words with single spaces. A group holds the version.
 SENTENCES = {
-    "mit-name": UNDER + "(?:mit|expat|mit x11)(?: open source)? licen[sc]e",
+    # Without "license" it may be the institute that released or published something.
+    "mit-name": UNDER + r"(?:(?:mit|expat|mit x11)(?: open source)? licen[sc]e|(?<!by )(?<!by the )(?:mit|expat)\b(?! press))",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
                  "documentation files the software to deal in the software without restriction including without limitation "
                  "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to "
@@ -49,8 +50,8 @@ SENTENCES = {
     "cc-name": UNDER + r"(?:cc|creative commons) ((?:by|zero|0)(?: (?:nc|sa|nd))*(?: [0-9] [0-9]\b)?)",
     "cc-long": r"creative commons (attribution(?: (?:non ?commercial|share ?alike|no ?deriv(?:ative)?s))*(?: [0-9] [0-9]\b)?)",
     "cc0-title": "cc0 1 0 universal",
-    "bsd-name": UNDER + "(?:(?:new|modified|revised|3 clause) bsd|bsd 3 clause) licen[sc]e",
-    "bsd-two-name": UNDER + "(?:(?:simplified|freebsd|2 clause) bsd|bsd 2 clause) licen[sc]e",
+    "bsd-name": UNDER + "(?:(?:new|modified|revised|3 clause) bsd licen[sc]e|bsd 3 clause)(?: licen[sc]e)?",
+    "bsd-two-name": UNDER + "(?:(?:simplified|freebsd|2 clause) bsd licen[sc]e|bsd 2 clause)(?: licen[sc]e)?",
     "bsd-any-name": UNDER + "bsd(?: style)? licen[sc]e",
     "bsd-conditions": "redistribution and use in source and binary forms with or without modification are permitted provided "
                       "that the following conditions are met",
@@ -94,6 +95,8 @@ HINT = re.compile(r"licen[sc]e|permission|redistribution|public\s+domain|creativ
 TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+-]+)*)", re.A)
 WORD = re.compile(r"[A-Za-z0-9]+")
 _PATTERNS = [(i, re.compile(rf"\b{s}\b")) for i, s in SENTENCES.items()]
+# Further licenses named right after one, as in "MIT or the Apache License 2.0" and "MIT/Apache-2.0".
+_ALSO = [(i, re.compile(rf" (?:or |and )?(?:the )?{s.removeprefix(UNDER)}\b")) for i, s in SENTENCES.items() if i.endswith("-name")]
 _SHORT = {"attribution": "BY", "noncommercial": "NC", "sharealike": "SA", "noderivatives": "ND", "noderivs": "ND"}
 
 
@@ -105,19 +108,27 @@ def known_sentences(text: str) -> list[tuple[str, str, int, int]]:
     for m in words:
         begins.append(at)
         at += m.end() - m.start() + 1
-    found = sorted(((m.start(), -m.end(), i, (m[1] or "") if m.re.groups else "") for i, p in _PATTERNS for m in p.finditer(plain)))
+    found = sorted(((m.start(), -m.end(), i, _version(m)) for i, p in _PATTERNS for m in p.finditer(plain)))
     out, done = [], 0
     for start, end, identifier, version in found:
-        if start >= done:
+        while start >= done:
             done = -end
             first, last = words[bisect_right(begins, start) - 1], words[bisect_right(begins, done - 1) - 1]
             stop = last.end()
             while stop < len(text) and text[stop] in ".!?;:":
                 stop += 1
             out.append((identifier, version, first.start(), stop))
+            also = [(-m.end(), i, _version(m)) for i, p in _ALSO if (m := p.match(plain, done))] if identifier.endswith("-name") else []
+            if also:
+                start = done + 1
+                end, identifier, version = min(also)
     return out
 
 
+def _version(m: re.Match[str]) -> str:
+    return (m[1] or "") if m.re.groups else ""
+
+
 def _name(license_name: str, version: str) -> str:
     version = re.sub(r"(non|share|no) (?=commercial|alike|deriv)", r"\1", version)
     words = [_SHORT.get(w, w.upper()) for w in version.split()]

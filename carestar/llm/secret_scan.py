@@ -28,7 +28,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
 # Strings that may be keys: 20 characters or more, with letters and digits.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 MIXED = re.compile(r"[0-9][^0-9]*[A-Za-z]|[A-Za-z][^A-Za-z]*[0-9]")
 RUN = re.compile(r"[A-Za-z0-9]+")
 # A name before the value, as in key=value; padding at the end is no such sign.
@@ -87,6 +88,9 @@ def occurrences(text: str, values: Iterable[str]) -> Iterator[tuple[int, int]]:
 
 
 def scanner(threshold: float = 0.7) -> Callable[[str], list[Span]]:
+    def is_novel(text: str, start: int, end: int) -> bool:
+        return novelty(text[start:end], *surroundings(text, start, end)) >= threshold
+
     def find(text: str) -> list[Span]:
         spans, values = [], set()
         lower = text.lower()
@@ -94,21 +98,23 @@ def scanner(threshold: float = 0.7) -> Callable[[str], list[Span]]:
             assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
             spans += [("assign", *m.span(), True) for m in assigned]
             # Without digits, a value may be a common word.
-            values = {v for m in assigned if MIXED.search(v := m[2].rstrip("."))}
+            values = {v for m in assigned if MIXED.search(v := m[2].rstrip(".")) and is_novel(text, *m.span(2))}
         if "AKIA" in text:
             spans += [("access", *m.span(), True) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
         spans += [("hex", *m.span(), True) for m in HEX.finditer(text)]
         if SENSITIVE.search(text):
             found = [("novel", *m.span(), False) for m in CANDIDATE.finditer(text)
                      if MIXED.search(m[0]) and SENSITIVE.search(text, max(0, m.start() - CONTEXT), m.end() + CONTEXT)]
-            novel = [s for s in clear_of(found, spans) if novelty(text[s[1]:s[2]], *surroundings(text, *s[1:3])) >= threshold]
+            novel = [s for s in clear_of(found, spans) if is_novel(text, *s[1:3])]
             spans += novel
             values.update(v for s in novel if MIXED.search(v := NAME.sub("", text[s[1]:s[2]])))
         taken = bytearray(len(text)) if values else b""
         for _, start, end, _ in spans if values else ():
             taken[start:end] = b"\1" * (end - start)
         for start, end in occurrences(text, values):
-            if not any(taken[start:end]):
+            # A short value may be a plain name, such as that of a version, so it counts again only where secrets are meant.
+            certain = end - start >= SHORTEST or SENSITIVE.search(text, max(0, start - CONTEXT), end + CONTEXT)
+            if certain and not any(taken[start:end]):
                 spans.append(("novel", start, end, False))
                 taken[start:end] = b"\1" * (end - start)
         return spans
@@ -122,8 +128,8 @@ def find_secrets(documents: DataFrame, threshold: float = 0.7, doc_id: str = "do
     ``assign``, ``access`` and ``hex`` are plain patterns. ``novel`` spans lie
     within 80 characters of a sensitive word, overlap no other span, and cost at
     least ``threshold`` compressed bytes per byte. Wherever such a string, or an
-    assigned value with letters and digits, stands again in the text, that is a
-    ``novel`` span as well. A null or empty text has no spans; repeated rows give
+    equally novel assigned value with letters and digits, stands again in the text,
+    that is a ``novel`` span as well; below 20 characters only near a sensitive word. A null or empty text has no spans; repeated rows give
     repeated results.
     """
     return scan(documents, lambda: scanner(threshold), KINDS, doc_id, text)

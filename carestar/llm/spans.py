@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +32,12 @@ def scan(documents: DataFrame, make_scanner: Callable[[], Callable[[str], list[S
 
 
 def clear_of(spans: list[Span], taken: list[Span]) -> list[Span]:
-    """The spans that overlap none of the taken ones."""
-    return [s for s in spans if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
+    """The spans that overlap none of the taken ones, each found by one search in these sorted by start."""
+    ordered = sorted(taken, key=lambda t: t[1])
+    starts = [t[1] for t in ordered]
+    # How far the taken spans up to each one reach; before the first, nowhere.
+    reach = list(accumulate((t[2] for t in ordered), max, initial=0))
+    return [s for s in spans if reach[bisect_left(starts, s[2])] <= s[1]]
 
 
 def listed(plain_only: bool) -> Column:

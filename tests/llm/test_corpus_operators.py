@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carestar.llm import (fingerprints, fm_index, license_scan, near_duplicates, packing, personal_data, quality_model, quality_rules,
                           repeated_passages, secret_scan, word_table_bpe)
+from carestar.llm.spans import clear_of
 
 random.seed(5)
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "so", "tu") for b in ("ra", "bel", "din", "fos", "gam", "hul", "jor", "pex")]
@@ -213,6 +215,30 @@ def test_secrets_that_occur_again():
     assert found(scan, "password: required, where required") == [("assign", "password: required")]
 
 
+def test_a_short_value_counts_again_only_near_sensitive_words():
+    # Credentials made up for this test.
+    scan, later = secret_scan.scanner(), "and so on " * 20
+    assert found(scan, f"token: python3.11 {later} run python3.11 here") == [("assign", "token: python3.11")]
+    assert found(scan, f"password: hx7Kq2Lm9 {later} passwd hx7Kq2Lm9 here") == [("assign", "password: hx7Kq2Lm9"), ("novel", "hx7Kq2Lm9")]
+
+
+def test_spans_clear_of_others_match_all_pairs():
+    draw = random.Random(5)
+    for _ in range(200):
+        spans, taken = ([("x", a := draw.randrange(60), a + draw.randrange(1, 9), True) for _ in range(draw.randrange(9))] for _ in range(2))
+        assert clear_of(spans, taken) == [s for s in spans if all(s[2] <= t[1] or t[2] <= s[1] for t in taken)]
+
+
+def test_texts_with_100_000_spans_are_scanned_in_linear_time():
+    # Addresses and credentials made up for this test.
+    began = time.process_time()
+    assert len(personal_data.find_in_text("jo [at] example [dot] com " + "a.b@mail.example.com " * 100_000)) == 100_001
+    text = "".join(f"key {i:032x} " for i in range(100_000)) + "auth x9Kq2LmP0zTr8VbN4wYc7HdE"
+    assert len(secret_scan.scanner()(text)) == 100_001
+    # All pairs of spans would take hours.
+    assert time.process_time() - began < 120
+
+
 def test_personal_data_in_disguise():
     # Persons and numbers made up for this test.
     scan = personal_data.find_in_text
@@ -230,6 +256,16 @@ def test_licenses():
     assert found(scan, "The license is missing.") == found(scan, "It is not licensed under the MIT License.") == []
 
 
+@pytest.mark.parametrize("text, names", [
+    ("License: MIT", ["MIT"]), ("It is licensed under MIT.", ["MIT"]), ("License: Apache-2.0", ["Apache-2.0"]), ("license = BSD-3-Clause", ["BSD-3-Clause"]),
+    ("Dual licensed under MIT/Apache-2.0", ["MIT", "Apache-2.0"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("Released under the MIT license or the Apache License 2.0.", ["MIT", "Apache-2.0"]),
+    ("Published by MIT Press.", []), ("The study was released by MIT.", []), ("Not licensed under MIT.", [])])
+def test_short_license_notices(text, names):
+    assert [s[0] for s in license_scan.find_in_text(text)] == names
+
+
 APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at
