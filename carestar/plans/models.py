@@ -9,19 +9,21 @@ row id) and reports the held-out score beside its predictions.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar.functions import completed_years, normalized_status
 from carestar.operators.bands import returns_per_stay
 from carestar.plans.common import encounter_children, encounters
 from carestar.plans.warehouse import latest_patients
+from carestar.session import fresh_dir
+from carestar.sources.store import write_table
 from carestar.sources.tables import distinct_rows, load_sources
 
 
@@ -31,7 +33,7 @@ def _held_out(id_col: str) -> F.Column:
 
 
 def _encounter_features(src: dict[str, DataFrame]) -> DataFrame:
-    """Per encounter: patient age and gender, diagnosis and procedure counts, primary code, allowed total."""
+    """Per encounter: patient age and gender, diagnosis and procedure counts, primary code."""
     enc = encounters(src)
     pat = latest_patients(src).select("patient_id", "date_of_birth", "gender")
     dx = encounter_children(src, "encounter_diagnoses").groupBy("encounter_id").agg(
@@ -39,12 +41,10 @@ def _encounter_features(src: dict[str, DataFrame]) -> DataFrame:
         F.min(F.when(F.col("diagnosis_sequence") == 1, F.col("diagnosis_id"))).alias("primary_dx"))
     px = encounter_children(src, "encounter_procedures").groupBy("encounter_id").agg(
         F.countDistinct("procedure_id").alias("n_px"))
-    bill = encounter_children(src, "billing").groupBy("encounter_id").agg(
-        F.sum("allowed_amount").cast("double").alias("allowed"))
     codes = distinct_rows(src["diagnoses"], "diagnoses").select(F.col("diagnosis_id").alias("primary_dx"),
                                                                 F.substring("icd10_code", 1, 1).alias("dx_chapter"))
     return (enc.join(pat, "patient_id", "left").join(dx, "encounter_id", "left").join(px, "encounter_id", "left")
-            .join(bill, "encounter_id", "left").join(F.broadcast(codes), "primary_dx", "left")
+            .join(F.broadcast(codes), "primary_dx", "left")
             .select("encounter_id", "patient_id", "provider_id", "department_id", "encounter_type",
                     "encounter_date", "discharge_date",
                     F.coalesce(completed_years("date_of_birth", "encounter_date"), F.lit(-1)).cast("double")
@@ -52,38 +52,52 @@ def _encounter_features(src: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce("gender", F.lit("unknown")).alias("gender"),
                     F.coalesce("n_dx", F.lit(0)).cast("double").alias("n_dx"),
                     F.coalesce("n_px", F.lit(0)).cast("double").alias("n_px"),
-                    F.log1p(F.greatest(F.coalesce("allowed", F.lit(0.0)), F.lit(0.0))).alias("log_allowed"),
                     F.coalesce("dx_chapter", F.lit("none")).alias("dx_chapter")))
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Rows written once, as encoders, fit, evaluation and scoring each read them."""
+    folder = fresh_dir(rows.sparkSession, purpose)
+    write_table(rows, folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _pipeline(categorical: list[str], numeric: list[str], estimator: Estimator) -> Pipeline:
+    codes, flags = [f"{c}_i" for c in categorical], [f"{c}_v" for c in categorical]
+    return Pipeline(stages=[StringIndexer(inputCols=categorical, outputCols=codes, handleInvalid="keep"),
+                            OneHotEncoder(inputCols=codes, outputCols=flags, handleInvalid="keep"),
+                            VectorAssembler(inputCols=numeric + flags, outputCol="features", handleInvalid="keep"), estimator])
+
+
 def _classifier(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]
-    hot = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=numeric + [f"{c}_v" for c in categorical], outputCol="features",
-                          handleInvalid="keep")
-    return Pipeline(stages=[*idx, hot, vec, LogisticRegression(labelCol=label, maxIter=50, regParam=0.01)])
+    return _pipeline(categorical, numeric, LogisticRegression(labelCol=label, maxIter=50, regParam=0.01))
 
 
 def _regressor(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep") for c in categorical]
-    hot = OneHotEncoder(inputCols=[f"{c}_i" for c in categorical], outputCols=[f"{c}_v" for c in categorical],
-                        handleInvalid="keep")
-    vec = VectorAssembler(inputCols=numeric + [f"{c}_v" for c in categorical], outputCol="features",
-                          handleInvalid="keep")
-    return Pipeline(stages=[*idx, hot, vec, LinearRegression(labelCol=label, maxIter=50, regParam=0.01)])
+    return _pipeline(categorical, numeric, LinearRegression(labelCol=label, maxIter=50, regParam=0.01))
+
+
+def earlier_visits(enc: DataFrame, days: int) -> DataFrame:
+    """(patient_id, ``_day``, ``visits_before``): visits in the ``days`` days before each admission day of a patient."""
+    daily = (enc.where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
+             .groupBy("patient_id", F.to_date("encounter_date").alias("_day")).agg(F.count("*").alias("_n")))
+    before = Window.partitionBy("patient_id").orderBy(F.datediff("_day", F.lit("1970-01-01"))).rangeBetween(-days, -1)
+    return daily.select("patient_id", "_day", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("double").alias("visits_before"))
 
 
 def readmission_risk_model(src: dict[str, DataFrame], days: int = 30) -> DataFrame:
     """Chance that an inpatient stay is followed by a return within ``days`` days.
 
     Trained on discharged stays at least ``days`` days before the latest
-    admission seen (so their label is settled); scores every open stay.
+    admission seen (so their label is settled); scores every open stay. It uses
+    what is known while a patient is still in: who they are, where they lie, why,
+    and how often they came in the year before. Length of stay, procedures and
+    bills are not complete by then.
     Returns (encounter_id, patient_id, readmission_risk, holdout_auc).
     """
     feats = _encounter_features(src).where(F.col("encounter_type") == "Inpatient") \
-        .withColumn("los", F.coalesce(F.datediff(F.to_date("discharge_date"), F.to_date("encounter_date")),
-                                      F.lit(0)).cast("double")) \
+        .withColumn("_day", F.to_date("encounter_date")) \
+        .join(earlier_visits(encounters(src), 365), ["patient_id", "_day"], "left").fillna(0.0, ["visits_before"]) \
         .withColumn("department", F.coalesce(F.col("department_id").cast("string"), F.lit("none")))
     enc = encounters(src)
     horizon = enc.select(F.max("encounter_date")).scalar()
@@ -92,10 +106,10 @@ def readmission_risk_model(src: dict[str, DataFrame], days: int = 30) -> DataFra
     ret = returns_per_stay(stays, enc, "patient_id", "encounter_id", "discharge_date", "encounter_id",
                            "encounter_date", days).select("encounter_id", (F.col("returns") > 0).cast("double")
                                                           .alias("label"))
-    settled = feats.where(F.col("discharge_date") <= horizon - F.expr(f"INTERVAL {days} DAYS")) \
-        .join(ret, "encounter_id")
-    model_spec = _classifier(["gender", "dx_chapter", "department"], ["age", "n_dx", "n_px", "log_allowed", "los"],
-                             "label")
+    settled_by = F.col("discharge_date") <= horizon - F.expr(f"INTERVAL {days} DAYS")
+    feats = _stored(feats.join(ret, "encounter_id", "left").withColumn("_settled", settled_by), "readmission-features")
+    settled = feats.where(F.col("_settled") & F.col("label").isNotNull())
+    model_spec = _classifier(["gender", "dx_chapter", "department"], ["age", "n_dx", "visits_before"], "label")
     train, test = settled.where(~_held_out("encounter_id")), settled.where(_held_out("encounter_id"))
     model = model_spec.fit(train)
     auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
@@ -129,6 +143,7 @@ def claim_denial_model(src: dict[str, DataFrame]) -> DataFrame:
                     F.coalesce("n_px", F.lit(0)).cast("double").alias("n_px"),
                     F.coalesce("encounter_type", F.lit("none")).alias("encounter_type"),
                     F.coalesce("credential", F.lit("none")).alias("credential")))
+    rows = _stored(rows, "claim-features")
     labelled = rows.where(F.col("_status").isin(*FINAL_STATUSES)) \
         .withColumn("label", (F.col("_status") == "denied").cast("double"))
     spec = _classifier(["encounter_type", "credential"], ["log_claim", "lag", "n_px"], "label")
@@ -150,6 +165,7 @@ def length_of_stay_forecast(src: dict[str, DataFrame]) -> DataFrame:
     feats = _encounter_features(src).where(F.col("encounter_type") == "Inpatient") \
         .withColumn("department", F.coalesce(F.col("department_id").cast("string"), F.lit("none"))) \
         .withColumn("actual", F.datediff(F.to_date("discharge_date"), F.to_date("encounter_date")))
+    feats = _stored(feats, "stay-features")
     labelled = feats.where(F.col("actual") >= 0).withColumn("label", F.col("actual").cast("double"))
     spec = _regressor(["department", "dx_chapter"], ["age", "n_dx", "n_px"], "label")
     train, test = labelled.where(~_held_out("encounter_id")), labelled.where(_held_out("encounter_id"))

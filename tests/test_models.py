@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 from carestar.plans import models as M
 from carestar.sources.tables import load_sources
 from helpers import duck
@@ -13,7 +15,14 @@ def test_readmission_risk_scores_open_stays(spark, small):
                                     WHERE encounter_type = 'Inpatient' AND discharge_date IS NULL""").fetchone()[0]
     assert len(out) == n_open
     assert all(0.0 <= r.readmission_risk <= 1.0 for r in out)
-    assert 0.0 <= out[0].holdout_auc <= 1.0
+    assert out[0].holdout_auc > 0.5
+
+
+def test_readmission_risk_ignores_what_is_unknown_during_a_stay(spark, tiny):
+    src = load_sources(spark, tiny)
+    without = src | {t: src[t].where("false") for t in ("billing", "encounter_procedures")}
+    scores = [{r.encounter_id: round(r.readmission_risk, 6) for r in M.readmission_risk_model(s).collect()} for s in (src, without)]
+    assert scores[0] and scores[0] == scores[1]
 
 
 def test_denial_model_beats_chance(spark, small):
@@ -28,6 +37,9 @@ def test_stay_forecast_covers_every_admission(spark, small):
         .fetchone()[0]
     rows = out.collect()
     assert len(rows) == n and all(r.predicted_stay_days >= 0 for r in rows)
+    # Better than, or as good as, the mean of all stays.
+    stays = [r.actual_stay_days for r in rows if r.actual_stay_days is not None and r.actual_stay_days >= 0]
+    assert rows[0].holdout_rmse < 1.05 * statistics.pstdev(stays)
 
 
 def test_volume_forecast_horizon(spark, tiny):
