@@ -1,8 +1,9 @@
 """Byte-pair encoding through a table of distinct words, and decoding through a table of pieces.
 
 Texts are cut into words, blocks of documents become lists of positions in the
-block's own word list, and only those lists of distinct words are shuffled:
-each word is encoded once, and its token ids return to the block by position.
+block's own word list, and only those lists of distinct words are shuffled, cut
+into buckets by a hash of the word: so equal words of all blocks meet, are encoded
+once, and their token ids return to the blocks by position.
 Token ids travel as little-endian unsigned 32-bit integers in a binary column.
 """
 
@@ -11,7 +12,9 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,12 @@ _W = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(f" ?[^{_W}]+|[{_W}]+(?![^{_W}])|[{_W}]+")
 BLOCK_CHARS = 8_000_000
 
-WORDS_SCHEMA = "block long, place int, word string"
-PLACES_SCHEMA = "block long, doc_id long, places binary"
-IDS_SCHEMA = "block long, place int, ids binary"
+# Words of one bucket that a task remembers; after that it starts anew, and a word that returns is encoded again.
+REMEMBERED = 300_000
+
+WORDS_SCHEMA = "block long, bucket int, words binary"
+PLACES_SCHEMA = "block long, doc_id long, places binary, buckets binary"
+IDS_SCHEMA = "block long, bucket int, sizes binary, ids binary"
 TOKENS_SCHEMA = "doc_id long, token_ids binary"
 
 
@@ -72,6 +78,11 @@ def _numbered(texts: list[str], special: re.Pattern | None) -> tuple[dict[str, i
     return places, [np.fromiter(map(found, split_words(t, special)), dtype="<u4") for t in texts]
 
 
+def _buckets(words: Iterable[str], n: int) -> np.ndarray:
+    """The bucket of every word."""
+    return np.fromiter((crc32(w.encode()) for w in words), dtype="<u4") % np.uint32(n)
+
+
 def _pack(places: np.ndarray) -> bytes:
     """Compressed by byte planes: most words of a block are among its first few thousand."""
     return zstandard.compress(places.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
@@ -95,19 +106,28 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
     """
     specials = special_tokens(tokenizer_file)
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    # Several for each task, so that their number grows with the data and a task's share evens out.
+    n_buckets = 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pattern = _special_pattern(specials)
         for key, _, texts in _blocks(batches):
+            by_bucket = defaultdict(list)
             places, _ = _numbered(texts, pattern)
-            yield pa.record_batch({"block": pa.array(np.full(len(places), key)),
-                                   "place": pa.array(np.arange(len(places), dtype=np.int32)), "word": pa.array(places, pa.string())})
+            for word, bucket in zip(places, _buckets(places, n_buckets).tolist(), strict=True):
+                by_bucket[bucket].append(word)
+            packed = [zstandard.compress(json.dumps(w, ensure_ascii=False).encode(), 3) for w in by_bucket.values()]
+            yield pa.record_batch({"block": pa.array(np.full(len(packed), key)), "bucket": pa.array(by_bucket, pa.int32()),
+                                   "words": pa.array(packed, pa.binary())})
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pattern = _special_pattern(specials)
         for key, ids, texts in _blocks(batches):
+            numbers, found = _numbered(texts, pattern)
+            # The buckets of the block's words travel with its first document.
+            buckets = [_pack(_buckets(numbers, n_buckets)), *[None] * (len(ids) - 1)]
             yield pa.record_batch({"block": pa.array(np.full(len(ids), key)), "doc_id": pa.array(ids, pa.int64()),
-                                   "places": pa.array([_pack(p) for p in _numbered(texts, pattern)[1]], pa.binary())})
+                                   "places": pa.array([_pack(p) for p in found], pa.binary()), "buckets": pa.array(buckets, pa.binary())})
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
@@ -115,30 +135,39 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        # Equal words follow each other, so only the last one is carried over to the next batch.
-        last: dict[str, bytes] = {}
+        known: dict[str, list[int]] = {}
+        current = None
         for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            distinct = words.dictionary.to_pylist()
-            new = [w for w in distinct if w not in last]
-            known = last | {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in
-                            zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True)}
-            yield pa.record_batch({"block": batch.column(0), "place": batch.column(1),
-                                   "ids": pa.array([known[w] for w in distinct], pa.binary()).take(words.indices)})
-            last = {distinct[-1]: known[distinct[-1]]} if distinct else last
+            sizes, ids = [], []
+            for bucket, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                if bucket != current or len(known) > REMEMBERED:
+                    known, current = {}, bucket
+                listed = json.loads(zstandard.decompress(packed))
+                new = [w for w in listed if w not in known]
+                known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+                tokens = [known[w] for w in listed]
+                sizes.append(_pack(np.fromiter(map(len, tokens), dtype="<u4")))
+                ids.append(_pack(np.fromiter(chain.from_iterable(tokens), dtype="<u4")))
+            yield pa.record_batch({"block": batch.column(0), "bucket": batch.column(1),
+                                   "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
     def join_by_position(documents: pa.Table, ids: pa.Table) -> pa.Table:
-        docs = [_unpack(p) for p in documents["places"].to_pylist()]
-        needed = max((int(d.max()) + 1 for d in docs if len(d)), default=0)
-        table = ids.sort_by("place")
-        place = table["place"].to_numpy()
-        table = table.filter(pa.array(np.diff(place, prepend=-1) > 0)) if len(place) else table
-        if docs and len(table) < needed:
+        buckets = _unpack(documents["buckets"].drop_null()[0].as_py())
+        table = ids.sort_by("bucket")
+        # Equal blocks have equal words, of which one list is enough.
+        table = table.filter(pa.array(np.diff(table["bucket"].to_numpy(), prepend=-1) > 0)) if len(table) else table
+        sizes, tokens = (np.concatenate([np.empty(0, "<u4"), *map(_unpack, table[c].to_pylist())]) for c in ("sizes", "ids"))
+        if len(sizes) != len(buckets):
             raise ValueError("documents came in another order when they were read again; store them as a table first")
-        joined = take_bytes(table["ids"].combine_chunks(), docs)
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64) * 4]).astype(np.int32)
+        values = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(tokens.astype("<u4"))])
+        # Where each word of the block stands in the lists, which are ordered by bucket and then as in the block.
+        position = np.empty(len(buckets), dtype=np.int64)
+        position[np.argsort(buckets, kind="stable")] = np.arange(len(buckets))
+        joined = take_bytes(values, [position[_unpack(p)] for p in documents["places"].to_pylist()])
         return pa.table({"doc_id": documents["doc_id"], "token_ids": joined})
 
-    once = rows.mapInArrow(words, WORDS_SCHEMA).repartition("word").sortWithinPartitions("word").mapInArrow(encode_words, IDS_SCHEMA)
+    once = rows.mapInArrow(words, WORDS_SCHEMA).repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode_words, IDS_SCHEMA)
     return (rows.mapInArrow(places, PLACES_SCHEMA).groupBy("block").cogroup(once.groupBy("block"))
             .applyInArrow(join_by_position, TOKENS_SCHEMA))
 
