@@ -13,7 +13,6 @@ import json
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -28,10 +27,10 @@ _W = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # A word with the one space before it, or white space on its own. The tokenizer
 # never merges across these borders, so words can be encoded one by one.
 WORD = re.compile(f" ?[^{_W}]+|[{_W}]+(?![^{_W}])|[{_W}]+")
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 
 # Words of one bucket that a task remembers; after that it starts anew, and a word that returns is encoded again.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 WORDS_SCHEMA = "block long, bucket int, words binary"
 PLACES_SCHEMA = "block long, doc_id long, places binary, buckets binary"
@@ -101,7 +100,7 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
     twice and should be a stored table: rows that come in another order the
     second time raise an error instead of giving other ids.
 
-    A block's word list and places are held by one task, about 8 million
+    A block's word list and places are held by one task, about 4 million
     characters of text at a time (a longer text is a block of its own).
     """
     specials = special_tokens(tokenizer_file)
@@ -135,7 +134,7 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        known: dict[str, list[int]] = {}
+        known: dict[str, bytes] = {}
         current = None
         for batch in batches:
             sizes, ids = [], []
@@ -144,10 +143,10 @@ def encode(documents: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", te
                     known, current = {}, bucket
                 listed = json.loads(zstandard.decompress(packed))
                 new = [w for w in listed if w not in known]
-                known.update(zip(new, (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+                known.update(zip(new, (np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
                 tokens = [known[w] for w in listed]
-                sizes.append(_pack(np.fromiter(map(len, tokens), dtype="<u4")))
-                ids.append(_pack(np.fromiter(chain.from_iterable(tokens), dtype="<u4")))
+                sizes.append(_pack(np.fromiter(map(len, tokens), dtype="<u4") // np.uint32(4)))
+                ids.append(_pack(np.frombuffer(b"".join(tokens), dtype="<u4")))
             yield pa.record_batch({"block": batch.column(0), "bucket": batch.column(1),
                                    "sizes": pa.array(sizes, pa.binary()), "ids": pa.array(ids, pa.binary())})
 
