@@ -94,13 +94,13 @@ def single_file_glob(path: str) -> str:
     return f"{base}/{stem}[.]{ext}" if dot else path
 
 
-def run_available(query_builder, checkpoint: str, batch_fn) -> None:
+def run_available(query_builder, checkpoint: str, batch_fn, mode: str = "append") -> None:
     """Run ``foreachBatch(batch_fn)`` over everything available, then stop.
 
     Progress is saved in ``checkpoint`` after each batch, so a later call with
     the same checkpoint resumes after the last committed batch.
     """
-    q = (query_builder.writeStream.foreachBatch(batch_fn)
+    q = (query_builder.writeStream.outputMode(mode).foreachBatch(batch_fn)
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()

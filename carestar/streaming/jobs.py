@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -137,41 +137,41 @@ def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _total(column: str) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(12,2)")
+
+
+def _measures() -> list[Column]:
+    """The fact's measures of an encounter, from its distinct tagged rows, and whether its own row has arrived."""
+    return [F.count("diagnosis_id").cast("int").alias("diagnosis_count"),
+            F.count("procedure_id").cast("int").alias("procedure_count"),
+            _total("allowed_amount").alias("total_allowed_amount"),
+            _total("claim_amount").alias("total_claim_amount"),
+            F.max(F.datediff(F.to_date("discharge_date"), F.to_date("encounter_date"))).alias("length_of_stay_days"),
+            F.coalesce(F.max(F.col("encounter_type") == "Inpatient"), F.lit(False)).alias("is_readmission_candidate"),
+            F.max(F.col("_table") == "encounters").alias("_arrived")]
+
+
 def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str, checkpoint: str) -> DataFrame:
     """Keep the encounter fact's measures current from four source streams.
 
-    The four streams are unioned under one schema. Each batch appends its rows
-    to a per-table log, gathers the encounter ids it touched and recomputes
-    those encounters from all their stored rows, so a late claim or diagnosis
-    updates an old encounter and a copy in a later batch counts once.
+    The four streams are unioned under one schema and counted in Spark's own
+    state: once per distinct encounter, diagnosis, procedure and claim, however
+    often and in whichever batch it comes. Each batch reads and writes the state
+    of the encounters it touches, so its cost doesn't grow with the history. A
+    late claim or diagnosis updates an old encounter; rows of an encounter that
+    hasn't come yet wait in the state and count as soon as it is there.
     """
-    log, fact_path = f"{out}/log", f"{out}/fact"
+    counted = F.coalesce("diagnosis_id", "procedure_id", "billing_id").alias("_counted")
+    rows = (_tagged(streams).where(F.col("encounter_id").isNotNull()).select("*", counted)
+            .dropDuplicates(["_table", "encounter_id", "_counted"]))
+    run_available(rows.groupBy("encounter_id").agg(*_measures()), checkpoint,
+                  lambda batch, batch_id: write_batch(batch.where("_arrived").drop("_arrived"), out, batch_id), mode="update")
+    return latest_per_key_grouped(read_batches(spark, out, StructType.fromDDL(_FACT)), ["encounter_id"])
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, log, batch_id, key="encounter_id")
-        touched = batch.where(F.col("encounter_id").isNotNull()).select("encounter_id").distinct()
-        seen = read_keys(spark, log, touched, "encounter_id", batch_id, batch.schema)
-        src = {t: seen.where(F.col("_table") == t).select(*SOURCE_SCHEMAS[t].fieldNames()) for t in _FACT_TABLES}
-        write_batch(fact_measures(src), fact_path, batch_id)
 
-    run_available(_tagged(streams), checkpoint, apply)
-    empty = fact_measures({t: spark.createDataFrame([], SOURCE_SCHEMAS[t]) for t in _FACT_TABLES})
-    return latest_per_key(read_batches(spark, fact_path, empty.schema), ["encounter_id"])
-
-
-def fact_measures(src: dict[str, DataFrame]) -> DataFrame:
-    """The fact's measures per distinct encounter, each child aggregated on its own."""
-    enc = src["encounters"].dropDuplicates(["encounter_id"])
-    dx, px, bill = W.encounter_measures(src)
-    zero = F.lit(0).cast("decimal(12,2)")
-    return (enc.join(dx, "encounter_id", "left").join(px, "encounter_id", "left").join(bill, "encounter_id", "left")
-            .select("encounter_id",
-                    F.coalesce("diagnosis_count", F.lit(0)).cast("int").alias("diagnosis_count"),
-                    F.coalesce("procedure_count", F.lit(0)).cast("int").alias("procedure_count"),
-                    F.coalesce(F.col("_allowed").cast("decimal(12,2)"), zero).alias("total_allowed_amount"),
-                    F.coalesce(F.col("_claimed").cast("decimal(12,2)"), zero).alias("total_claim_amount"),
-                    F.datediff(F.to_date("discharge_date"), F.to_date("encounter_date")).alias("length_of_stay_days"),
-                    F.coalesce(F.col("encounter_type") == "Inpatient", F.lit(False)).alias("is_readmission_candidate")))
+_FACT = ("encounter_id bigint, diagnosis_count int, procedure_count int, total_allowed_amount decimal(12,2), "
+         "total_claim_amount decimal(12,2), length_of_stay_days int, is_readmission_candidate boolean")
 
 
 # Patient history from the change feed.

@@ -113,6 +113,31 @@ def test_fact_refresh_stream(spark, tiny, scratch):
     assert_same_rows(got, rows_of_duck(duck(tiny), FACT))
 
 
+def test_a_late_claim_rewrites_only_its_encounter(spark, odd, scratch):
+    names = ["encounters", "encounter_diagnoses", "encounter_procedures", "billing"]
+    for t in names:
+        os.makedirs(os.path.join(scratch, t))
+        shutil.copy(os.path.join(odd, f"{t}.parquet"), os.path.join(scratch, t))
+    out, ck = scratch + "/out", scratch + "/ck"
+
+    def refresh():
+        streams = {t: stream_table(spark, os.path.join(scratch, t), SOURCE_SCHEMAS[t]) for t in names}
+        return {r.encounter_id: r for r in S.stream_refresh(spark, streams, out, ck).collect()}
+
+    before = refresh()
+    claims = pq.read_table(os.path.join(odd, "billing.parquet")).to_pylist()
+    old = next(c for c in claims if c["encounter_id"] in before and c["allowed_amount"] is not None)
+    # Made up for the test: one new claim, one copy of a known claim, and one claim whose encounter never comes.
+    rows = [old | {"billing_id": 10**12}, old, old | {"billing_id": 10**12 + 1, "encounter_id": 10**12}]
+    (spark.createDataFrame([tuple(r[f.name] for f in SOURCE_SCHEMAS["billing"]) for r in rows], SOURCE_SCHEMAS["billing"])
+     .coalesce(1).write.mode("append").parquet(os.path.join(scratch, "billing")))
+    after = refresh()
+    changed = [k for k in after if after[k] != before.get(k)]
+    assert changed == [old["encounter_id"]] and len(after) == len(before)
+    assert after[changed[0]].total_allowed_amount == before[changed[0]].total_allowed_amount + old["allowed_amount"]
+    assert spark.read.parquet(out).where("batch_id > 0").count() == 1
+
+
 def test_patient_history_stream_equals_replay(spark, odd, scratch):
     make, rest = staged(spark, odd, "patient_updates", scratch, parts=4, max_files=1)
     src = load_sources(spark, odd)
