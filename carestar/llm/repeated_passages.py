@@ -14,13 +14,14 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carestar.llm.fm_index import FMIndex
 from carestar.llm.near_duplicates import runs_of
-from carestar.llm.text import WordHasher, mix, stored
+from carestar.llm.text import BLOCK_BYTES, WordHasher, mix, stored
 
 GRAM = 8
 PLACE = np.uint64((1 << 24) - 1)
@@ -28,6 +29,7 @@ SHARD_WORDS = 400_000
 # Words of different passages up to which an anchor is searched in a shard.
 ANCHOR_WORDS = 100_000
 PASSAGES = "anchor long, content long, row long, start int, n_words int"
+SAMPLES = "anchor long, content long, copies int, n_words int, words string"
 
 
 def hashed(words: np.ndarray, size: int) -> np.ndarray:
@@ -80,7 +82,10 @@ def cut(rows: DataFrame, window: int) -> DataFrame:
 
 
 def with_shared_anchor(found: DataFrame) -> DataFrame:
-    """The passages whose anchor occurs more than once."""
+    """The passages whose anchor occurs more than once.
+
+    ``found`` is computed twice: cutting texts again is cheaper than storing the passages of all of them.
+    """
     # Stored, so that the join can split an anchor with very many passages over several tasks.
     anchors = stored(found.groupBy("anchor").count().where("count > 1"), "anchors")
     return found.join(anchors, "anchor", "left_semi")
@@ -93,7 +98,7 @@ def samples_of(found: DataFrame) -> DataFrame:
 
 
 def search(samples: DataFrame, window: int) -> DataFrame:
-    """(anchor, content, first, last): runs of repeated windows in passages, from (anchor, content, copies, words)."""
+    """(anchor, content, first, last): runs of repeated windows in passages, from the rows of ``SAMPLES``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard: list[pa.Table] = []
         size = 0
@@ -103,11 +108,11 @@ def search(samples: DataFrame, window: int) -> DataFrame:
                 yield _search(pa.concat_tables(shard), window)
                 shard, size = [], 0
             shard.append(table)
-            size += sum(map(len, table["words"].to_pylist())) // 8
+            size += pc.sum(table["n_words"]).as_py()
         if shard:
             yield _search(pa.concat_tables(shard), window)
 
-    return (samples.select("anchor", "content", "copies", "words").repartition("anchor").sortWithinPartitions("anchor")
+    return (samples.repartition("anchor").sortWithinPartitions("anchor")
             .mapInArrow(run, "anchor long, content long, first int, last int"))
 
 
@@ -117,14 +122,13 @@ def search_windows(samples: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            parts = batch.column(3).to_pylist()
-            lengths = np.array([len(p) // 8 for p in parts])
+            words, lengths = _hashes(batch.column("words"))
             owner, place = _windows(lengths, window)
-            hashes = hashed(np.frombuffer(b"".join(parts), dtype=np.uint64), window)[(np.cumsum(lengths) - lengths)[owner] + place]
+            hashes = hashed(words, window)[(np.cumsum(lengths) - lengths)[owner] + place]
             yield pa.record_batch({**{c: batch.column(i).take(pa.array(owner)) for i, c in enumerate(("anchor", "content", "copies"))},
                                    "first": pa.array(place, pa.int32()), "hash": pa.array(hashes.view(np.int64))})
 
-    windows = stored(samples.select("anchor", "content", "copies", "words").mapInArrow(
+    windows = stored(samples.mapInArrow(
         run, "anchor long, content long, copies int, first int, hash long"), "windows")
     repeated = stored(windows.groupBy("anchor", "hash").agg(F.sum("copies").alias("n")).where("n > 1"), "repeated")
     return windows.where("copies = 1").join(repeated, ["anchor", "hash"]).select(
@@ -138,12 +142,17 @@ def _windows(lengths: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return owner, np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
 
 
+def _hashes(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all passages, and how many words each has."""
+    blocks = [(words, np.diff(offsets)) for _, words, offsets in WordHasher().blocks(passages)]
+    return np.concatenate([w for w, _ in blocks]), np.concatenate([n for _, n in blocks])
+
+
 def _search(shard: pa.Table, window: int) -> pa.RecordBatch:
-    parts = [np.frombuffer(w, dtype=np.uint64) for w in shard["words"].to_pylist()]
-    lengths = np.array([len(p) for p in parts])
-    _, symbols = np.unique(np.concatenate(parts), return_inverse=True)
+    words, lengths = _hashes(shard["words"].combine_chunks())
+    _, symbols = np.unique(words, return_inverse=True)
     # Each passage ends with a separator of its own, below all words.
-    text = np.insert(symbols + len(parts), np.cumsum(lengths), np.arange(len(parts)))
+    text = np.insert(symbols + len(lengths), np.cumsum(lengths), np.arange(len(lengths)))
     begins = np.cumsum(np.append(0, lengths[:-1] + 1))
     owner, place = _windows(lengths, window)
     repeated = shard["copies"].to_numpy()[owner] > 1
@@ -159,21 +168,30 @@ def _search(shard: pa.Table, window: int) -> pa.RecordBatch:
 
 
 def _sample_words(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Word hashes of the chosen passages, read from their documents."""
+    """The chosen passages with their words, read from their documents. Words are shuffled as text, which takes less room than hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for batch in batches:
-            for first, words, offsets in hasher.blocks(batch.column(0)):
-                taken = [(p["anchor"], p["content"], p["copies"], words[a + p["start"]:a + p["start"] + p["n_words"]].tobytes())
-                         for a, own in zip(offsets, batch.column(1).slice(first, len(offsets) - 1).to_pylist()) for p in own]
-                if taken:
-                    columns = zip(*taken, strict=True)
-                    types = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
-                                          names=["anchor", "content", "copies", "words"])
+            own = pa.RecordBatch.from_struct_array(batch.column(1).flatten())
+            starts, sizes = own["start"].to_pylist(), own["n_words"].to_pylist()
+            done, taken, held = 0, [], 0
+            for text, count in zip(batch.column(0), pc.list_value_length(batch.column(1)).to_pylist(), strict=True):
+                words = text.as_py().encode().split()
+                for i in range(done + len(taken), done + len(taken) + count):
+                    taken.append(b" ".join(words[starts[i]:starts[i] + sizes[i]]))
+                    held += len(taken[-1])
+                if held >= BLOCK_BYTES:
+                    yield _with_words(own.slice(done, len(taken)), taken)
+                    done, taken, held = done + len(taken), [], 0
+            if taken:
+                yield _with_words(own.slice(done), taken)
 
     by_row = chosen.groupBy("row").agg(F.collect_list(F.struct("anchor", "content", "copies", "start", "n_words")).alias("own"))
-    return rows.join(by_row, "row").select("text", "own").mapInArrow(run, "anchor long, content long, copies int, words binary")
+    return rows.join(by_row, "row").select("text", "own").mapInArrow(run, SAMPLES)
+
+
+def _with_words(chosen: pa.RecordBatch, words: list[bytes]) -> pa.RecordBatch:
+    columns = ["anchor", "content", "copies", "n_words"]
+    return pa.record_batch([*(chosen[c] for c in columns), pa.array(words, pa.binary()).cast(pa.string())], names=[*columns, "words"])
 
 
 def _without(text: pd.Series, ranges: pd.Series) -> pd.DataFrame:
@@ -204,7 +222,7 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     whole = documents.select(F.struct("*").alias("document"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     rows = whole.withColumn("row", F.xxhash64("document"))
     texts = rows.select("row", "text")
-    found = stored(with_shared_anchor(stored(cut(texts, window), "passages")), "shared")
+    found = stored(with_shared_anchor(cut(texts, window)), "shared")
     samples = stored(samples_of(found), "samples")
     crowded = stored(samples.groupBy("anchor").agg(F.sum("n_words").alias("size")).where(F.col("size") > ANCHOR_WORDS).select("anchor"), "crowded")
     repeats = search(_sample_words(texts, samples.join(crowded, "anchor", "left_anti")), window)
@@ -215,4 +233,5 @@ def remove_repeats(documents: DataFrame, window: int = 35, text: str = "text") -
     ranges = found.join(repeats, ["anchor", "content"]).groupBy("row").agg(F.collect_set(F.struct(
         (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))).alias("ranges"))
     left = F.pandas_udf(_without, "text string, n_words long, n_removed long")
-    return rows.join(ranges, "row", "left").select("document", left("text", "ranges").alias("kept"))
+    # The text is taken from the document, so that it isn't shuffled twice.
+    return rows.drop("text").join(ranges, "row", "left").select("document", left(F.col("document").getField(text), "ranges").alias("kept"))

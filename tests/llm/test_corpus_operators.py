@@ -125,7 +125,7 @@ def test_a_notice_in_many_documents_is_not_indexed_in_one_task(spark, monkeypatc
     search, largest = repeated_passages.search, []
 
     def watched(samples, window):
-        largest.append(samples.groupBy("anchor").agg(F.sum(F.octet_length("words") / 8).alias("n")).agg(F.max("n")).first()[0])
+        largest.append(samples.groupBy("anchor").agg(F.sum("n_words").alias("n")).agg(F.max("n")).first()[0])
         return search(samples, window)
 
     monkeypatch.setattr(repeated_passages, "search", watched)
