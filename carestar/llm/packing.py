@@ -3,7 +3,8 @@
 Documents are tokenized, cut where they are longer than a sequence, and spread
 over windows by multiway differencing: the two partial partitions with the
 largest imbalance are merged so that the fullest window of one meets the
-emptiest of the other, until one near-equal partition is left.
+emptiest of the other, until one near-equal partition is left. If one of its
+windows exceeds the capacity, the documents are spread over one window more.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from carestar.llm.blocks import expand, runs
 
 WINDOWS = 64
 WORDS_AT_ONCE = 256
+# Texts whose distinct words are encoded together.
+ENCODED_BYTES = 16 << 20
 # Symbols that are one token in common vocabularies. A word list that holds all of them is encoded word by word.
 MARKS = "★☆●■►▶♥♡✓✔✨†"
 PIECES_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
@@ -63,32 +66,18 @@ def _members(nested) -> list[int]:
     return out
 
 
-def pack(pieces: list[Piece], capacity: int) -> tuple[list[list[Piece]], list[Piece]]:
-    """Full windows of exactly ``capacity``, and the pieces left over, which hold less than one window.
+def pack(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
+    """The pieces in near-equal windows of at most ``capacity``, none of them cut.
 
-    What a balanced window has beyond its capacity is cut off. The cuts fill the
-    windows that have room; the rest of them is left for a further window.
+    There are as few windows as the sum of all pieces allows, and one more each time that one of them is too full.
     """
-    windows, cuts = [], []
-    for group in spread([p[2] for p in pieces], sum(p[2] for p in pieces) // capacity):
-        windows.append([])
-        cuts += _pour([pieces[i] for i in group], windows[-1], capacity)
-    for window in windows:
-        cuts = _pour(cuts, window, capacity - sum(p[2] for p in window))
-    return windows, cuts if windows else pieces
-
-
-def _pour(pieces: list[Piece], window: list[Piece], room: int) -> list[Piece]:
-    """Move pieces into a window, cutting the one that reaches its end; returns those that don't fit."""
-    rest = []
-    for doc, start, length in pieces:
-        fits = min(room, length)
-        if fits:
-            window.append((doc, start, fits))
-        if fits < length:
-            rest.append((doc, start + fits, length - fits))
-        room -= fits
-    return rest
+    sizes = [p[2] for p in pieces]
+    windows = -(-sum(sizes) // capacity)
+    while True:
+        groups = spread(sizes, windows)
+        if all(sum(sizes[i] for i in group) <= capacity for group in groups):
+            return [[pieces[i] for i in group] for group in groups if group]
+        windows += 1
 
 
 class WordEncoder:
@@ -135,11 +124,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Pieces of all documents with their place in sequences of at most ``capacity`` tokens.
 
-    Every document is its token ids and ``end_id``. Each task packs the rows it
-    reads, a few thousand pieces at a time, and hands what doesn't fill a window
-    to its next group: one window per task can be partly empty, all others are
-    full. A null or empty text is just ``end_id``. Repeated rows are packed as
-    often as they occur.
+    Every document is its token ids and ``end_id``. Documents longer than a
+    sequence are cut into full ones and a rest; all others stay whole. Each task
+    packs the rows it reads, as many at a time as fill ``WINDOWS`` sequences. A
+    null or empty text is just ``end_id``. Repeated rows are packed as often as
+    they occur.
     """
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
@@ -161,29 +150,26 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 20
                 offset += length
             sequence += 1
 
-        for _, block in runs(batches, text=1):
+        for _, block in runs(batches, text=1, size=ENCODED_BYTES):
             for key, ids in zip(block.column(0).to_pylist(), encoder.encode(block.column(1).to_pylist()), strict=True):
                 docs[n] = key, (ids := ids + last)
                 size = len(ids) // 4
                 whole = size - size % capacity
                 for start in range(0, whole, capacity):
                     put([(n, start, capacity)])
+                if held + size - whole > WINDOWS * capacity:
+                    for window in pack(waiting, capacity):
+                        put(window)
+                    waiting, held, docs = [], 0, {n: docs[n]}
                 if size > whole:
                     waiting.append((n, whole, size - whole))
                     held += size - whole
                 else:
                     del docs[n]
                 n += 1
-                if held >= WINDOWS * capacity:
-                    full, waiting = pack(waiting, capacity)
-                    for window in full:
-                        put(window)
-                    held = sum(p[2] for p in waiting)
-                    docs = {p[0]: docs[p[0]] for p in waiting}
             yield _batch(out)
             out.clear()
-        full, waiting = pack(waiting, capacity)
-        for window in [*full, waiting] if waiting else full:
+        for window in pack(waiting, capacity):
             put(window)
         yield _batch(out)
 

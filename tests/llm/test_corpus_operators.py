@@ -161,7 +161,21 @@ def test_packing_places_every_token_once(docs):
         assert r.start == pieces.get(r.doc_id, 0)
         pieces[r.doc_id] = r.start + r.length
     assert {r.doc_id: r.doc_tokens for r in rows} == pieces and len(pieces) == len(TEXTS)
-    assert sorted(sequences.values())[1:] == [2048] * (len(sequences) - 1)
+    assert max(sequences.values()) <= 2048 and len(sequences) == -(-sum(sequences.values()) // 2048)
+    # Only documents longer than a sequence are cut.
+    assert all(r.length == r.doc_tokens for r in rows if r.doc_tokens <= 2048)
+
+
+def test_windows_increase_until_none_is_too_full():
+    # Three pieces of 60 fill less than two windows of 100, but no two of them share one.
+    assert sorted(map(len, packing.pack([(i, 0, 60) for i in range(3)], 100))) == [1, 1, 1]
+    made = random.Random(5)
+    pieces = [(i, 0, made.randint(1, 1200)) for i in range(300)]
+    windows = packing.pack(pieces, 2048)
+    sums = [sum(p[2] for p in w) for w in windows]
+    assert sorted(p for w in windows for p in w) == pieces
+    assert max(sums) <= 2048 and sum(sums) > 0.96 * 2048 * len(windows)
+    assert packing.pack([], 100) == []
 
 
 def test_differencing_balances_windows():
