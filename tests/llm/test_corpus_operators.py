@@ -174,7 +174,8 @@ def test_windows_increase_until_none_is_too_full():
     windows = packing.pack(pieces, 2048)
     sums = [sum(p[2] for p in w) for w in windows]
     assert sorted(p for w in windows for p in w) == pieces
-    assert max(sums) <= 2048 and sum(sums) > 0.96 * 2048 * len(windows)
+    fewer = packing.spread([p[2] for p in pieces], len(windows) - 1)
+    assert max(sums) <= 2048 < max(sum(pieces[i][2] for i in group) for group in fewer)
     assert packing.pack([], 100) == []
 
 
