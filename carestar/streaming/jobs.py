@@ -137,36 +137,36 @@ def _tagged(streams: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _total(column: str) -> Column:
-    return F.coalesce(F.sum(column), F.lit(0)).cast("decimal(12,2)")
-
-
-def _measures() -> list[Column]:
-    """The fact's measures of an encounter, from its distinct tagged rows, and whether its own row has arrived."""
-    return [F.count("diagnosis_id").cast("int").alias("diagnosis_count"),
-            F.count("procedure_id").cast("int").alias("procedure_count"),
-            _total("allowed_amount").alias("total_allowed_amount"),
-            _total("claim_amount").alias("total_claim_amount"),
+def _gathered() -> list[Column]:
+    """What an encounter's tagged rows hold. Sets take a row once, however often it comes."""
+    claim = F.when(F.col("_table") == "billing", F.struct("billing_id", "allowed_amount", "claim_amount"))
+    return [F.collect_set("diagnosis_id").alias("_diagnoses"), F.collect_set("procedure_id").alias("_procedures"), F.collect_set(claim).alias("_claims"),
             F.max(F.datediff(F.to_date("discharge_date"), F.to_date("encounter_date"))).alias("length_of_stay_days"),
             F.coalesce(F.max(F.col("encounter_type") == "Inpatient"), F.lit(False)).alias("is_readmission_candidate"),
             F.max(F.col("_table") == "encounters").alias("_arrived")]
 
 
+def _total(amount: str) -> Column:
+    """The sum of one amount over the gathered claims."""
+    money = "decimal(22,2)"
+    return F.aggregate("_claims", F.lit(0).cast(money), lambda total, claim: (total + F.coalesce(claim[amount], F.lit(0))).cast(money)).cast("decimal(12,2)").alias(f"total_{amount}")
+
+
 def stream_refresh(spark: SparkSession, streams: dict[str, DataFrame], out: str, checkpoint: str) -> DataFrame:
     """Keep the encounter fact's measures current from four source streams.
 
-    The four streams are unioned under one schema and counted in Spark's own
-    state: once per distinct encounter, diagnosis, procedure and claim, however
-    often and in whichever batch it comes. Each batch reads and writes the state
-    of the encounters it touches, so its cost doesn't grow with the history. A
-    late claim or diagnosis updates an old encounter; rows of an encounter that
-    hasn't come yet wait in the state and count as soon as it is there.
+    The four streams are unioned under one schema and gathered in Spark's own
+    state, which has one entry for each encounter: its diagnoses, procedures and
+    claims, each once however often and in whichever batch it comes. Each batch
+    reads and writes the entries of the encounters it touches, so its cost doesn't
+    grow with the history. A late claim or diagnosis updates an old encounter; rows
+    of an encounter that hasn't come yet wait in the state and count as soon as it
+    is there.
     """
-    counted = F.coalesce("diagnosis_id", "procedure_id", "billing_id").alias("_counted")
-    rows = (_tagged(streams).where(F.col("encounter_id").isNotNull()).select("*", counted)
-            .dropDuplicates(["_table", "encounter_id", "_counted"]))
-    run_available(rows.groupBy("encounter_id").agg(*_measures()), checkpoint,
-                  lambda batch, batch_id: write_batch(batch.where("_arrived").drop("_arrived"), out, batch_id), mode="update")
+    gathered = _tagged(streams).where(F.col("encounter_id").isNotNull()).groupBy("encounter_id").agg(*_gathered())
+    fact = gathered.select("encounter_id", F.size("_diagnoses").alias("diagnosis_count"), F.size("_procedures").alias("procedure_count"),
+                           _total("allowed_amount"), _total("claim_amount"), "length_of_stay_days", "is_readmission_candidate", "_arrived")
+    run_available(fact, checkpoint, lambda batch, batch_id: write_batch(batch.where("_arrived").drop("_arrived"), out, batch_id), mode="update")
     return latest_per_key_grouped(read_batches(spark, out, StructType.fromDDL(_FACT)), ["encounter_id"])
 
 

@@ -111,6 +111,8 @@ def test_fact_refresh_stream(spark, tiny, scratch):
         r()
     got = rows_of_spark(S.stream_refresh(spark, {t: m() for t, m in streams.items()}, out, ck))
     assert_same_rows(got, rows_of_duck(duck(tiny), FACT))
+    # One entry for each encounter, none for each of its rows.
+    assert os.listdir(ck + "/state") == ["0"]
 
 
 def test_a_late_claim_rewrites_only_its_encounter(spark, odd, scratch):
