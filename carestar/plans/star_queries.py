@@ -222,9 +222,9 @@ def diagnosis_utilization(star: Star) -> DataFrame:
     """Encounters per diagnosis code, in any position and as primary."""
     b = coded_bridge(star, "bridge_encounter_diagnoses", "dim_diagnosis", "diagnosis_key", "icd10_code",
                      ["is_primary_diagnosis"])
-    return b.groupBy("icd10_code").agg(
-        F.countDistinct("encounter_key").alias("encounters"),
-        F.countDistinct(F.when(F.col("is_primary_diagnosis"), F.col("encounter_key"))).alias("primary_encounters"))
+    # Two distinct counts would shuffle every row twice.
+    once = b.groupBy("icd10_code", "encounter_key").agg(F.max("is_primary_diagnosis").alias("_primary"))
+    return once.groupBy("icd10_code").agg(F.count("*").alias("encounters"), F.count_if("_primary").alias("primary_encounters"))
 
 
 def procedure_utilization(star: Star) -> DataFrame:
