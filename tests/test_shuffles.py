@@ -36,6 +36,11 @@ def test_measures_of_an_encounter_need_one_shuffle(source):
     assert {tuple(r) for r in measures.collect()} == {(1, 2, 0, Decimal("5.00"), Decimal("8.00")), (2, 0 + 1, 1, None, None), (9, 1, 0, None, None)}
 
 
+def test_a_bridge_keeps_the_newest_row_of_a_pair(source):
+    rows = {(r.encounter_id, r.diagnosis_id): r.diagnosis_sequence for r in W.diagnosis_bridge_rows(source).collect()}
+    assert rows == {(1, 1): 1, (1, 2): 3, (2, 3): 1}
+
+
 def test_code_use_is_counted_without_copies_of_each_row(spark):
     # Made up for the test: two diagnoses share a code, and encounter 1 has both.
     star = {"bridge_encounter_diagnoses": spark.createDataFrame([(1, 1, 1, True), (1, 2, 2, False), (2, 2, 2, None), (3, 3, 1, True)],
