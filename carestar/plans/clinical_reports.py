@@ -217,24 +217,24 @@ def revenue_growth_yoy(src: dict[str, DataFrame]) -> DataFrame:
 
 
 def encounter_codes(src: dict[str, DataFrame]) -> DataFrame:
-    """Distinct (encounter_id, icd10_code) of known diagnoses. The code table is small and fixed."""
+    """Distinct (encounter_id, icd10_code) of known diagnoses, partitioned by encounter. The code table is small and fixed."""
     dx = distinct_rows(src["diagnoses"], "diagnoses").where(F.col("icd10_code").isNotNull()) \
         .select("diagnosis_id", "icd10_code")
-    return (encounter_children(src, "encounter_diagnoses").join(F.broadcast(dx), "diagnosis_id")
-            .select("encounter_id", "icd10_code").distinct())
+    return (src["encounter_diagnoses"].join(F.broadcast(dx), "diagnosis_id")
+            .select("encounter_id", "icd10_code").repartition("encounter_id").distinct())
 
 
 def diagnosis_cooccurrence(src: dict[str, DataFrame]) -> DataFrame:
     """Unordered pairs of distinct diagnosis codes on one encounter, with encounter counts.
 
     Codes are reduced to a distinct set per encounter first, so an encounter
-    yields at most one row per code pair however many rows it has.
+    yields at most one row per code pair however many rows it has. The set is
+    paired with itself, so the codes are read and shuffled once.
     """
-    codes = encounter_codes(src).join(encounters(src).select("encounter_id"), "encounter_id", "left_semi")
-    a = codes.select("encounter_id", F.col("icd10_code").alias("code_a"))
-    b = codes.select("encounter_id", F.col("icd10_code").alias("code_b"))
-    return (a.join(b, "encounter_id").where(F.col("code_a") < F.col("code_b"))
-            .groupBy("code_a", "code_b").agg(F.count("*").alias("encounters")))
+    codes = (encounter_codes(src).join(src["encounters"].select("encounter_id"), "encounter_id", "left_semi")
+             .groupBy("encounter_id").agg(F.collect_list("icd10_code").alias("_codes")).where(F.size("_codes") > 1))
+    return (codes.select(F.explode("_codes").alias("code_a"), "_codes").select("code_a", F.explode("_codes").alias("code_b"))
+            .where(F.col("code_a") < F.col("code_b")).groupBy("code_a", "code_b").agg(F.count("*").alias("encounters")))
 
 
 def diagnosis_trajectories(src: dict[str, DataFrame]) -> DataFrame:
