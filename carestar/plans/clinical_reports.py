@@ -248,10 +248,11 @@ def diagnosis_trajectories(src: dict[str, DataFrame]) -> DataFrame:
     visits = (encounters(src).where(F.col("patient_id").isNotNull() & F.col("encounter_date").isNotNull())
               .select("encounter_id", "patient_id", F.to_date("encounter_date").alias("_day")))
     onset = encounter_codes(src).join(visits, "encounter_id").groupBy("patient_id", "icd10_code").agg(F.min("_day").alias("_day"))
-    a = onset.select("patient_id", F.col("icd10_code").alias("_a"), F.col("_day").alias("_on_a"))
-    b = onset.select("patient_id", F.col("icd10_code").alias("_b"), F.col("_day").alias("_on_b"))
-    gap = F.datediff("_on_b", "_on_a")
-    pairs = (a.join(b, "patient_id").where(F.col("_a") < F.col("_b")).groupBy("_a", "_b")
+    # At most one entry per code, a bounded set.
+    each = onset.groupBy("patient_id").agg(F.collect_list(F.struct("icd10_code", "_day")).alias("_got")).where(F.size("_got") > 1)
+    both = each.select(F.explode("_got").alias("a"), "_got").select("a", F.explode("_got").alias("b")).where("a.icd10_code < b.icd10_code")
+    gap = F.datediff("b._day", "a._day")
+    pairs = (both.groupBy(F.col("a.icd10_code").alias("_a"), F.col("b.icd10_code").alias("_b"))
              .agg(F.count_if(gap > 0).alias("_ab"), F.avg(F.when(gap > 0, gap)).alias("_ab_days"),
                   F.count_if(gap < 0).alias("_ba"), F.avg(F.when(gap < 0, -gap)).alias("_ba_days")))
 

@@ -41,6 +41,15 @@ def test_a_bridge_keeps_the_newest_row_of_a_pair(source):
     assert rows == {(1, 1): 1, (1, 2): 3, (2, 3): 1}
 
 
+def test_codes_are_paired_without_a_second_read(source):
+    pairs = C.diagnosis_cooccurrence(source)
+    assert [tuple(r) for r in pairs.collect()] == [("A", "B", 1)]
+    onsets = C.diagnosis_trajectories(source)
+    assert {(r.first_code, r.next_code, r.patients, r.avg_days) for r in onsets.collect()} == {("A", "C", 1, 3.0), ("B", "C", 1, 3.0)}
+    # Made-up rows are scanned as one LocalTableScan or ExistingRDD for each table: codes, their names and encounters.
+    assert plan(pairs).count("Scan ") == 3 and plan(onsets).count("Scan ") == 3
+
+
 def test_code_use_is_counted_without_copies_of_each_row(spark):
     # Made up for the test: two diagnoses share a code, and encounter 1 has both.
     star = {"bridge_encounter_diagnoses": spark.createDataFrame([(1, 1, 1, True), (1, 2, 2, False), (2, 2, 2, None), (3, 3, 1, True)],
