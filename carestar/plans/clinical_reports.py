@@ -192,7 +192,7 @@ def top_diagnoses_by_specialty(src: dict[str, DataFrame], k: int = 5) -> DataFra
     """
     dx = distinct_rows(src["diagnoses"], "diagnoses").where(F.col("icd10_code").isNotNull()) \
         .select("diagnosis_id", "icd10_code")
-    primary = (encounter_children(src, "encounter_diagnoses").where(F.col("diagnosis_sequence") == 1)
+    primary = (src["encounter_diagnoses"].where(F.col("diagnosis_sequence") == 1)
                .join(F.broadcast(dx), "diagnosis_id").select("encounter_id", "icd10_code").distinct())
     enc = encounters(src).select("encounter_id", "provider_id") \
         .join(provider_specialty(src).select("provider_id", "specialty_name"), "provider_id")
