@@ -36,11 +36,12 @@ def _encounter_features(src: dict[str, DataFrame]) -> DataFrame:
     """Per encounter: patient age and gender, diagnosis and procedure counts, primary code."""
     enc = encounters(src)
     pat = latest_patients(src).select("patient_id", "date_of_birth", "gender")
-    dx = encounter_children(src, "encounter_diagnoses").groupBy("encounter_id").agg(
-        F.countDistinct("diagnosis_id").alias("n_dx"),
-        F.min(F.when(F.col("diagnosis_sequence") == 1, F.col("diagnosis_id"))).alias("primary_dx"))
-    px = encounter_children(src, "encounter_procedures").groupBy("encounter_id").agg(
-        F.countDistinct("procedure_id").alias("n_px"))
+    # Distinct counts and a minimum: copies of a row change neither.
+    first = F.min(F.when(F.col("diagnosis_sequence") == 1, F.col("diagnosis_id"))).alias("primary_dx")
+    dx = (src["encounter_diagnoses"].repartition("encounter_id").groupBy("encounter_id", "diagnosis_id").agg(first)
+          .groupBy("encounter_id").agg(F.count("diagnosis_id").alias("n_dx"), F.min("primary_dx").alias("primary_dx")))
+    px = (src["encounter_procedures"].select("encounter_id", "procedure_id").repartition("encounter_id").distinct()
+          .groupBy("encounter_id").agg(F.count("procedure_id").alias("n_px")))
     codes = distinct_rows(src["diagnoses"], "diagnoses").select(F.col("diagnosis_id").alias("primary_dx"),
                                                                 F.substring("icd10_code", 1, 1).alias("dx_chapter"))
     return (enc.join(pat, "patient_id", "left").join(dx, "encounter_id", "left").join(px, "encounter_id", "left")
