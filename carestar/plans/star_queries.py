@@ -276,17 +276,18 @@ def diagnosis_revenue_split(star: Star) -> DataFrame:
 
 def encounter_report_table(star: Star) -> DataFrame:
     """One row per encounter for analysts: dimension attributes, codes and measures, without personal data."""
-    def codes(bridge: str, dim: str, key: str, code: str, out: str) -> DataFrame:
-        rows = coded_bridge(star, bridge, dim, key, code)
-        return rows.groupBy("encounter_key").agg(F.array_sort(F.collect_set(code)).alias(out))
-
+    # Both kinds of codes are gathered at once, and names of small dimensions come last: they would make every sorted row longer.
+    codes = (coded_bridge(star, "bridge_encounter_diagnoses", "dim_diagnosis", "diagnosis_key", "icd10_code")
+             .select("encounter_key", "icd10_code", F.lit(None).cast("string").alias("cpt_code"))
+             .union(coded_bridge(star, "bridge_encounter_procedures", "dim_procedure", "procedure_key", "cpt_code")
+                    .select("encounter_key", F.lit(None), "cpt_code"))
+             .groupBy("encounter_key").agg(F.array_sort(F.collect_set("icd10_code")).alias("_dx"), F.array_sort(F.collect_set("cpt_code")).alias("_px")))
     f = star["fact_encounters"]
     f = f.join(_attrs(star, "dim_patient", "patient_key", ["patient_id", "gender", "age_group"]), "patient_key", "left")
     f = f.join(_attrs(star, "dim_provider", "provider_key", ["provider_id", "credential"]), "provider_key", "left")
-    f = f.join(_attrs(star, "dim_department", "department_key", ["department_name"]), "department_key", "left")
+    f = f.join(codes, "encounter_key", "left")
+    f = f.join(F.broadcast(_attrs(star, "dim_department", "department_key", ["department_name"])), "department_key", "left")
     f = with_type(with_specialty(f, star), star)
-    f = f.join(codes("bridge_encounter_diagnoses", "dim_diagnosis", "diagnosis_key", "icd10_code", "_dx"), "encounter_key", "left")
-    f = f.join(codes("bridge_encounter_procedures", "dim_procedure", "procedure_key", "cpt_code", "_px"), "encounter_key", "left")
     none = F.array().cast("array<string>")
     return f.select(
         "encounter_id", key_to_date("date_key").alias("admission_date"), key_to_date("discharge_date_key").alias("discharge_date"),

@@ -58,3 +58,23 @@ def test_code_use_is_counted_without_copies_of_each_row(spark):
     used = Q.diagnosis_utilization(star)
     assert {tuple(r) for r in used.collect()} == {("A", 2, 1), (None, 1, 1)}
     assert "Expand" not in plan(used)
+
+
+def test_a_report_row_gathers_both_kinds_of_codes_at_once(spark):
+    # Made up for the test: one encounter with two diagnoses and no procedure.
+    def table(name: str, rows: list[tuple], schema: str):
+        return {name: spark.createDataFrame(rows, schema)}
+
+    star = (table("fact_encounters", [(1, 5, 20240105, None, 1, 1, 1, 1, 1, 2, 0, None, None, None, False)], W.MONTHLY_SCHEMAS["fact_encounters"])
+            | table("bridge_encounter_diagnoses", [(1, 1, 1, True), (1, 2, 2, False)], W.MONTHLY_SCHEMAS["bridge_encounter_diagnoses"])
+            | table("bridge_encounter_procedures", [(2, 1, None)], W.MONTHLY_SCHEMAS["bridge_encounter_procedures"])
+            | table("dim_diagnosis", [(1, "B"), (2, "A")], "diagnosis_key long, icd10_code string")
+            | table("dim_procedure", [(1, "X")], "procedure_key long, cpt_code string")
+            | table("dim_patient", [(1, 7, "F", "18-34")], "patient_key long, patient_id long, gender string, age_group string")
+            | table("dim_provider", [(1, 3, "MD")], "provider_key long, provider_id long, credential string")
+            | table("dim_department", [(1, "East")], "department_key long, department_name string")
+            | table("dim_specialty", [(1, "Surgery")], "specialty_key long, specialty_name string")
+            | table("dim_encounter_type", [(1, "ER")], "encounter_type_key long, encounter_type_code string"))
+    report = Q.encounter_report_table(star)
+    assert [(r.encounter_id, r.department_name, r.diagnosis_codes, r.procedure_codes) for r in report.collect()] == [(5, "East", ["A", "B"], [])]
+    assert sum("ObjectHashAggregate" in line for line in plan(report).splitlines()) == 2
