@@ -37,14 +37,15 @@ def _encounter_features(src: dict[str, DataFrame]) -> DataFrame:
     enc = encounters(src)
     pat = latest_patients(src).select("patient_id", "date_of_birth", "gender")
     # Distinct counts and a minimum: copies of a row change neither.
-    first = F.min(F.when(F.col("diagnosis_sequence") == 1, F.col("diagnosis_id"))).alias("primary_dx")
-    dx = (src["encounter_diagnoses"].repartition("encounter_id").groupBy("encounter_id", "diagnosis_id").agg(first)
-          .groupBy("encounter_id").agg(F.count("diagnosis_id").alias("n_dx"), F.min("primary_dx").alias("primary_dx")))
-    px = (src["encounter_procedures"].select("encounter_id", "procedure_id").repartition("encounter_id").distinct()
-          .groupBy("encounter_id").agg(F.count("procedure_id").alias("n_px")))
+    first = F.when(F.col("diagnosis_sequence") == 1, F.col("diagnosis_id"))
+    rows = (src["encounter_diagnoses"].select("encounter_id", F.col("diagnosis_id").alias("_dx"), F.lit(None).cast("long").alias("_px"), first.alias("_first"))
+            .union(src["encounter_procedures"].select("encounter_id", F.lit(None), "procedure_id", F.lit(None))))
+    # One aggregate for both tables, so that a task holds the codes of its encounters once.
+    codes_of = (rows.where("encounter_id is not null").repartition("encounter_id").groupBy("encounter_id")
+                .agg(F.size(F.collect_set("_dx")).alias("n_dx"), F.size(F.collect_set("_px")).alias("n_px"), F.min("_first").alias("primary_dx")))
     codes = distinct_rows(src["diagnoses"], "diagnoses").select(F.col("diagnosis_id").alias("primary_dx"),
                                                                 F.substring("icd10_code", 1, 1).alias("dx_chapter"))
-    return (enc.join(pat, "patient_id", "left").join(dx, "encounter_id", "left").join(px, "encounter_id", "left")
+    return (enc.join(pat, "patient_id", "left").join(codes_of, "encounter_id", "left")
             .join(F.broadcast(codes), "primary_dx", "left")
             .select("encounter_id", "patient_id", "provider_id", "department_id", "encounter_type",
                     "encounter_date", "discharge_date",

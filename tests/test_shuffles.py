@@ -10,6 +10,7 @@ import pytest
 from carestar.plans import clinical_reports as C
 from carestar.plans import star_queries as Q
 from carestar.plans import warehouse as W
+from carestar.plans.models import _encounter_features
 from carestar.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -60,6 +61,14 @@ def test_code_use_is_counted_without_copies_of_each_row(spark):
     assert "Expand" not in plan(used)
 
 
+def test_model_features_gather_codes_once(spark, source):
+    # Made up for the test: a patient without a birth date.
+    patients = {t: spark.createDataFrame([(7,) + (None,) * (len(SOURCE_SCHEMAS[t]) - 1)], SOURCE_SCHEMAS[t]) for t in ("patients", "patient_updates")}
+    features = _encounter_features(source | patients)
+    assert {(r.encounter_id, r.n_dx, r.n_px, r.dx_chapter) for r in features.collect()} == {(1, 2.0, 0.0, "A"), (2, 1.0, 1.0, "C")}
+    assert plan(features).count("REPARTITION_BY_COL") == 1
+
+
 def test_a_report_row_gathers_both_kinds_of_codes_at_once(spark):
     # Made up for the test: one encounter with two diagnoses and no procedure.
     def table(name: str, rows: list[tuple], schema: str):
