@@ -30,28 +30,31 @@ def monthly_encounters(src: dict[str, DataFrame]) -> DataFrame:
 
 def coded_rows(src: dict[str, DataFrame], junction: str, code_table: str, id_col: str,
                code_col: str) -> DataFrame:
-    """Distinct (encounter_id, code) of a junction table, for encounters that exist.
+    """(encounter_id, code) of a junction table's rows, copies included.
 
     The code tables are small and fixed, so they are broadcast; rows with a
-    NULL or unknown id drop out of the inner join. Repeated rows need no
-    separate pass: the final distinct on (encounter, code) absorbs them.
+    NULL or unknown id drop out of the inner join.
     """
-    rows = src[junction].select("encounter_id", id_col)
     codes = distinct_rows(src[code_table], code_table).select(id_col, code_col)
-    known = encounters(src).select("encounter_id")
-    return (rows.join(F.broadcast(codes), id_col).select("encounter_id", code_col)
-            .join(known, "encounter_id", "left_semi").distinct())
+    return src[junction].select("encounter_id", id_col).join(F.broadcast(codes), id_col).select("encounter_id", code_col)
 
 
 def diagnosis_procedure_pairs(src: dict[str, DataFrame]) -> DataFrame:
     """Distinct encounters carrying each (diagnosis code, procedure code) pair.
 
-    Each side is reduced to distinct (encounter, code) before the join, so an
-    encounter contributes one row per code pair rather than per row pair.
+    An encounter's codes are gathered in one set of each kind and paired from
+    there, so it contributes one row per code pair rather than per row pair, and
+    a task sorts the rows once instead of once for every table. Sets leave out
+    NULLs, so codes are wrapped: a NULL code counts like others.
     """
     dx = coded_rows(src, "encounter_diagnoses", "diagnoses", "diagnosis_id", "icd10_code")
     px = coded_rows(src, "encounter_procedures", "procedures", "procedure_id", "cpt_code")
-    return (dx.join(px, "encounter_id")
+    rows = (dx.select("encounter_id", F.struct("icd10_code").alias("_dx"), F.lit(None).alias("_px"), F.lit(False).alias("_known"))
+            .union(px.select("encounter_id", F.lit(None), F.struct("cpt_code"), F.lit(False)))
+            .union(src["encounters"].select("encounter_id", F.lit(None), F.lit(None), F.lit(True))))
+    sets = (rows.where("encounter_id is not null").repartition("encounter_id").groupBy("encounter_id")
+            .agg(F.collect_set("_dx").alias("_dx"), F.collect_set("_px").alias("_px"), F.max("_known").alias("_known")).where("_known"))
+    return (sets.select(F.explode("_dx").alias("_dx"), "_px").select("_dx.*", F.explode("_px").alias("_px")).select("icd10_code", "_px.*")
             .groupBy("icd10_code", "cpt_code").agg(F.count("*").alias("encounter_count"))
             .orderBy(F.desc("encounter_count"), "icd10_code", "cpt_code"))
 

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from carestar.plans import clinical_reports as C
+from carestar.plans import source_queries as S
 from carestar.plans import star_queries as Q
 from carestar.plans import warehouse as W
 from carestar.plans.models import _encounter_features
@@ -61,6 +62,14 @@ def test_code_use_is_counted_without_copies_of_each_row(spark):
     assert "Expand" not in plan(used)
 
 
+def test_codes_are_paired_without_joining_whole_tables(spark, source):
+    # Made up for the test: encounter 2 has one diagnosis, and a procedure without a code.
+    pairs = S.diagnosis_procedure_pairs(source | {"procedures": spark.createDataFrame([(5, None, None), (6, "X", None)], SOURCE_SCHEMAS["procedures"])})
+    assert [tuple(r) for r in pairs.collect()] == [("C", None, 1)]
+    # Only the two code tables are joined.
+    assert plan(pairs).count("Join") == 2
+
+
 def test_model_features_gather_codes_once(spark, source):
     # Made up for the test: a patient without a birth date.
     patients = {t: spark.createDataFrame([(7,) + (None,) * (len(SOURCE_SCHEMAS[t]) - 1)], SOURCE_SCHEMAS[t]) for t in ("patients", "patient_updates")}
