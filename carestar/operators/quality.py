@@ -35,11 +35,17 @@ def check_unique(tables: dict[str, DataFrame], keys: Sequence[tuple[str, str]])
 
 
 def missing_parents(child: DataFrame, column: str, parent_keys: list[DataFrame]) -> DataFrame:
-    """(value, row_count) of non-NULL ``column`` values found in no parent key set."""
-    counts = child.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("row_count"))
+    """(value, row_count) of non-NULL ``column`` values found in no parent key set.
+
+    Values and parent keys are counted in one aggregate: a task holds one entry
+    for each, where joins would hold every key set by itself and sort them all.
+    """
+    rows = child.select(column, F.lit(True).alias("_child"))
     for parent in parent_keys:
-        counts = counts.join(parent.select(F.col(parent.columns[0]).alias(column)).distinct(), column, "left_anti")
-    return counts
+        rows = rows.union(parent.select(parent.columns[0], F.lit(False)))
+    return (rows.where(F.col(column).isNotNull()).groupBy(column)
+            .agg(F.count_if("_child").alias("row_count"), F.count_if(~F.col("_child")).alias("_parents"))
+            .where("_parents = 0").drop("_parents"))
 
 
 def check_foreign_keys(tables: dict[str, DataFrame], constraints: Sequence[tuple[str, str, str, str]]) -> DataFrame:

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from carestar.operators.quality import missing_parents
 from carestar.plans import clinical_reports as C
 from carestar.plans import source_queries as S
 from carestar.plans import star_queries as Q
@@ -70,6 +71,14 @@ def test_codes_are_paired_without_joining_whole_tables(spark, source):
     assert plan(pairs).count("Join") == 2
 
 
+def test_missing_parents_are_found_without_a_join(spark):
+    # Made-up values: 9 comes twice and 8 once without a parent.
+    child = spark.createDataFrame([(1,), (9,), (9,), (8,), (None,), (2,)], "parent_id long")
+    missing = missing_parents(child, "parent_id", [spark.createDataFrame([(1,), (1,), (None,)], "id long"), spark.createDataFrame([(2,)], "id long")])
+    assert {tuple(r) for r in missing.collect()} == {(9, 2), (8, 1)}
+    assert "Join" not in plan(missing)
+
+
 def test_model_features_gather_codes_once(spark, source):
     # Made up for the test: a patient without a birth date.
     patients = {t: spark.createDataFrame([(7,) + (None,) * (len(SOURCE_SCHEMAS[t]) - 1)], SOURCE_SCHEMAS[t]) for t in ("patients", "patient_updates")}
