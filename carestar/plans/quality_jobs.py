@@ -94,6 +94,11 @@ def _parents(src: dict[str, DataFrame]) -> dict[tuple[str, str], list[DataFrame]
     }
 
 
+def _distinct_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows, partitioned by ``key``, so that what follows on the key needs no further shuffle of whole rows."""
+    return rows.repartition(key).distinct()
+
+
 def quarantine_reasons(src: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_id, reason) for every distinct source row that breaks a rule.
 
@@ -106,7 +111,7 @@ def quarantine_reasons(src: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for t in QUARANTINE_TABLES:
         pk = PRIMARY_KEYS[t][0]
-        rows = src[t].distinct()
+        rows = src[t]  # Copies of a row give the same reasons, and those are made distinct at the end.
         for (child, col), plist in parents.items():
             if child != t:
                 continue
@@ -121,7 +126,9 @@ def quarantine_reasons(src: dict[str, DataFrame]) -> DataFrame:
                 too_long = too_long | F.coalesce(F.length(c) > n, F.lit(False))
             parts.append(rows.where(too_long).select(F.lit(t).alias("table_name"), F.col(pk).alias("row_id"),
                                                      F.lit("length").alias("reason")))
-        dup = rows.groupBy(pk).agg(F.count("*").alias("_n")).where(F.col("_n") > 1)
+        # Copies have one hash. Two different rows of a key share theirs once in 2**64 cases.
+        dup = (rows.select(pk, F.xxhash64(*rows.columns, *[F.col(c).isNull() for c in rows.columns]).alias("_h"))
+               .groupBy(pk).agg(F.min("_h").alias("_low"), F.max("_h").alias("_high")).where("_low <> _high"))
         parts.append(dup.select(F.lit(t).alias("table_name"), F.col(pk).alias("row_id"),
                                 F.lit("duplicate_key").alias("reason")))
     out = parts[0]
@@ -142,7 +149,7 @@ def quarantine_source_rows(spark: SparkSession, src: dict[str, DataFrame], out:
     for t in QUARANTINE_TABLES:
         pk = PRIMARY_KEYS[t][0]
         bad = stored.where(F.col("table_name") == t).select(F.col("row_id").alias(pk)).distinct()
-        write_table(src[t].distinct().join(bad, pk, "left_anti"), f"{out}/clean/{t}")
+        write_table(_distinct_by_key(src[t], pk).join(bad, pk, "left_anti"), f"{out}/clean/{t}")
     return stored
 
 

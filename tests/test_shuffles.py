@@ -13,6 +13,7 @@ from carestar.plans import source_queries as S
 from carestar.plans import star_queries as Q
 from carestar.plans import warehouse as W
 from carestar.plans.models import _encounter_features
+from carestar.plans.quality_jobs import quarantine_reasons
 from carestar.sources.schemas import SOURCE_SCHEMAS
 
 
@@ -87,6 +88,16 @@ def test_model_features_gather_codes_once(spark, source):
     assert plan(features).count("REPARTITION_BY_COL") == 1
 
 
+def test_rows_are_checked_without_shuffling_them_whole(spark):
+    # Made up for the test: claim 2 has two different rows, in which a value and a missing one change places; claim 1 comes twice.
+    rows = {t: [(1,) + (None,) * (len(SOURCE_SCHEMAS[t]) - 1)] for t in SOURCE_SCHEMAS}
+    a, b = Decimal("1.00"), None
+    rows["billing"] = [(1, 1, a, a, None, None), (1, 1, a, a, None, None), (2, 1, a, b, None, None), (2, 1, b, a, None, None), (3, 4, a, a, None, "x" * 51)]
+    reasons = quarantine_reasons({t: spark.createDataFrame(r, SOURCE_SCHEMAS[t]) for t, r in rows.items()})
+    assert {tuple(r) for r in reasons.collect()} == {("billing", 2, "duplicate_key"), ("billing", 3, "foreign_key"), ("billing", 3, "length")}
+    assert not [line for line in plan(reasons).splitlines() if "Exchange" in line and "claim_amount" in line]
+
+
 def test_a_report_row_gathers_both_kinds_of_codes_at_once(spark):
     # Made up for the test: one encounter with two diagnoses and no procedure.
     def table(name: str, rows: list[tuple], schema: str):
