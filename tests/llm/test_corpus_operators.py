@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from carestar.llm import (fingerprints, fm_index, license_scan, near_duplicates, packing, personal_data, quality_model, quality_rules,
                           repeated_passages, secret_scan, word_table_bpe)
 from carestar.llm.spans import clear_of
+from carestar.llm.text import load_tokenizer
 
 random.seed(5)
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne", "so", "tu") for b in ("ra", "bel", "din", "fos", "gam", "hul", "jor", "pex")]
@@ -151,6 +152,12 @@ def test_encoding_equals_the_library_and_decodes_back(docs):
         assert r.decoded == text
 
 
+def test_a_worker_loads_each_tokenizer_once():
+    path = tokenizer("word_bpe_49k.json")
+    assert load_tokenizer(path) is load_tokenizer(path)
+    assert load_tokenizer(path, special_as_text=True) is not load_tokenizer(path)
+
+
 def test_packing_places_every_token_once(docs):
     rows = packing.pack_documents(docs.coalesce(1), tokenizer("word_bpe_49k.json")).collect()
     sequences, pieces = {}, {}
