@@ -116,6 +116,20 @@ def test_alignment_matches_tokens_byte_by_byte(docs):
     assert {r.doc_id: tuple(r)[1:] for r in got} == dict(enumerate(aligned_by_hand(TEXTS)))
 
 
+def test_alignment_holds_the_tokens_of_some_words_at_a_time(monkeypatch):
+    aligner, sizes = token_alignment.load_aligner(tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")), []
+    words = [f" word{i % 7}x{i}" for i in range(50)]
+    at_once = aligner.align_all(words)
+    align = aligner.align
+    monkeypatch.setattr(aligner, "align", lambda part: sizes.append(len(part)) or align(part))
+    monkeypatch.setattr(token_alignment, "ALIGNED_AT_ONCE", 8)
+    in_parts = aligner.align_all(words)
+    assert max(sizes) == 8 and sum(sizes) == 50
+    assert in_parts[1] == at_once[1]
+    assert all((x == y).all() for x, y in zip(in_parts[2], at_once[2], strict=True))
+    assert all((in_parts[0][n] == c).all() for n, c in at_once[0].items())
+
+
 def test_alignment_of_empty_tables_and_null_ids(empty, nameless):
     files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
     assert token_alignment.align_tokens(empty, *files).count() == 0
