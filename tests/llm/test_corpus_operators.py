@@ -152,9 +152,21 @@ def test_encoding_equals_the_library_and_decodes_back(docs):
         assert r.decoded == text
 
 
+def test_packing_encodes_words_that_differ_in_case_or_end_once(monkeypatch):
+    encoder, encoded = packing.WordEncoder(tokenizer("word_bpe_49k.json")), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda words: encoded.extend(words) or encode(words))
+    encoder.encode(["Word word. WORD, word", "word!"])
+    assert sorted(encoded) == [b"!", b",", b".", b"word"]
+    # Texts made up for this test: special tokens, contractions, digits and letters beyond ASCII.
+    texts = ["It's here. IT'S HERE... a.b. x1. 1. .", "\u00c9t\u00e9. \u0130. \u03a3\u0391\u03a3. e\u0301. E\u0301!", "<|endoftext|>. <|ENDOFTEXT|>. End<|endoftext|>End.", None]
+    whole = load_tokenizer(tokenizer("word_bpe_49k.json")).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    assert [np.frombuffer(i, "<u4").tolist() for i in encoder.encode(texts)] == [e.ids for e in whole]
+
+
 def test_a_worker_loads_each_tokenizer_once():
     path = tokenizer("word_bpe_49k.json")
-    assert load_tokenizer(path) is load_tokenizer(path)
+    assert packing.WordEncoder(path)._tokenizer is packing.WordEncoder(path)._tokenizer is load_tokenizer(path)
     assert load_tokenizer(path, special_as_text=True) is not load_tokenizer(path)
 
 
