@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar.llm import blocks, fill_in_middle, language_model, token_alignment
+from carestar.llm.text import frees_memory
 from carestar.llm.word_table_bpe import piece_bytes
 
 random.seed(11)
@@ -183,3 +184,24 @@ def test_mixture_weights_reach_the_likeliest_shares():
 def test_model_of_empty_tables_and_without_training_rows(empty, docs):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
     assert {r.n_known for r in language_model.score_texts(docs, F.lit(None).cast("boolean")).collect()} == {0}
+
+
+def test_a_task_leaves_no_unused_memory_in_its_worker():
+    """What stays of a task may lie above all that it freed, which the C library then keeps."""
+    def resident() -> float:
+        with open("/proc/self/smaps_rollup") as f:
+            return int(re.search(r"Anonymous: +(\d+)", f.read())[1]) / 1024
+
+    stays = []
+
+    @frees_memory
+    def task(batches):
+        for batch in batches:
+            held = [b"x" * (2000 + i % 100) for i in range(100_000)]
+            stays.append(held[-1])
+            yield len(held), resident()
+
+    before = resident()
+    [(_, most)] = task(iter([None]))
+    assert most - before > 150
+    assert resident() - before < 50
