@@ -135,6 +135,16 @@ def test_a_notice_in_many_documents_is_not_indexed_in_one_task(spark, monkeypatc
     assert max(n or 0 for n in largest) <= 1000
 
 
+def test_texts_are_read_once_for_both_ways_to_search(spark, monkeypatch):
+    notice = prose(40)
+    rows = spark.createDataFrame([(i, f"{i} {notice} {-i}") for i in range(1, 61)], "doc_id long, text string")
+    sample_words, reads = repeated_passages._sample_words, []
+    monkeypatch.setattr(repeated_passages, "ANCHOR_WORDS", 1000)
+    monkeypatch.setattr(repeated_passages, "_sample_words", lambda *a: reads.append(a) or sample_words(*a))
+    assert {r.text for r in repeated_passages.remove_repeats(rows).select("kept.text").collect()} == {f"{i} {-i}" for i in range(1, 61)}
+    assert len(reads) == 1
+
+
 def test_index_counts_windows():
     text = np.append(np.random.default_rng(2).integers(0, 3, 500), 3)
     ends = np.arange(6, 501)
